@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Java spells the non-finite literals exactly like this (an optional sign first);
 # characters up to U+0020 around the number are ignored, as String.trim does.
-_JAVA_SPECIAL = r"^[\x00-\x20]*[+-]?(NaN|Infinity)[\x00-\x20]*$"
+JAVA_SPECIAL = r"^[\x00-\x20]*[+-]?(NaN|Infinity)[\x00-\x20]*$"
 
 # A CSV field: a double-quoted run (doubled quotes inside, commas allowed) with
 # any unquoted tail, or else everything up to the next comma.
@@ -26,7 +26,7 @@ def parse_number(c: Column) -> Column:
     """The cell as a double when it is numeric in Java's syntax, else null."""
     cast = c.try_cast("double")
     finite = ~F.isnan(cast) & (F.abs(cast) != F.lit(float("inf")))
-    return F.when(finite | c.rlike(_JAVA_SPECIAL), cast)
+    return F.when(finite | c.rlike(JAVA_SPECIAL), cast)
 
 
 def is_number(c: Column) -> Column:
@@ -63,4 +63,4 @@ def csv_fields(line: Column) -> Column:
 
 def six_places(c: Column) -> Column:
     """A probability written with exactly six decimals, rounded half-even."""
-    return F.format_number(c, "0.000000")
+    return F.call_function("format_number", c, F.lit("#0.000000"))
