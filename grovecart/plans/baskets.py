@@ -271,3 +271,166 @@ def daily_customer_item_rules(
     scans = scans.withColumn("day", F.to_date("scanned_at"))
     baskets = fim.baskets_from_rows(scans, ["customer_id", "day"], "item_code")
     return _rules(baskets, min_support, min_confidence)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Each basket job is restated in DuckDB SQL: ``bk(bid)`` lists the baskets (N is
+# its row count) and ``bi(bid, item)`` their distinct non-null items. Frequent
+# itemsets grow level by level in a recursive CTE: a frequent sorted itemset is
+# extended by a larger item of a basket that contains it, and the extensions
+# are counted and filtered at ceil(min_support * N) in double precision.
+
+
+def _mining_ctes(baskets: str, items: str, min_support: float) -> str:
+    return f"""WITH RECURSIVE
+bk AS ({baskets}),
+bi AS ({items}),
+n AS (SELECT count(*) AS n, ceil(CAST({min_support!r} AS DOUBLE) * count(*)) AS mc FROM bk),
+f1 AS (SELECT item FROM bi GROUP BY item HAVING count(*) >= (SELECT mc FROM n)),
+bf AS (SELECT bi.bid, bi.item FROM bi JOIN f1 USING (item)),
+bb AS (SELECT bid, list(item) AS its FROM bf GROUP BY bid),
+lv(k, items, freq) AS (
+  SELECT 1, [item], count(*) FROM bf GROUP BY item HAVING count(*) >= (SELECT mc FROM n)
+  UNION ALL
+  SELECT max(k) + 1, list_append(items, nxt), count(*)
+  FROM (
+    SELECT lv.k, lv.items, e.item AS nxt
+    FROM lv
+    JOIN bb ON list_has_all(bb.its, lv.items)
+    JOIN bf e ON e.bid = bb.bid AND e.item > lv.items[len(lv.items)]
+  )
+  GROUP BY items, nxt
+  HAVING count(*) >= (SELECT mc FROM n)
+),
+sets AS (SELECT items, CAST(freq AS BIGINT) AS freq FROM lv),
+cand AS (
+  SELECT list_filter(items, lambda x: x <> item) AS antecedent, [item] AS consequent,
+         freq AS freq_union
+  FROM (SELECT items, freq, unnest(items) AS item FROM sets WHERE len(items) > 1)
+),
+scored AS (
+  SELECT c.antecedent, c.consequent, c.freq_union, a.freq AS freq_antecedent,
+         CAST(c.freq_union AS DOUBLE) / CAST(a.freq AS DOUBLE) AS confidence
+  FROM cand c JOIN sets a ON a.items = c.antecedent
+)"""
+
+
+def _itemsets_sql(baskets: str, items: str, min_support: float) -> str:
+    return _mining_ctes(baskets, items, min_support) + "\nSELECT items, freq FROM sets"
+
+
+def _rules_sql(baskets: str, items: str, min_support: float, min_confidence: float) -> str:
+    return _mining_ctes(baskets, items, min_support) + f"""
+SELECT r.antecedent, r.consequent, r.freq_union, r.confidence,
+       CAST(r.freq_union AS DOUBLE) / CAST((SELECT n FROM n) AS DOUBLE) AS support,
+       r.confidence * CAST((SELECT n FROM n) AS DOUBLE) / CAST(y.freq AS DOUBLE) AS lift
+FROM scored r JOIN sets y ON y.items = r.consequent
+WHERE r.confidence >= {min_confidence!r}"""
+
+
+_LINES_BK = "SELECT line_id AS bid FROM basket_text WHERE line IS NOT NULL"
+_LINES_BI = (
+    "SELECT DISTINCT line_id AS bid, item FROM (SELECT line_id, "
+    "unnest(string_split(line, ' ')) AS item FROM basket_text WHERE line IS NOT NULL) "
+    "WHERE item <> ''"
+)
+
+
+def _pairs(source: str, key: str, item: str, where: str = "TRUE") -> tuple[str, str]:
+    baskets = f"SELECT DISTINCT {key} AS bid FROM {source} WHERE {where}"
+    items = f"SELECT DISTINCT {key} AS bid, {item} AS item FROM {source} WHERE {where} AND {item} IS NOT NULL"
+    return baskets, items
+
+
+_ORDERS = _pairs("orders", "o_custkey", "o_orderpriority", "o_custkey IS NOT NULL")
+_EVENTS = _pairs(
+    "events",
+    "CAST(user_id AS VARCHAR) || '|' || CAST(CAST(ts AS DATE) AS VARCHAR)",
+    "event_type",
+    "user_id IS NOT NULL AND ts IS NOT NULL",
+)
+_PART_JOIN = "(SELECT l_orderkey, p_brand, p_type FROM lineitem JOIN part ON l_partkey = p_partkey)"
+_PART_BRAND = _pairs(_PART_JOIN, "l_orderkey", "p_brand")
+_PART_TYPE = _pairs(_PART_JOIN, "l_orderkey", "p_type")
+_TILL = _pairs("purchases", "basket_id", "item_code")
+_CATALOGUE = "(SELECT p.basket_id, c.department, c.brand FROM purchases p LEFT JOIN products c USING (item_code))"
+_DEPARTMENT = _pairs(_CATALOGUE, "basket_id", "department")
+_BRAND = _pairs(_CATALOGUE, "basket_id", "brand")
+_CUSTOMER = _pairs("purchases", "customer_id", "item_code", "customer_id IS NOT NULL")
+_CUSTOMER_DAY = _pairs(
+    "purchases",
+    "CAST(customer_id AS VARCHAR) || '|' || CAST(CAST(scanned_at AS DATE) AS VARCHAR)",
+    "item_code",
+    "customer_id IS NOT NULL",
+)
+
+ORDER_PRIORITY_RULES_SQL = _rules_sql(*_ORDERS, 0.3, 0.6)
+EVENT_TYPE_RULES_SQL = _rules_sql(*_EVENTS, 0.02, 0.3)
+PART_BRAND_RULES_SQL = _rules_sql(*_PART_BRAND, 0.01, 0.1)
+PART_TYPE_RULES_SQL = _rules_sql(*_PART_TYPE, 0.05, 0.5)
+PURCHASE_ITEM_RULES_SQL = _rules_sql(*_TILL, 0.005, 0.2)
+DEPARTMENT_BASKET_RULES_SQL = _rules_sql(*_DEPARTMENT, 0.05, 0.5)
+BRAND_BASKET_RULES_SQL = _rules_sql(*_BRAND, 0.02, 0.3)
+CUSTOMER_ITEM_RULES_SQL = _rules_sql(*_CUSTOMER, 0.2, 0.6)
+DAILY_CUSTOMER_ITEM_RULES_SQL = _rules_sql(*_CUSTOMER_DAY, 0.01, 0.3)
+
+READ_BASKETS_SQL = (
+    "SELECT line_id, list_sort(list_distinct(list_filter(string_split(line, ' '), "
+    "lambda x: x <> ''))) AS items FROM basket_text WHERE line IS NOT NULL"
+)
+BASKET_LINE_ITEMSETS_SQL = _itemsets_sql(_LINES_BK, _LINES_BI, 0.005)
+BASKET_LINE_RULES_SQL = _rules_sql(_LINES_BK, _LINES_BI, 0.005, 0.6)
+BASKET_LINE_CANDIDATES_SQL = (
+    _mining_ctes(_LINES_BK, _LINES_BI, 0.01) + "\nSELECT antecedent, consequent, freq_union FROM cand"
+)
+BASKET_LINE_ANTECEDENTS_SQL = (
+    _mining_ctes(_LINES_BK, _LINES_BI, 0.01)
+    + "\nSELECT items AS antecedent, freq AS freq_antecedent FROM sets"
+)
+BASKET_LINE_JOINED_SQL = (
+    _mining_ctes(_LINES_BK, _LINES_BI, 0.01)
+    + "\nSELECT antecedent, consequent, freq_union, freq_antecedent FROM scored"
+)
+BASKET_LINE_CONFIDENCE_SQL = (
+    _mining_ctes(_LINES_BK, _LINES_BI, 0.01) + "\nSELECT antecedent, consequent, confidence FROM scored"
+)
+BASKET_LINE_CONFIDENT_SQL = (
+    _mining_ctes(_LINES_BK, _LINES_BI, 0.01)
+    + "\nSELECT antecedent, consequent, confidence FROM scored WHERE confidence >= 0.3"
+)
+BASKET_LINE_STAGE_COUNTS_SQL = _mining_ctes(_LINES_BK, _LINES_BI, 0.01) + """
+SELECT (SELECT count(*) FROM cand) AS candidates, (SELECT count(*) FROM sets) AS itemsets,
+       (SELECT count(*) FROM scored) AS scored_rules,
+       (SELECT count(*) FROM scored WHERE confidence >= 0.3) AS kept_rules"""
+BASKET_FILE_RULES_SQL = _rules_sql(_LINES_BK, _LINES_BI, 0.01, 0.3)
+BASKET_RULES_BY_JOIN_SQL = (
+    _mining_ctes(_LINES_BK, _LINES_BI, 0.01)
+    + "\nSELECT antecedent, consequent, freq_union, freq_antecedent, confidence FROM scored "
+    "WHERE confidence >= 0.3"
+)
+
+REFERENCE_SQL = {
+    "order_priority_rules": ORDER_PRIORITY_RULES_SQL,
+    "event_type_rules": EVENT_TYPE_RULES_SQL,
+    "part_brand_rules": PART_BRAND_RULES_SQL,
+    "part_type_rules": PART_TYPE_RULES_SQL,
+    "purchase_item_rules": PURCHASE_ITEM_RULES_SQL,
+    "department_basket_rules": DEPARTMENT_BASKET_RULES_SQL,
+    "brand_basket_rules": BRAND_BASKET_RULES_SQL,
+    "customer_item_rules": CUSTOMER_ITEM_RULES_SQL,
+    "daily_customer_item_rules": DAILY_CUSTOMER_ITEM_RULES_SQL,
+    "read_baskets": READ_BASKETS_SQL,
+    "frequent_itemsets": BASKET_LINE_ITEMSETS_SQL,
+    "association_rules": BASKET_LINE_RULES_SQL,
+    "rule_candidates": BASKET_LINE_CANDIDATES_SQL,
+    "antecedent_support": BASKET_LINE_ANTECEDENTS_SQL,
+    "join_rule_support": BASKET_LINE_JOINED_SQL,
+    "rule_confidence": BASKET_LINE_CONFIDENCE_SQL,
+    "confident_rules": BASKET_LINE_CONFIDENT_SQL,
+    "rule_stage_counts": BASKET_LINE_STAGE_COUNTS_SQL,
+    "basket_file_rules": BASKET_FILE_RULES_SQL,
+    "basket_rules_by_join": BASKET_RULES_BY_JOIN_SQL,
+    "streaming_basket_itemsets": _itemsets_sql(_LINES_BK, _LINES_BI, 0.01),
+    "streaming_purchase_rules": PURCHASE_ITEM_RULES_SQL,
+}
