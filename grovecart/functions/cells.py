@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 # characters up to U+0020 around the number are ignored, as String.trim does.
 JAVA_SPECIAL = r"^[\x00-\x20]*[+-]?(NaN|Infinity)[\x00-\x20]*$"
 
-# A CSV field: a double-quoted run (doubled quotes inside, commas allowed) with
-# any unquoted tail, or else everything up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*|[^,]*)'
+# A CSV field after its separating comma: a double-quoted run (doubled quotes
+# inside, commas allowed) with any unquoted tail, or else everything up to the
+# next comma. The line is scanned with a comma in front, so every match is
+# non-empty and no field is skipped after an empty one.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
 _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
@@ -48,7 +50,7 @@ def csv_fields(line: Column) -> Column:
     fields are kept, so a line's field count is one more than its separating
     commas.
     """
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda x: F.when(

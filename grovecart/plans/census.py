@@ -549,3 +549,200 @@ def census_tree_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     holdout_error(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/holdout_error")
     tree_rules(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/tree_rules")
     return report
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB restatements of the census jobs over ``census_text`` and
+# ``applicant_text``. The column names are the header every census file starts
+# with; the applicant files carry the same header without the last column.
+
+CENSUS_HEADER = (
+    "age", "workclass", "fnlwgt", "education", "educationnum", "maritalstatus", "occupation",
+    "relationship", "race", "sex", "capitalgain", "capitalloss", "hoursperweek", "nativecountry",
+    "income",
+)
+
+_FIELD_RE = ',("(?:[^"]|"")*"[^,]*|[^,]*)'
+_QUOTED_RE = '(?s)^"((?:[^"]|"")*)"(.*)$'
+_SPECIAL_RE = "[\\x00-\\x20]*[+-]?(NaN|Infinity)[\\x00-\\x20]*"
+
+
+def _sql_number(v: str) -> str:
+    cast = f"TRY_CAST({v} AS DOUBLE)"
+    return (
+        f"(CASE WHEN {cast} IS NOT NULL AND (isfinite({cast}) OR "
+        f"regexp_full_match({v}, '{_SPECIAL_RE}')) THEN {cast} END)"
+    )
+
+
+def _sql_is_number(v: str) -> str:
+    return f"({_sql_number(v)} IS NOT NULL)"
+
+
+def _scan_sql(source: str) -> str:
+    unquote = (
+        f"lambda x: CASE WHEN regexp_matches(x, '{_QUOTED_RE}') THEN "
+        f"replace(regexp_extract(x, '{_QUOTED_RE}', 1), '\"\"', '\"') || "
+        f"regexp_extract(x, '{_QUOTED_RE}', 2) ELSE x END"
+    )
+    return f"""SELECT line_id, source_file, line_no, text, fields, CAST(len(fields) AS INTEGER) AS field_count
+FROM (
+  SELECT line_id, source_file, line_no, text,
+         list_transform(regexp_extract_all(',' || text, '{_FIELD_RE}', 1), {unquote}) AS fields
+  FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM {source} WHERE line_no <> 1)
+  WHERE text <> ''
+)"""
+
+
+def _rows_sql(source: str, names: tuple[str, ...]) -> str:
+    cols = ", ".join(f"fields[{i + 1}] AS {n}" for i, n in enumerate(names))
+    return f"SELECT line_id, field_count, {cols} FROM ({_scan_sql(source)})"
+
+
+def _not_header(names: tuple[str, ...]) -> str:
+    same = " AND ".join(f"{n} IS NOT DISTINCT FROM '{n}'" for n in names)
+    return f"NOT coalesce(field_count = {len(names)} AND {same}, false)"
+
+
+def _clean_sql(source: str, names: tuple[str, ...]) -> str:
+    return f"SELECT * FROM ({_rows_sql(source, names)}) WHERE {_not_header(names)}"
+
+
+def _valid_sql(source: str, names: tuple[str, ...]) -> str:
+    return f"SELECT * FROM ({_clean_sql(source, names)}) WHERE field_count = {len(names)}"
+
+
+def _long_sql(valid: str, names: tuple[str, ...], idx: range | list[int]) -> str:
+    parts = [
+        f"SELECT line_id, {i} AS col_idx, '{names[i]}' AS col_name, {names[i]} AS value FROM valid"
+        for i in idx
+    ]
+    return f"WITH valid AS ({valid}) " + " UNION ALL ".join(parts)
+
+
+_H = CENSUS_HEADER
+_LABEL = len(_H) - 1
+_VALID = _valid_sql("census_text", _H)
+_TOKEN = "coalesce(value, '')"
+_CELLS = (
+    f"SELECT line_id, CAST(col_idx AS INTEGER) AS col_idx, col_name, coalesce(value, '') AS value "
+    f"FROM ({_long_sql(_VALID, _H, range(len(_H)))}) "
+    f"WHERE col_idx = {_LABEL} OR NOT {_sql_is_number(_TOKEN)}"
+)
+_DISTINCT = f"SELECT DISTINCT col_idx, col_name, value FROM ({_CELLS})"
+_DICTIONARY = (
+    f"SELECT col_idx, col_name, value, "
+    f"CAST(row_number() OVER (PARTITION BY col_idx ORDER BY value) - 1 AS INTEGER) AS code "
+    f"FROM ({_DISTINCT})"
+)
+_HEADER_ROWS = " UNION ALL ".join(f"SELECT {i} AS col_idx, '{n}' AS col_name" for i, n in enumerate(_H))
+_PROFILE = f"""SELECT CAST(h.col_idx AS INTEGER) AS col_idx, h.col_name,
+       CAST(coalesce(a.arity, 0) AS INTEGER) AS arity, h.col_idx = {_LABEL} AS is_label,
+       coalesce(a.arity, 0) > 1 AND h.col_idx <> {_LABEL} AS is_categorical,
+       CAST(greatest(2, max(coalesce(a.arity, 0)) OVER ()) AS INTEGER) AS max_bins
+FROM ({_HEADER_ROWS}) h
+LEFT JOIN (SELECT col_idx, count(*) AS arity FROM ({_DISTINCT}) GROUP BY col_idx) a USING (col_idx)"""
+
+READ_DELIMITED_SQL = _rows_sql("census_text", _H)
+DROP_HEADER_ROWS_SQL = _clean_sql("census_text", _H)
+MALFORMED_CENSUS_LINES_SQL = (
+    f"SELECT line_id, source_file, line_no, field_count, text AS line FROM ({_scan_sql('census_text')}) "
+    f"WHERE field_count <> {len(_H)}"
+)
+CATEGORICAL_CELLS_SQL = _CELLS
+DISTINCT_CATEGORIES_SQL = _DISTINCT
+COLUMN_VOCABULARY_SQL = (
+    f"SELECT col_idx, col_name, list_sort(list(value)) AS vocab, CAST(count(*) AS INTEGER) AS size "
+    f"FROM ({_DISTINCT}) GROUP BY col_idx, col_name"
+)
+CATEGORY_DICTIONARY_SQL = _DICTIONARY
+FEATURE_PROFILE_SQL = _PROFILE
+CLASS_COUNTS_SQL = f"""SELECT v.income AS label, d.code, CAST(count(*) AS BIGINT) AS rows
+FROM ({_VALID}) v LEFT JOIN (SELECT value, code FROM ({_DICTIONARY}) WHERE col_idx = {_LABEL}) d
+  ON d.value = v.income
+GROUP BY v.income, d.code"""
+MIXED_TYPE_COLUMNS_SQL = f"""WITH c AS (
+  SELECT CAST(col_idx AS INTEGER) AS col_idx, col_name, coalesce(value, '') AS tok,
+         {_sql_is_number("coalesce(value, '')")} AS num
+  FROM ({_long_sql(_VALID, _H, range(_LABEL))})
+)
+SELECT col_idx, col_name, CAST(count(*) FILTER (WHERE num) AS BIGINT) AS numeric_cells,
+       CAST(count(DISTINCT tok) FILTER (WHERE NOT num) AS BIGINT) AS distinct_tokens,
+       list_sort(list(DISTINCT tok) FILTER (WHERE NOT num)) AS tokens
+FROM c GROUP BY col_idx, col_name
+HAVING count(*) FILTER (WHERE num) > 0 AND count(DISTINCT tok) FILTER (WHERE NOT num) >= 2"""
+NONFINITE_NUMERIC_CELLS_SQL = f"""WITH c AS (
+  SELECT line_id, CAST(col_idx AS INTEGER) AS col_idx, col_name, {_sql_number('value')} AS x
+  FROM ({_long_sql(_VALID, _H, range(_LABEL))})
+)
+SELECT col_idx, col_name, CAST(count(*) AS BIGINT) AS bad_cells, CAST(min(line_id) AS BIGINT) AS first_line_id
+FROM c JOIN ({_PROFILE}) p USING (col_idx, col_name)
+WHERE NOT p.is_categorical AND (isnan(x) OR isinf(x))
+GROUP BY col_idx, col_name"""
+_A = _H[:-1]
+_APPLICANTS = _valid_sql("applicant_text", _A)
+UNSEEN_CATEGORY_TOKENS_SQL = f"""WITH a AS (
+  SELECT line_id, CAST(col_idx AS INTEGER) AS col_idx, col_name, coalesce(value, '') AS value
+  FROM ({_long_sql(_APPLICANTS, _A, range(len(_A)))})
+)
+SELECT a.col_idx, a.col_name, a.value, CAST(count(*) AS BIGINT) AS rows,
+       CAST(min(a.line_id) AS BIGINT) AS first_line_id
+FROM a JOIN ({_PROFILE}) p ON p.col_idx = a.col_idx AND p.is_categorical
+WHERE NOT EXISTS (SELECT 1 FROM ({_DICTIONARY}) d WHERE d.col_idx = a.col_idx AND d.value = a.value)
+GROUP BY a.col_idx, a.col_name, a.value"""
+ENCODE_CLASS_LABEL_SQL = f"""SELECT v.line_id, CAST(d.code AS DOUBLE) AS label
+FROM ({_VALID}) v LEFT JOIN (SELECT value, code FROM ({_DICTIONARY}) WHERE col_idx = {_LABEL}) d
+  ON d.value = v.income"""
+ENCODE_NUMERIC_TARGET_SQL = f"""WITH v AS (SELECT line_id, coalesce(income, '') AS y FROM ({_VALID})),
+t AS (
+  SELECT y, row_number() OVER (ORDER BY y) - 1 AS code
+  FROM (SELECT DISTINCT y FROM v WHERE NOT {_sql_is_number('y')})
+)
+SELECT v.line_id, coalesce({_sql_number('v.y')}, CAST(t.code AS DOUBLE)) AS target
+FROM v LEFT JOIN t USING (y)"""
+TRAIN_TEST_SPLIT_SQL = (
+    "SELECT line_id, (('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8))::UBIGINT % 100) < 70 "
+    f"AS is_train FROM ({_VALID})"
+)
+DECODE_LABELS_SQL = f"""SELECT v.line_id, CAST(d.code AS DOUBLE) AS code, d.value AS name
+FROM ({_VALID}) v JOIN (SELECT value, code FROM ({_DICTIONARY}) WHERE col_idx = {_LABEL}) d
+  ON d.value = v.income"""
+WRITE_CATEGORY_TOKENS_SQL = f"SELECT DISTINCT CAST(col_idx AS VARCHAR) || '_' || value AS line FROM ({_CELLS})"
+ENCODE_FEATURES_SQL = f"""WITH c AS (
+  SELECT line_id, CAST(col_idx AS INTEGER) AS col_idx, col_name, coalesce(value, '') AS value
+  FROM ({_long_sql(_VALID, _H, range(_LABEL))})
+),
+d AS ({_DICTIONARY}),
+p AS ({_PROFILE}),
+x AS (
+  SELECT c.line_id, c.col_idx,
+         CASE WHEN p.is_categorical THEN CAST(d.code AS DOUBLE)
+              ELSE coalesce({_sql_number('c.value')}, CAST(d.code AS DOUBLE)) END AS v
+  FROM c JOIN p USING (col_idx)
+  LEFT JOIN d ON d.col_idx = c.col_idx AND d.value = c.value
+)
+SELECT x.line_id, l.label, list(x.v ORDER BY x.col_idx) AS features
+FROM x JOIN ({ENCODE_CLASS_LABEL_SQL}) l USING (line_id)
+GROUP BY x.line_id, l.label"""
+
+REFERENCE_SQL = {
+    "read_delimited": READ_DELIMITED_SQL,
+    "drop_header_rows": DROP_HEADER_ROWS_SQL,
+    "malformed_census_lines": MALFORMED_CENSUS_LINES_SQL,
+    "categorical_cells": CATEGORICAL_CELLS_SQL,
+    "distinct_categories": DISTINCT_CATEGORIES_SQL,
+    "column_vocabulary": COLUMN_VOCABULARY_SQL,
+    "category_dictionary": CATEGORY_DICTIONARY_SQL,
+    "feature_profile": FEATURE_PROFILE_SQL,
+    "class_counts": CLASS_COUNTS_SQL,
+    "mixed_type_columns": MIXED_TYPE_COLUMNS_SQL,
+    "nonfinite_numeric_cells": NONFINITE_NUMERIC_CELLS_SQL,
+    "unseen_category_tokens": UNSEEN_CATEGORY_TOKENS_SQL,
+    "encode_class_label": ENCODE_CLASS_LABEL_SQL,
+    "encode_numeric_target": ENCODE_NUMERIC_TARGET_SQL,
+    "train_test_split": TRAIN_TEST_SPLIT_SQL,
+    "decode_labels": DECODE_LABELS_SQL,
+    "write_category_tokens": WRITE_CATEGORY_TOKENS_SQL,
+    "encode_features": ENCODE_FEATURES_SQL,
+}
