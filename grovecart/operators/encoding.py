@@ -121,30 +121,19 @@ def class_counts(rows: DataFrame, dictionary: DataFrame, header: Header) -> Data
 
 
 def column_arity_estimate(
-    rows: DataFrame, header: Header, cap: int = 1000, rsd: float = 0.01
+    rows: DataFrame, header: Header, cap: int = 1000, lg_config_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct values per column (HyperLogLog++), with an ``over_cap`` flag.
+    """Estimated distinct values per column (HLL sketches), with an ``over_cap`` flag.
 
-    One pass, no shuffle of values: each column's sketch is merged map-side.
-    ``rsd = 0.01`` keeps the estimate well inside 5% of the exact count.
+    Cells are unpivoted and each column's values are folded into one compact
+    HyperLogLog sketch, merged map-side, so no values are shuffled. With
+    ``lg_config_k = 14`` the relative standard error is under 1%, well inside a
+    5% bound; small counts are exact.
     """
-    est = rows.agg(
-        *[
-            F.approx_count_distinct(token(qcol(n)), rsd).alias(f"c{i}")
-            for i, n in enumerate(header.names)
-        ]
-    )
-    structs = [
-        F.struct(
-            F.lit(i).alias("col_idx"),
-            F.lit(n).alias("col_name"),
-            F.col(f"c{i}").cast("bigint").alias("distinct_estimate"),
-        )
-        for i, n in enumerate(header.names)
-    ]
-    return est.select(F.inline(F.array(*structs))).withColumn(
-        "over_cap", F.col("distinct_estimate") > F.lit(cap)
-    )
+    cells = long_cells(rows, header).withColumn("value", token(F.col("value")))
+    return cells.groupBy("col_idx", "col_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k)).cast("bigint").alias("distinct_estimate")
+    ).withColumn("over_cap", F.col("distinct_estimate") > F.lit(cap))
 
 
 def mixed_type_columns(rows: DataFrame, header: Header) -> DataFrame:

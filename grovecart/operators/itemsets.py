@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grovecart.session import reliable
+from pyspark import StorageLevel
 
 RULE_COLUMNS = ("antecedent", "consequent", "freq_union", "confidence", "support", "lift")
 
@@ -39,8 +39,8 @@ def baskets_from_rows(rows: DataFrame, keys: list[str] | tuple[str, ...], item:
 class MinedItemsets:
     """Result of one mining run.
 
-    ``itemsets`` has ``items`` (sorted by code point) and ``freq``; it is
-    checkpointed to shared storage so later steps never re-run the mining.
+    ``itemsets`` has ``items`` (sorted by code point) and ``freq``; it reads the
+    cached mining output, so later steps never re-run the mining.
     """
 
     model: FPGrowthModel
@@ -58,13 +58,19 @@ def frequent_itemsets(
     """Mine every frequent itemset of the non-null baskets.
 
     ``num_partitions`` spreads the conditional FP-trees over that many tasks
-    (default: the session's shuffle partitions). The baskets are checkpointed
-    first, so the basket count and the mining read the same stored rows.
+    (default: the session's shuffle partitions).
     """
     spark = baskets.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kept = reliable(baskets.select(F.col(items_col).alias("items")).where(F.col("items").isNotNull()))
+    # Baskets are one aggregation away from their source, so they are cached
+    # rather than written out: a lost executor recomputes its partitions from
+    # that short plan. The count and the miner read the same cached rows.
+    kept = (
+        baskets.select(F.col(items_col).alias("items"))
+        .where(F.col("items").isNotNull())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     n = kept.count()
     fp = FPGrowth(
         itemsCol="items",
@@ -73,10 +79,9 @@ def frequent_itemsets(
         numPartitions=num_partitions,
     )
     model = fp.fit(kept)
-    raw = model.freqItemsets.persist()
-    itemsets = reliable(
-        raw.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    )
+    # The library's rule generation reads the same cached itemsets.
+    raw = model.freqItemsets.persist(StorageLevel.MEMORY_AND_DISK)
+    itemsets = raw.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
     return MinedItemsets(model=model, itemsets=itemsets, n_baskets=n, min_support=min_support)
 
 

@@ -5,8 +5,9 @@ the tree and scoring after a reload encodes exactly as training did:
 
 1. ``SQLTransformer`` parses continuous cells (Java number syntax; a column's
    single token becomes 0.0) and turns categorical cells into tokens;
-2. one ``StringIndexerModel`` built from the sorted vocabularies codes every
-   categorical column (its nominal metadata tells the trainer the arities);
+2. one ``StringIndexerModel`` per categorical column, built from its sorted
+   vocabulary, codes the tokens (its nominal metadata tells the trainer the
+   column's arity);
 3. ``VectorAssembler`` builds the feature vector in header order;
 4. ``DecisionTreeClassifier`` fits the tree.
 
@@ -67,14 +68,13 @@ def encoder_statement(profile: Profile) -> str:
 def feature_encoder_stages(profile: Profile) -> list:
     """The encoding stages (without the tree)."""
     stages: list = [SQLTransformer(statement=encoder_statement(profile))]
-    cats = profile.categorical_idx
-    if cats:
+    # One indexer per column, so each column's nominal metadata carries exactly
+    # its own arity (a shared multi-column indexer pads every column to the
+    # longest vocabulary).
+    for i in profile.categorical_idx:
         stages.append(
-            StringIndexerModel.from_arrays_of_labels(
-                [profile.vocab[i] for i in cats],
-                inputCols=[f"_tok{i}" for i in cats],
-                outputCols=[f"_f{i}" for i in cats],
-                handleInvalid="error",
+            StringIndexerModel.from_labels(
+                profile.vocab[i], inputCol=f"_tok{i}", outputCol=f"_f{i}", handleInvalid="error"
             )
         )
     stages.append(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from grovecart.operators import itemsets as fim
 from grovecart.operators import rules as rr
-from grovecart.session import bounded_broadcast, memo, new_output_dir, table
+from grovecart.session import lines_table, bounded_broadcast, memo, new_output_dir, table
 from grovecart.sources.text import read_baskets as read_baskets_from_lines
 
 
@@ -40,14 +40,14 @@ def write_mining_tables(
 
 def read_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The basket lines as item sets: ``line_id, items``."""
-    return read_baskets_from_lines(table(spark, tables_dir, "basket_text"))
+    return read_baskets_from_lines(lines_table(spark, tables_dir, "basket_text"))
 
 
 def mined_basket_lines(spark: SparkSession, tables_dir: str, min_support: float) -> fim.MinedItemsets:
     """Frequent itemsets of the basket_text lines, mined once per application."""
 
     def build():
-        baskets = read_baskets_from_lines(table(spark, tables_dir, "basket_text"))
+        baskets = read_baskets_from_lines(lines_table(spark, tables_dir, "basket_text"))
         return fim.frequent_itemsets(baskets, min_support)
 
     return memo(spark, ("basket_text", tables_dir, min_support), build)

@@ -23,7 +23,7 @@ from grovecart.functions.split import is_train_row
 from grovecart.operators import encoding as enc
 from grovecart.operators import trees as tr
 from grovecart.operators.table_tree import TableTree, fit_table_tree
-from grovecart.session import memo, new_output_dir, reliable, table
+from grovecart.session import lines_table, memo, new_output_dir, reliable, table
 from grovecart.sources import text as src
 from grovecart.sources.writers import read_report_csv, write_report_csv, write_token_lines
 
@@ -48,8 +48,8 @@ def census_data(spark: SparkSession, tables_dir: str, categorical: tuple[str, ..
     """Scan, clean, type and dictionary-code the census lines (once per application)."""
 
     def build() -> CensusData:
-        lines = table(spark, tables_dir, CENSUS)
-        rows, header = src.read_delimited(lines)
+        lines = lines_table(spark, tables_dir, CENSUS)
+        rows, header = src.read_delimited(lines, src.read_header(table(spark, tables_dir, CENSUS)))
         valid = reliable(src.valid_rows(src.drop_header_rows(rows, header), header))
         cells = enc.categorical_cells(valid, header, categorical)
         dictionary = reliable(enc.category_dictionary(enc.distinct_categories(cells)))
@@ -94,13 +94,15 @@ def census_fit(
 
 def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The census lines as 15 named string columns plus ``line_id, field_count``."""
-    rows, _ = src.read_delimited(table(spark, tables_dir, CENSUS))
+    header = src.read_header(table(spark, tables_dir, CENSUS))
+    rows, _ = src.read_delimited(lines_table(spark, tables_dir, CENSUS), header)
     return rows
 
 
 def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scanned census rows without any copy of the header line."""
-    rows, header = src.read_delimited(table(spark, tables_dir, CENSUS))
+    header = src.read_header(table(spark, tables_dir, CENSUS))
+    rows, _ = src.read_delimited(lines_table(spark, tables_dir, CENSUS), header)
     return src.drop_header_rows(rows, header)
 
 
@@ -108,8 +110,8 @@ def malformed_census_lines(
     spark: SparkSession, tables_dir: str, path: str | None = None, mode: str = "overwrite"
 ) -> DataFrame:
     """Census lines whose field count differs from the header's, written to a quarantine table."""
-    lines = table(spark, tables_dir, CENSUS)
-    bad = src.malformed_lines(lines, src.read_header(lines))
+    header = src.read_header(table(spark, tables_dir, CENSUS))
+    bad = src.malformed_lines(lines_table(spark, tables_dir, CENSUS), header)
     target = path or f"{new_output_dir(spark, 'quarantine')}/malformed"
     bad.write.mode(mode).parquet(target)
     return spark.read.parquet(target)
@@ -175,8 +177,8 @@ def nonfinite_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def applicant_rows(spark: SparkSession, tables_dir: str, header: src.Header) -> tuple[DataFrame, src.Header]:
     """Applicant lines parsed like census lines, without the label column."""
-    lines = table(spark, tables_dir, APPLICANTS)
-    app_header = src.read_header(lines)
+    lines = lines_table(spark, tables_dir, APPLICANTS)
+    app_header = src.read_header(table(spark, tables_dir, APPLICANTS))
     if app_header.names != header.names[:-1]:
         raise ValueError(f"applicant header {app_header.names} does not match the census features")
     rows, _ = src.read_delimited(lines, app_header)
@@ -381,7 +383,7 @@ def score_applicants_saved_model(
     model = TableTree.load(fresh, run.model.path)
     out = path or f"{run.out_dir}/applicants/scored"
     rejected = rejected_path or f"{run.out_dir}/applicants/rejected"
-    scored, bad = score_applicant_lines(model, table(fresh, tables_dir, APPLICANTS))
+    scored, bad = score_applicant_lines(model, lines_table(fresh, tables_dir, APPLICANTS))
     bad.write.mode(mode).parquet(rejected)
     scored.write.mode(mode).parquet(out)
     return fresh.read.parquet(out)

@@ -33,15 +33,18 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/grovecart-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def reliable(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
 
-    Used for results that several later steps read (baskets, itemsets, encoded
-    points), so that a lost executor re-reads the checkpoint instead of
-    recomputing a long plan.
+    This cuts the lineage for results that several later steps read (baskets,
+    itemsets, parsed rows, encoded points): a lost executor re-reads the table
+    instead of recomputing a long plan. Unlike an RDD checkpoint, the plan runs
+    once, and later readers get column pruning and filter pushdown.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,6 +52,25 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def lines_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table of exported text lines, spread over the cores for parsing.
+
+    Parsing lines (regular expressions, casts) is the CPU-heavy step of the text
+    jobs. A large table already scans as many splits as it has row groups; a
+    small one may arrive as a single split, which would leave all parsing to one
+    task, so it is hash-partitioned on its first column (the line id) instead.
+    """
+    return spread(table(spark, tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-partition ``df`` on its first column when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, df.columns[0])
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Hint a broadcast of ``df`` only when its row count is proven small.
 

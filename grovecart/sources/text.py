@@ -226,13 +226,20 @@ def read_libsvm(lines: DataFrame) -> DataFrame:
     return points.withColumn("num_features", F.lit(num_features))
 
 
-def dense_features(indices: Column, values: Column, num_features: int) -> Column:
-    """Scatter sparse ``(indices, values)`` into a dense ``array<double>``."""
-    m = F.map_from_arrays(indices, values)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(num_features - 1)),
-        lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)),
-    )
+def with_dense_features(
+    points: DataFrame, num_features: int, out: str = "features", indices: str = "indices", values: str = "values"
+) -> DataFrame:
+    """Add ``out``: sparse ``(indices, values)`` scattered into a dense ``array<double>``.
+
+    Each position is one generated expression (look the index up, else 0.0), so
+    the whole projection compiles into the surrounding whole-stage code.
+    """
+    idx, vals = F.col(indices), F.col(values)
+    cells = [
+        F.coalesce(F.get(vals, F.array_position(idx, F.lit(i)).cast("int") - 1), F.lit(0.0))
+        for i in range(num_features)
+    ]
+    return points.withColumn(out, F.array(*cells))
 
 
 def libsvm_line(label: Column, features: Column) -> Column:
