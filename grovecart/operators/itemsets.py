@@ -47,6 +47,16 @@ class MinedItemsets:
     itemsets: DataFrame
     n_baskets: int
     min_support: float
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached baskets and mining output once the results are written.
+
+        Needed when the same input folder is mined again after it changed (as a
+        stream does): a cached plan over that folder would otherwise be reused.
+        """
+        for df in self.cached:
+            df.unpersist()
 
 
 def frequent_itemsets(
@@ -82,7 +92,7 @@ def frequent_itemsets(
     # The library's rule generation reads the same cached itemsets.
     raw = model.freqItemsets.persist(StorageLevel.MEMORY_AND_DISK)
     itemsets = raw.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    return MinedItemsets(model=model, itemsets=itemsets, n_baskets=n, min_support=min_support)
+    return MinedItemsets(model, itemsets, n, min_support, (kept, raw))
 
 
 def association_rules(mined: MinedItemsets, min_confidence: float = 0.6) -> DataFrame:

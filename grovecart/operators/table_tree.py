@@ -177,3 +177,61 @@ def fit_table_tree(
     stages = [*feature_encoder_stages(profile), tree_classifier(max_depth, bins, impurity, seed)]
     pipe = Pipeline(stages=stages).fit(labels.transform(train_rows))
     return TableTree(profile, pipe, labels)
+
+
+def profile_rows(
+    rows: DataFrame, header, categorical: tuple[str, ...] = ()
+) -> tuple[DataFrame, Profile]:
+    """Dictionary and profile of valid rows of any headered table.
+
+    Fails when a feature column mixes numbers with two or more tokens and is not
+    listed in ``categorical``.
+    """
+    from grovecart.operators import encoding as enc
+
+    enc.require_no_mixed_columns(rows, header, categorical)
+    cells = enc.categorical_cells(rows, header, categorical)
+    dictionary = enc.category_dictionary(enc.distinct_categories(cells))
+    return dictionary, enc.collect_profile(dictionary, header, categorical)
+
+
+def encode_rows(rows: DataFrame, profile: Profile) -> DataFrame:
+    """``line_id, label, features array<double>`` for valid rows of a profiled table."""
+    stages = [label_indexer(profile), *feature_encoder_stages(profile)]
+    out = PipelineModel(stages=stages).transform(rows)
+    return out.select("line_id", "label", vector_to_array("features").alias("features"))
+
+
+def node_split_names(model: TableTree, node) -> tuple[str | None, list[str] | None]:
+    """A node's split column name and, for categorical splits, its left-going category names."""
+    p = model.profile
+    if node.is_leaf:
+        return None, None
+    name = p.header.names[node.feature]
+    if node.categories is None:
+        return name, None
+    vocab = p.vocab[node.feature]
+    return name, [vocab[c] for c in node.categories]
+
+
+def leaf_rules(model: TableTree, nodes: list) -> list[tuple[int, str, str]]:
+    """``(leaf, rule, predicted)`` per leaf, in original column, category and class names.
+
+    Conditions are joined with `` and ``: ``age <= 24.5`` / ``age > 24.5`` for a
+    threshold, ``job in {a,b}`` / ``job not in {a,b}`` for a category set (names
+    in code order); the form follows the split's type.
+    """
+    by_path = {n.path: n for n in nodes}
+    out = []
+    for leaf in (n for n in nodes if n.is_leaf):
+        conds = []
+        for depth in range(len(leaf.path)):
+            parent = by_path[leaf.path[:depth]]
+            went_left = leaf.path[depth] == "L"
+            name, cats = node_split_names(model, parent)
+            if cats is None:
+                conds.append(f"{name} {'<=' if went_left else '>'} {parent.threshold}")
+            else:
+                conds.append(f"{name} {'in' if went_left else 'not in'} {{{','.join(cats)}}}")
+        out.append((leaf.leaf, " and ".join(conds), model.profile.labels[leaf.prediction]))
+    return out

@@ -22,7 +22,13 @@ from grovecart.functions.cells import is_number, six_places
 from grovecart.functions.split import is_train_row
 from grovecart.operators import encoding as enc
 from grovecart.operators import trees as tr
-from grovecart.operators.table_tree import TableTree, fit_table_tree
+from grovecart.operators.table_tree import (
+    TableTree,
+    encode_rows,
+    fit_table_tree,
+    leaf_rules,
+    node_split_names,
+)
 from grovecart.session import lines_table, memo, new_output_dir, reliable, table
 from grovecart.sources import text as src
 from grovecart.sources.writers import read_report_csv, write_report_csv, write_token_lines
@@ -209,16 +215,9 @@ def encode_numeric_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid row as a label code and a 14-value feature vector."""
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.functions import vector_to_array
-
-    from grovecart.operators.table_tree import feature_encoder_stages, label_indexer
-
     data = census_data(spark, tables_dir)
     enc.require_no_mixed_columns(data.valid, data.header, data.profile.categorical)
-    stages = [label_indexer(data.profile), *feature_encoder_stages(data.profile)]
-    out = PipelineModel(stages=stages).transform(data.valid)
-    return out.select("line_id", "label", vector_to_array("features").alias("features"))
+    return encode_rows(data.valid, data.profile)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,17 +434,6 @@ def _nodes(spark: SparkSession, run: CensusRun) -> list[tr.Node]:
     return tr.read_nodes(spark, run.model.tree_path)
 
 
-def _node_text(run: CensusRun, n: tr.Node) -> tuple[str | None, list[str] | None]:
-    p = run.model.profile
-    if n.is_leaf:
-        return None, None
-    name = p.header.names[n.feature]
-    if n.categories is None:
-        return name, None
-    vocab = p.vocab[n.feature]
-    return name, [vocab[c] for c in n.categories]
-
-
 def tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per node of the fitted census tree, with training rows reaching it."""
     run = census_fit(spark, tables_dir)
@@ -453,7 +441,7 @@ def tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = run.model.profile.labels
     rows = []
     for n in nodes:
-        feature, cats = _node_text(run, n)
+        feature, cats = node_split_names(run.model, n)
         rows.append((n.path, len(n.path), n.is_leaf, feature, n.threshold, cats, labels[n.prediction]))
     table_ = spark.createDataFrame(
         rows,
@@ -467,32 +455,11 @@ def tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def leaf_rules(run: CensusRun, nodes: list[tr.Node]) -> list[tuple[int, str, str]]:
-    """``(leaf, rule, predicted)`` for every leaf, in original names."""
-    p = run.model.profile
-    by_path = {n.path: n for n in nodes}
-    out = []
-    for leaf in (n for n in nodes if n.is_leaf):
-        conds = []
-        for depth in range(len(leaf.path)):
-            parent = by_path[leaf.path[:depth]]
-            went_left = leaf.path[depth] == "L"
-            name, cats = _node_text(run, parent)
-            if cats is None:
-                op = "<=" if went_left else ">"
-                conds.append(f"{name} {op} {parent.threshold}")
-            else:
-                op = "in" if went_left else "not in"
-                conds.append(f"{name} {op} {{{','.join(cats)}}}")
-        out.append((leaf.leaf, " and ".join(conds), p.labels[leaf.prediction]))
-    return out
-
-
 def tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One readable rule per leaf with training rows covered and correct."""
     run = census_fit(spark, tables_dir)
     nodes = _nodes(spark, run)
-    rules = spark.createDataFrame(leaf_rules(run, nodes), "leaf int, rule string, predicted string")
+    rules = spark.createDataFrame(leaf_rules(run.model, nodes), "leaf int, rule string, predicted string")
     counts = tr.leaf_counts(run.model.score(run.train))
     return F.broadcast(rules).join(counts, "leaf", "left").select(
         "leaf",

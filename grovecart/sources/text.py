@@ -253,7 +253,7 @@ def libsvm_line(label: Column, features: Column) -> Column:
         ),
         lambda e: e.isNotNull(),
     )
-    return F.concat_ws(" ", label.cast("string"), F.array_join(entries, " "))
+    return F.array_join(F.concat(F.array(label.cast("string")), entries), " ")
 
 
 # ---------------------------------------------------------------- numeric CSV points
