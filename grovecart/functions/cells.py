@@ -41,26 +41,26 @@ def strip_trailing_cr(c: Column) -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
 
-def csv_fields(line: Column) -> Column:
-    """Split one CSV line into its fields, keeping every cell verbatim.
+def csv_raw_fields(line: Column) -> Column:
+    """Split one CSV line at its separating commas, quoted fields still quoted.
 
-    Fields are separated by commas. A field that starts with a double quote runs
-    to its closing quote, may contain commas and loses the quotes, with a doubled
-    quote inside standing for one quote. Nothing is trimmed, and trailing empty
-    fields are kept, so a line's field count is one more than its separating
-    commas.
+    A field that starts with a double quote runs to its closing quote and may
+    contain commas. Nothing is trimmed and trailing empty fields are kept, so the
+    array's size is the line's field count.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda x: F.when(
-            x.rlike(_QUOTED),
-            F.concat(
-                F.replace(F.regexp_extract(x, _QUOTED, 1), F.lit('""'), F.lit('"')),
-                F.regexp_extract(x, _QUOTED, 2),
-            ),
-        ).otherwise(x),
-    )
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+
+
+def unquote(field: Column) -> Column:
+    """A raw CSV field's value: quotes removed and doubled quotes halved if quoted."""
+    quoted = field.startswith('"') & field.rlike(_QUOTED)
+    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(quoted, F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
+
+
+def csv_fields(line: Column) -> Column:
+    """All fields of one CSV line, unquoted (see :func:`csv_raw_fields`)."""
+    return F.transform(csv_raw_fields(line), unquote)
 
 
 def six_places(c: Column) -> Column:

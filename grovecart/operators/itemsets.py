@@ -8,6 +8,7 @@ one consequent item; ``confidence = freq(X ∪ {y}) / freq(X)``.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
+from grovecart.session import bounded_broadcast
+
 RULE_COLUMNS = ("antecedent", "consequent", "freq_union", "confidence", "support", "lift")
 
 
@@ -35,6 +38,39 @@ def baskets_from_rows(rows: DataFrame, keys: list[str] | tuple[str, ...], item:
     )
 
 
+def baskets_of_frequent_items(
+    rows: DataFrame,
+    keys: list[str] | tuple[str, ...],
+    item: Column | str,
+    min_support: float,
+    max_broadcast_items: int = 2_000_000,
+) -> DataFrame:
+    """Baskets as :func:`baskets_from_rows`, holding only items that can be frequent.
+
+    For keys whose groups are not bounded (a shared loyalty card seen in every
+    store), collecting every distinct item into one row would gather an unbounded
+    group in one task. An item in fewer than ``ceil(min_support * N)`` baskets
+    cannot be in any frequent itemset, so such items are dropped first: distinct
+    (key, item) pairs are counted per item (the pairs are hash-partitioned on key
+    and item, so a hot key spreads over many tasks), and only the frequent items,
+    a set bounded by the average basket size over ``min_support``, are kept by a
+    broadcast semi join. Every key still yields a basket, empty if none of its
+    items is frequent, so N and the mining thresholds are unchanged.
+    """
+    item_col = F.col(item) if isinstance(item, str) else item
+    keyed = rows.select(*[F.col(k) for k in keys], item_col.alias("_item"))
+    all_keys = keyed.select(*keys).distinct()
+    n = all_keys.count()
+    need = math.ceil(min_support * n)
+    pairs = keyed.where(F.col("_item").isNotNull()).distinct()
+    frequent = pairs.groupBy("_item").count().where(F.col("count") >= F.lit(need)).select("_item")
+    kept = pairs.join(bounded_broadcast(frequent, max_broadcast_items), "_item", "left_semi")
+    sets = kept.groupBy(*keys).agg(F.array_sort(F.collect_set("_item")).alias("items"))
+    return all_keys.join(sets, list(keys), "left").select(
+        *keys, F.coalesce(F.col("items"), F.array().cast("array<string>")).alias("items")
+    )
+
+
 @dataclass
 class MinedItemsets:
     """Result of one mining run.

@@ -259,7 +259,9 @@ def customer_item_rules(
 ) -> DataFrame:
     """Items the same loyalty customer buys over the whole period."""
     scans = table(spark, tables_dir, "purchases").where(F.col("customer_id").isNotNull())
-    baskets = fim.baskets_from_rows(scans, ["customer_id"], "item_code")
+    # Customer groups are unbounded (a shared card is seen everywhere), so only
+    # items that can be frequent enter the baskets.
+    baskets = fim.baskets_of_frequent_items(scans, ["customer_id"], "item_code", min_support)
     return _rules(baskets, min_support, min_confidence)
 
 
@@ -269,7 +271,7 @@ def daily_customer_item_rules(
     """Items a loyalty customer buys within one calendar day of scanning."""
     scans = table(spark, tables_dir, "purchases").where(F.col("customer_id").isNotNull())
     scans = scans.withColumn("day", F.to_date("scanned_at"))
-    baskets = fim.baskets_from_rows(scans, ["customer_id", "day"], "item_code")
+    baskets = fim.baskets_of_frequent_items(scans, ["customer_id", "day"], "item_code", min_support)
     return _rules(baskets, min_support, min_confidence)
 
 

@@ -55,8 +55,9 @@ def census_data(spark: SparkSession, tables_dir: str, categorical: tuple[str, ..
 
     def build() -> CensusData:
         lines = lines_table(spark, tables_dir, CENSUS)
-        rows, header = src.read_delimited(lines, src.read_header(table(spark, tables_dir, CENSUS)))
-        valid = reliable(src.valid_rows(src.drop_header_rows(rows, header), header))
+        header = src.read_header(table(spark, tables_dir, CENSUS))
+        rows, _ = src.read_delimited(lines, header)
+        valid = reliable(src.parse_valid_rows(lines, header))
         cells = enc.categorical_cells(valid, header, categorical)
         dictionary = reliable(enc.category_dictionary(enc.distinct_categories(cells)))
         profile = enc.collect_profile(dictionary, header, categorical)
@@ -187,8 +188,7 @@ def applicant_rows(spark: SparkSession, tables_dir: str, header: src.Header) ->
     app_header = src.read_header(table(spark, tables_dir, APPLICANTS))
     if app_header.names != header.names[:-1]:
         raise ValueError(f"applicant header {app_header.names} does not match the census features")
-    rows, _ = src.read_delimited(lines, app_header)
-    return src.valid_rows(src.drop_header_rows(rows, app_header), app_header), app_header
+    return src.parse_valid_rows(lines, app_header), app_header
 
 
 def unseen_category_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,12 +399,13 @@ def score_applicant_lines(
     p = model.profile
     features = src.Header(p.header.names[:-1])
     scanned = src.scan_fields(lines, first_line_no)
-    rows = src.fields_to_columns(scanned, features)
-    rows = src.drop_header_rows(rows, features)
-    width_bad = rows.where(F.col("field_count") != F.lit(features.width)).select(
+    width_bad = scanned.where(F.col("field_count") != F.lit(features.width)).select(
         "line_id", F.concat(F.lit("field count "), F.col("field_count").cast("string")).alias("reason")
     )
-    ok = src.valid_rows(rows, features)
+    ok = src.fields_to_columns(
+        scanned.where((F.col("field_count") == F.lit(features.width)) & ~src.is_header_fields(features)),
+        features,
+    )
     reason = F.coalesce(*[F.when(~_encodable(p, i), F.lit(f"unseen value in {p.header.names[i]}")) for i in range(p.label_idx)])
     flagged = ok.withColumn("reason", reason)
     unseen = flagged.where(F.col("reason").isNotNull()).select("line_id", "reason")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grovecart.functions.cells import csv_fields, parse_number, strip_trailing_cr
+from grovecart.functions.cells import csv_raw_fields, parse_number, strip_trailing_cr, unquote
 
 
 def qcol(name: str) -> Column:
@@ -124,8 +124,8 @@ def scan_fields(lines: DataFrame, first_line_no: int | None = 1) -> DataFrame:
     Lines numbered ``first_line_no`` (the file headers) are skipped; pass ``None``
     for lines that carry no file header, such as a stream of appended lines. One
     trailing carriage return is removed first. Returns the input columns with
-    ``text`` (the line without the carriage return), ``fields`` and
-    ``field_count``.
+    ``text`` (the line without the carriage return), ``fields`` (raw, still
+    quoted) and ``field_count``.
     """
     body = lines
     if first_line_no is not None:
@@ -133,17 +133,21 @@ def scan_fields(lines: DataFrame, first_line_no: int | None = 1) -> DataFrame:
     return (
         body.withColumn("text", strip_trailing_cr(F.col("line")))
         .where(F.col("text") != F.lit(""))
-        .withColumn("fields", csv_fields(F.col("text")))
+        .withColumn("fields", csv_raw_fields(F.col("text")))
         .withColumn("field_count", F.size("fields").cast("int"))
     )
 
 
 def fields_to_columns(scanned: DataFrame, header: Header) -> DataFrame:
-    """``line_id, field_count`` plus one string column per header name."""
+    """``line_id, field_count`` plus one unquoted string column per header name.
+
+    Only the header's columns are unquoted, each by plain expressions that
+    compile into the scan's generated code.
+    """
     return scanned.select(
         "line_id",
         "field_count",
-        *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(header.names)],
+        *[unquote(F.get(F.col("fields"), i)).alias(name) for i, name in enumerate(header.names)],
     )
 
 
@@ -171,6 +175,31 @@ def is_header_copy(header: Header) -> Column:
     return cond
 
 
+def is_header_fields(header: Header) -> Column:
+    """True for scanned lines whose raw fields spell the header (before unquoting).
+
+    A field is unquoted for the comparison only when it starts with a quote, so
+    the common case costs one string comparison per column.
+    """
+    cond = F.col("field_count") == F.lit(header.width)
+    for i, name in enumerate(header.names):
+        raw = F.get(F.col("fields"), i)
+        same = (raw == F.lit(name)) | (raw.startswith('"') & (unquote(raw) == F.lit(name)))
+        cond = cond & F.coalesce(same, F.lit(False))
+    return cond
+
+
+def parse_valid_rows(lines: DataFrame, header: Header, first_line_no: int | None = 1) -> DataFrame:
+    """Rows of the header's width, header copies dropped: ``line_id, field_count`` and the columns.
+
+    Equal to ``valid_rows(drop_header_rows(read_delimited(...)))``, with the
+    filters applied to the raw fields so each cell is unquoted once.
+    """
+    scanned = scan_fields(lines, first_line_no)
+    kept = scanned.where((F.col("field_count") == F.lit(header.width)) & ~is_header_fields(header))
+    return fields_to_columns(kept, header)
+
+
 def drop_header_rows(rows: DataFrame, header: Header) -> DataFrame:
     """Remove every copy of the header line, not just the first."""
     return rows.where(~is_header_copy(header))

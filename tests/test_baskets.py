@@ -115,3 +115,19 @@ def test_candidates_law(spark):
     mined = fim.frequent_itemsets(read_baskets(plain_lines(spark, FIXTURE)), 0.3, 4)
     expected = mined.itemsets.where(F.size("items") > 1).agg(F.sum(F.size("items"))).first()[0]
     assert rr.rule_candidates(mined.itemsets).count() == expected
+
+
+def test_pruned_baskets_mine_the_same_itemsets(spark):
+    rnd = random.Random(7)
+    rows = []
+    for key in range(200):
+        for _ in range(rnd.randint(0, 6)):
+            rows.append((key, rnd.choice("abcdefghij")))
+    # One hot key holds every item, many times over, as a shared card would.
+    rows += [(999, x) for x in "abcdefghijklmnopqrstuvwxyz" * 40]
+    rows += [(500, None)]
+    df = spark.createDataFrame(rows, "k long, item string")
+    full = fim.frequent_itemsets(fim.baskets_from_rows(df, ["k"], "item"), 0.1, 4)
+    pruned = fim.frequent_itemsets(fim.baskets_of_frequent_items(df, ["k"], "item", 0.1), 0.1, 4)
+    assert full.n_baskets == pruned.n_baskets
+    assert _sets(full.itemsets) == _sets(pruned.itemsets)
