@@ -61,6 +61,61 @@ def categorical_cells(
     return cells.where(keep)
 
 
+def cell_summary(
+    rows: DataFrame, header: Header, categorical: tuple[str, ...] | list[str] = ()
+) -> DataFrame:
+    """One aggregation that types every cell: ``col_idx, col_name, kind, tok, cells, first_line_id``.
+
+    ``kind`` is ``token`` (with ``tok`` the verbatim value, null cells as
+    ``''``), ``number`` or ``nonfinite`` (NaN or an infinity). Label cells and
+    cells of columns listed in ``categorical`` are always tokens. The result has
+    one row per distinct token plus at most two per column, so the dictionary,
+    the mixed-type check and the non-finite check all read this small table
+    instead of the cells.
+    """
+    forced = sorted({header.names.index(c) for c in categorical} | {header.width - 1})
+    cells = long_cells(rows, header)
+    v = parse_number(F.col("value"))
+    is_tok = F.col("col_idx").isin(forced) | v.isNull()
+    kind = (
+        F.when(is_tok, F.lit("token"))
+        .when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit("nonfinite"))
+        .otherwise(F.lit("number"))
+    )
+    tok = F.when(is_tok, token(F.col("value")))
+    return cells.groupBy("col_idx", "col_name", kind.alias("kind"), tok.alias("tok")).agg(
+        F.count("*").cast("bigint").alias("cells"), F.min("line_id").cast("bigint").alias("first_line_id")
+    )
+
+
+def dictionary_from_summary(summary: DataFrame) -> DataFrame:
+    """``col_idx, col_name, value, code`` from a cell summary's tokens."""
+    distinct = summary.where(F.col("kind") == "token").select("col_idx", "col_name", F.col("tok").alias("value"))
+    return category_dictionary(distinct)
+
+
+def mixed_from_summary(summary: DataFrame, header: Header) -> DataFrame:
+    """Feature columns with numbers and two or more distinct tokens, from a cell summary."""
+    feats = summary.where(F.col("col_idx") < F.lit(header.width - 1))
+    agg = feats.groupBy("col_idx", "col_name").agg(
+        F.sum(F.when(F.col("kind") != "token", F.col("cells")).otherwise(0)).cast("bigint").alias("numeric_cells"),
+        F.count_if(F.col("kind") == "token").cast("bigint").alias("distinct_tokens"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "token", F.col("tok")))).alias("tokens"),
+    )
+    return agg.where((F.col("numeric_cells") > 0) & (F.col("distinct_tokens") >= 2)).select(
+        "col_idx", "col_name", "numeric_cells", "distinct_tokens", "tokens"
+    )
+
+
+def nonfinite_from_summary(summary: DataFrame, continuous: list[int]) -> DataFrame:
+    """NaN or infinite cells per continuous feature column, from a cell summary."""
+    bad = summary.where((F.col("kind") == "nonfinite") & F.col("col_idx").isin(continuous))
+    return bad.groupBy("col_idx", "col_name").agg(
+        F.sum("cells").cast("bigint").alias("bad_cells"),
+        F.min("first_line_id").cast("bigint").alias("first_line_id"),
+    )
+
+
 def distinct_categories(cells: DataFrame) -> DataFrame:
     """Distinct ``col_idx, col_name, value`` (values compared byte for byte)."""
     return cells.select("col_idx", "col_name", "value").distinct()
@@ -270,23 +325,33 @@ def collect_profile(
     return Profile(header, vocab, tuple(categorical), max_bins, arity)
 
 
-def require_no_mixed_columns(rows: DataFrame, header: Header, categorical: tuple[str, ...]) -> None:
-    """Fail when a feature column mixes numbers with two or more tokens, unless declared."""
-    forced = {header.names.index(c) for c in categorical}
-    bad = [r for r in mixed_type_columns(rows, header).collect() if r.col_idx not in forced]
+def require_no_mixed(mixed: DataFrame) -> None:
+    """Fail, naming the columns, when a mixed-type report has rows."""
+    bad = mixed.collect()
     if bad:
         names = ", ".join(f"{r.col_name} ({r.distinct_tokens} tokens)" for r in bad)
         raise ValueError(f"columns mix numbers and categories; declare them categorical: {names}")
 
 
-def require_finite(rows: DataFrame, profile: Profile) -> None:
-    """Fail, naming the column, when a continuous feature holds NaN or infinity."""
-    bad = nonfinite_numeric_cells(rows, profile.header, profile.continuous_idx).limit(5).collect()
+def require_no_mixed_columns(rows: DataFrame, header: Header, categorical: tuple[str, ...]) -> None:
+    """Fail when a feature column mixes numbers with two or more tokens, unless declared."""
+    forced = {header.names.index(c) for c in categorical}
+    require_no_mixed(mixed_type_columns(rows, header).where(~F.col("col_idx").isin(sorted(forced) or [-1])))
+
+
+def require_no_nonfinite(nonfinite: DataFrame) -> None:
+    """Fail, naming the column, when a non-finite report has rows."""
+    bad = nonfinite.limit(5).collect()
     if bad:
         names = ", ".join(f"{r.col_name} (first at line {r.first_line_id})" for r in bad)
         raise ValueError(f"non-finite numbers in continuous columns: {names}")
 
 
+def require_finite(rows: DataFrame, profile: Profile) -> None:
+    """Fail, naming the column, when a continuous feature holds NaN or infinity."""
+    require_no_nonfinite(nonfinite_numeric_cells(rows, profile.header, profile.continuous_idx))
+
+
 def encode_class_label(rows: DataFrame, dictionary: DataFrame, header: Header) -> DataFrame:
     """``line_id, label``: the class name replaced by its dictionary code (a double)."""
     label_idx = header.width - 1

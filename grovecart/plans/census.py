@@ -46,6 +46,7 @@ class CensusData:
     scanned: DataFrame
     valid: DataFrame
     cells: DataFrame
+    summary: DataFrame
     dictionary: DataFrame
     profile: enc.Profile
 
@@ -59,9 +60,10 @@ def census_data(spark: SparkSession, tables_dir: str, categorical: tuple[str, ..
         rows, _ = src.read_delimited(lines, header)
         valid = reliable(src.parse_valid_rows(lines, header))
         cells = enc.categorical_cells(valid, header, categorical)
-        dictionary = reliable(enc.category_dictionary(enc.distinct_categories(cells)))
+        summary = reliable(enc.cell_summary(valid, header, categorical))
+        dictionary = reliable(enc.dictionary_from_summary(summary))
         profile = enc.collect_profile(dictionary, header, categorical)
-        return CensusData(lines, header, rows, valid, cells, dictionary, profile)
+        return CensusData(lines, header, rows, valid, cells, summary, dictionary, profile)
 
     return memo(spark, ("census", tables_dir, categorical), build)
 
@@ -84,8 +86,8 @@ def census_fit(
 
     def build() -> CensusRun:
         data = census_data(spark, tables_dir, categorical)
-        enc.require_no_mixed_columns(data.valid, data.header, categorical)
-        enc.require_finite(data.valid, data.profile)
+        enc.require_no_mixed(enc.mixed_from_summary(data.summary, data.header))
+        enc.require_no_nonfinite(enc.nonfinite_from_summary(data.summary, data.profile.continuous_idx))
         split = data.valid.withColumn("is_train", is_train_row(F.col("line_id")))
         train = split.where(F.col("is_train")).drop("is_train")
         test = split.where(~F.col("is_train")).drop("is_train")
@@ -133,8 +135,8 @@ def categorical_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (column, value) token pairs."""
-    return enc.distinct_categories(census_data(spark, tables_dir).cells)
+    """Distinct (column, value) token pairs (read from the dictionary table)."""
+    return census_data(spark, tables_dir).dictionary.select("col_idx", "col_name", "value")
 
 
 def column_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,9 +161,12 @@ def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid census rows per class."""
+    """Valid census rows per class (read from the cell summary)."""
     data = census_data(spark, tables_dir)
-    return enc.class_counts(data.valid, data.dictionary, data.header)
+    label = data.header.width - 1
+    counts = data.summary.where(F.col("col_idx") == label).select(F.col("tok").alias("label"), F.col("cells").alias("rows"))
+    codes = data.dictionary.where(F.col("col_idx") == label).select(F.col("value").alias("label"), "code")
+    return counts.join(codes, "label", "left").select("label", "code", "rows")
 
 
 def column_arity_estimate(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
@@ -173,13 +178,13 @@ def column_arity_estimate(spark: SparkSession, tables_dir: str, cap: int = 1000)
 def mixed_type_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature columns mixing numbers with two or more tokens."""
     data = census_data(spark, tables_dir)
-    return enc.mixed_type_columns(data.valid, data.header)
+    return enc.mixed_from_summary(data.summary, data.header)
 
 
 def nonfinite_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NaN or infinite cells in continuous feature columns."""
     data = census_data(spark, tables_dir)
-    return enc.nonfinite_numeric_cells(data.valid, data.header, data.profile.continuous_idx)
+    return enc.nonfinite_from_summary(data.summary, data.profile.continuous_idx)
 
 
 def applicant_rows(spark: SparkSession, tables_dir: str, header: src.Header) -> tuple[DataFrame, src.Header]:
@@ -216,7 +221,7 @@ def encode_numeric_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid row as a label code and a 14-value feature vector."""
     data = census_data(spark, tables_dir)
-    enc.require_no_mixed_columns(data.valid, data.header, data.profile.categorical)
+    enc.require_no_mixed(enc.mixed_from_summary(data.summary, data.header))
     return encode_rows(data.valid, data.profile)
 
 
@@ -240,10 +245,16 @@ def write_category_tokens(
     distinct: bool = True,
     mode: str = "overwrite",
 ) -> DataFrame:
-    """Write token cells as 'index_value' text lines and read the folder back."""
-    cells = census_data(spark, tables_dir).cells
+    """Write token cells as 'index_value' text lines and read the folder back.
+
+    Distinct lines come straight from the dictionary table; all cells (repeats
+    kept) come from the cells of the valid rows.
+    """
+    data = census_data(spark, tables_dir)
     target = path or f"{new_output_dir(spark, 'tokens')}/tokens"
-    return write_token_lines(cells, target, distinct, mode)
+    if distinct:
+        return write_token_lines(data.dictionary, target, False, mode)
+    return write_token_lines(data.cells, target, False, mode)
 
 
 # ---------------------------------------------------------------- training and scoring

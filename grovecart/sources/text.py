@@ -176,17 +176,16 @@ def is_header_copy(header: Header) -> Column:
 
 
 def is_header_fields(header: Header) -> Column:
-    """True for scanned lines whose raw fields spell the header (before unquoting).
+    """True for scanned lines whose fields spell the header.
 
-    A field is unquoted for the comparison only when it starts with a quote, so
-    the common case costs one string comparison per column.
+    The raw fields are compared with the header names as one array; only a line
+    that contains a quote is unquoted first. Keeping this to a single comparison
+    keeps the scan's generated code small.
     """
-    cond = F.col("field_count") == F.lit(header.width)
-    for i, name in enumerate(header.names):
-        raw = F.get(F.col("fields"), i)
-        same = (raw == F.lit(name)) | (raw.startswith('"') & (unquote(raw) == F.lit(name)))
-        cond = cond & F.coalesce(same, F.lit(False))
-    return cond
+    names = F.array(*[F.lit(n) for n in header.names])
+    same_raw = F.col("fields") == names
+    same_unquoted = F.col("text").contains('"') & (F.transform(F.col("fields"), unquote) == names)
+    return (F.col("field_count") == F.lit(header.width)) & F.coalesce(same_raw | same_unquoted, F.lit(False))
 
 
 def parse_valid_rows(lines: DataFrame, header: Header, first_line_no: int | None = 1) -> DataFrame:
