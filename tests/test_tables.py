@@ -145,3 +145,14 @@ def test_malformed_lines(spark):
     header = src.read_header(lines)
     bad = src.malformed_lines(lines, header).orderBy("line_id").collect()
     assert [(r.line_no, r.field_count, r.line) for r in bad] == [(3, 2, "1,2"), (6, 4, "1,2,3,4")]
+
+
+def test_split_operator_by_key_and_random(spark):
+    from grovecart.operators.split import train_test_split
+
+    df = spark.range(0, 2000).withColumnRenamed("id", "line_id")
+    train, test = train_test_split(df, key="line_id")
+    a, b = {r.line_id for r in train.collect()}, {r.line_id for r in test.collect()}
+    assert not a & b and len(a) + len(b) == 2000
+    r_train, r_test = train_test_split(df, seed=7)
+    assert r_train.count() + r_test.count() == 2000
