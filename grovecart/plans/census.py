@@ -727,3 +727,18 @@ REFERENCE_SQL = {
     "write_category_tokens": WRITE_CATEGORY_TOKENS_SQL,
     "encode_features": ENCODE_FEATURES_SQL,
 }
+
+MAJORITY_BASELINE_ERROR_SQL = f"""WITH v AS (
+  SELECT income,
+         (('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8))::UBIGINT % 100) < 70 AS is_train
+  FROM ({_VALID})
+),
+m AS (
+  SELECT income FROM v WHERE is_train GROUP BY income ORDER BY count(*) DESC, income ASC LIMIT 1
+)
+SELECT (SELECT income FROM m) AS majority, CAST(count(*) AS BIGINT) AS test_rows,
+       CAST(count(*) FILTER (WHERE income IS DISTINCT FROM (SELECT income FROM m)) AS BIGINT) AS wrong_rows,
+       CASE WHEN count(*) = 0 THEN NULL ELSE
+         CAST(count(*) FILTER (WHERE income IS DISTINCT FROM (SELECT income FROM m)) AS DOUBLE) / count(*) END AS error
+FROM v WHERE NOT is_train"""
+REFERENCE_SQL["majority_baseline_error"] = MAJORITY_BASELINE_ERROR_SQL
