@@ -14,6 +14,7 @@ from tests.oracle import canonical
 
 
 def test_libsvm_scan(spark):
+    # Made-up lines for the test, with blank, comment and signed-label lines.
     lines = plain_lines(spark, ["0 1:1.5 3:2", "", "# a comment", "+1 2:4  ", "-1 1:0.5"])
     pts = {r.line_id: r for r in src.read_libsvm(lines).collect()}
     assert sorted(pts) == [1, 4, 5]
@@ -38,6 +39,7 @@ def test_libsvm_write_read_round_trip(spark, scratch):
 
 
 def test_numeric_points_set_aside_bad_fields(spark):
+    # Made-up lines for the test: NaN, empty and short lines are deliberately broken.
     good = ",".join(["1"] * 14 + ["0"])
     lines = plain_lines(
         spark,

@@ -12,6 +12,8 @@ from grovecart.operators.table_tree import encode_rows, profile_rows
 from grovecart.sources import text as src
 from tests.lines import line_table
 
+# Made-up dirty table for the test: a "?" cell, a header copy, an empty cell,
+# a leading space and a column mixing numbers with words.
 DIRTY = """hours,team,site,grade,y
 40,red_a,hq,1,0
 ?,blue,hq,low,1

@@ -11,6 +11,7 @@ from grovecart.session import new_output_dir
 from grovecart.sources import text as src
 from tests.lines import line_table
 
+# Made-up rows for the test, chosen so the fitted tree is known.
 KNOWN = """age,job,income
 20,clerk,low
 25,clerk,low
