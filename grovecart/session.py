@@ -63,12 +63,18 @@ def lines_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(table(spark, tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Hash-partition ``df`` on its first column when it has fewer partitions than cores."""
+def spread(df: DataFrame, keys: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` (default: its first column) when it has fewer
+    partitions than cores.
+
+    Partitioning on the key a later aggregation groups by lets that aggregation
+    reuse the partitioning instead of shuffling again. Inputs that already scan as
+    many splits as there are cores are returned unchanged.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, df.columns[0])
+    return df.repartition(cores, *(keys or [df.columns[0]]))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
