@@ -157,7 +157,7 @@ def basket_rules_by_join(
     return kept.select("antecedent", "consequent", "freq_union", "freq_antecedent", "confidence")
 
 
-# ---------------------------------------------------------------- driver tables
+# ---------------------------------------------------------------- orders, events and order lines
 
 
 def order_priority_rules(

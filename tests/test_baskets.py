@@ -14,23 +14,23 @@ from grovecart.operators import rules as rr
 from grovecart.sources.text import read_baskets
 from tests.lines import plain_lines
 
-FIXTURE = ["a b c", "a b c", "a b c d", "a b", "a b", "a c", "a d", "b d", "c d", "e"]
+SMALL_BASKETS = ["a b c", "a b c", "a b c d", "a b", "a b", "a c", "a d", "b d", "c d", "e"]
 
 
 def _sets(df):
     return {tuple(r["items"]): r["freq"] for r in df.collect()}
 
 
-def test_fixture_itemsets(spark):
-    mined = fim.frequent_itemsets(read_baskets(plain_lines(spark, FIXTURE)), 0.3, 4)
+def test_small_baskets_itemsets(spark):
+    mined = fim.frequent_itemsets(read_baskets(plain_lines(spark, SMALL_BASKETS)), 0.3, 4)
     assert _sets(mined.itemsets) == {
         ("a",): 7, ("b",): 6, ("c",): 5, ("d",): 4,
         ("a", "b"): 5, ("a", "c"): 4, ("b", "c"): 3, ("a", "b", "c"): 3,
     }
 
 
-def test_fixture_rules_both_routes(spark):
-    mined = fim.frequent_itemsets(read_baskets(plain_lines(spark, FIXTURE)), 0.3, 4)
+def test_small_baskets_rules_both_routes(spark):
+    mined = fim.frequent_itemsets(read_baskets(plain_lines(spark, SMALL_BASKETS)), 0.3, 4)
     lib = fim.association_rules(mined, 0.6)
     got = {(tuple(r.antecedent), tuple(r.consequent)): r.confidence for r in lib.collect()}
     want = {
@@ -47,7 +47,7 @@ def test_fixture_rules_both_routes(spark):
 
 
 def test_rule_measures(spark):
-    mined = fim.frequent_itemsets(read_baskets(plain_lines(spark, FIXTURE)), 0.3, 4)
+    mined = fim.frequent_itemsets(read_baskets(plain_lines(spark, SMALL_BASKETS)), 0.3, 4)
     r = {
         (tuple(x.antecedent), tuple(x.consequent)): x
         for x in fim.association_rules(mined, 0.6).collect()
@@ -112,7 +112,7 @@ def test_baskets_from_rows_keep_empty_keys(spark):
 
 
 def test_candidates_law(spark):
-    mined = fim.frequent_itemsets(read_baskets(plain_lines(spark, FIXTURE)), 0.3, 4)
+    mined = fim.frequent_itemsets(read_baskets(plain_lines(spark, SMALL_BASKETS)), 0.3, 4)
     expected = mined.itemsets.where(F.size("items") > 1).agg(F.sum(F.size("items"))).first()[0]
     assert rr.rule_candidates(mined.itemsets).count() == expected
 
