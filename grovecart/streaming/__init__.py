@@ -5,7 +5,8 @@ folder, and makes each micro-batch's output idempotent: the batch's rows are
 written to a folder named by the batch id with ``overwrite``, so a batch
 replayed after a failure replaces its own earlier attempt instead of adding to
 it. Results that depend on all rows seen so far (itemsets, rules) are rebuilt
-from those folders and replace the result table on each update.
+from those folders and replace the result table on each update: once per run
+by default, or after every micro-batch for an always-on stream.
 
 Each job function runs its stream to completion (``availableNow``) and returns
 the final result table; pass the same ``state_dir`` again to resume.
