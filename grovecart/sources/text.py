@@ -87,15 +87,15 @@ def read_header(lines: DataFrame, first_line_no: int = 1) -> Header:
         raise ValueError("the table has no header line")
     if len(texts) > 1:
         raise ValueError(f"files disagree on their header: {texts[0].h!r} vs {texts[1].h!r}")
-    names = tuple(_split_header(texts[0].h))
+    names = tuple(split_header_text(texts[0].h))
     if len(set(names)) != len(names):
         raise ValueError(f"header names repeat: {names}")
     return Header(names)
 
 
-def _split_header(text: str) -> list[str]:
+def split_header_text(text: str) -> list[str]:
+    """Split one header line into names, with the same quoting rule as data cells."""
     out, cur, i, quoted = [], [], 0, False
-    # Header names follow the same quoting as data cells.
     while i < len(text):
         ch = text[i]
         if quoted:
