@@ -4,12 +4,12 @@ The encoder is a saveable Spark ML pipeline, so the dictionaries travel with
 the tree and scoring after a reload encodes exactly as training did:
 
 1. ``SQLTransformer`` parses continuous cells (Java number syntax; a column's
-   single token becomes 0.0) and turns categorical cells into tokens;
-2. one ``StringIndexerModel`` per categorical column, built from its sorted
-   vocabulary, codes the tokens (its nominal metadata tells the trainer the
-   column's arity);
-3. ``VectorAssembler`` builds the feature vector in header order;
-4. ``DecisionTreeClassifier`` fits the tree.
+   single token becomes 0.0), and
+   categorical cells are looked up in their column's sorted dictionary, in the
+   same SQL step;
+2. ``VectorAssembler`` builds the feature vector in header order;
+3. ``DecisionTreeClassifier`` fits the tree, reading each categorical
+   feature's arity from nominal metadata attached to the vector at fit time.
 
 Class names are coded by a separate ``StringIndexerModel`` (saved beside the
 pipeline), because rows to be scored carry no label.
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -46,45 +46,68 @@ def _sql_number(c: str) -> str:
     )
 
 
+def _sql_array(values: list) -> str:
+    return "array(" + ", ".join(values) + ")"
+
+
 def encoder_statement(profile: Profile) -> str:
-    """The SQL that turns raw cells into numbers (continuous) or tokens (categorical)."""
+    """The SQL that turns raw cells into feature numbers in header order.
+
+    Continuous cells are parsed (a column's single token becomes 0.0);
+    categorical cells are looked up in their column's dictionary. A value the
+    dictionary lacks cannot be encoded and fails the job, naming the column.
+    """
     parts = ["*"]
     for i in range(profile.label_idx):
-        c = _sql_col(profile.header.names[i])
+        name = profile.header.names[i]
+        c = _sql_col(name)
+        err = _sql_str(f"cannot encode a value of column {name}")
+        vocab = profile.vocab.get(i, [])
         if i in profile.categorical_idx:
-            parts.append(f"coalesce({c}, '') AS _tok{i}")
+            codes = (
+                f"map_from_arrays({_sql_array([_sql_str(v) for v in vocab])}, "
+                f"{_sql_array([f'{k}.0D' for k in range(len(vocab))])})"
+            )
+            code = f"try_element_at({codes}, coalesce({c}, ''))"
+            parts.append(f"coalesce({code}, raise_error({err})) AS _f{i}")
             continue
         num = _sql_number(c)
-        vocab = profile.vocab.get(i, [])
         single = f" WHEN coalesce({c}, '') = {_sql_str(vocab[0])} THEN 0.0D" if vocab else ""
-        err = _sql_str(f"cannot encode a value of continuous column {profile.header.names[i]}")
-        parts.append(
-            f"CASE WHEN ({num}) IS NOT NULL THEN {num}{single} "
-            f"ELSE raise_error({err}) END AS _f{i}"
-        )
+        parts.append(f"CASE WHEN ({num}) IS NOT NULL THEN {num}{single} ELSE raise_error({err}) END AS _f{i}")
     return "SELECT " + ", ".join(parts) + " FROM __THIS__"
 
 
 def feature_encoder_stages(profile: Profile) -> list:
-    """The encoding stages (without the tree)."""
-    stages: list = [SQLTransformer(statement=encoder_statement(profile))]
-    # One indexer per column, so each column's nominal metadata carries exactly
-    # its own arity (a shared multi-column indexer pads every column to the
-    # longest vocabulary).
-    for i in profile.categorical_idx:
-        stages.append(
-            StringIndexerModel.from_labels(
-                profile.vocab[i], inputCol=f"_tok{i}", outputCol=f"_f{i}", handleInvalid="error"
-            )
-        )
-    stages.append(
+    """The encoding stages (without the tree): one SQL step and the assembler."""
+    return [
+        SQLTransformer(statement=encoder_statement(profile)),
         VectorAssembler(
             inputCols=[f"_f{i}" for i in range(profile.label_idx)],
             outputCol="features",
             handleInvalid="error",
-        )
-    )
-    return stages
+        ),
+    ]
+
+
+def feature_metadata(profile: Profile) -> dict:
+    """ML attribute metadata for the assembled vector: categorical columns as nominal.
+
+    The trainer reads each categorical feature's arity from this metadata, so the
+    category sets it considers are exactly the dictionary's.
+    """
+    numeric, nominal = [], []
+    for i in range(profile.label_idx):
+        name = profile.header.names[i]
+        if i in profile.categorical_idx:
+            nominal.append({"idx": i, "name": name, "num_vals": len(profile.vocab[i])})
+        else:
+            numeric.append({"idx": i, "name": name})
+    attrs = {}
+    if numeric:
+        attrs["numeric"] = numeric
+    if nominal:
+        attrs["nominal"] = nominal
+    return {"ml_attr": {"attrs": attrs, "num_attrs": profile.label_idx}}
 
 
 def label_indexer(profile: Profile) -> StringIndexerModel:
@@ -174,9 +197,11 @@ def fit_table_tree(
     if bins < largest:
         raise ValueError(f"max_bins {bins} is below the largest category count {largest}")
     labels = label_indexer(profile)
-    stages = [*feature_encoder_stages(profile), tree_classifier(max_depth, bins, impurity, seed)]
-    pipe = Pipeline(stages=stages).fit(labels.transform(train_rows))
-    return TableTree(profile, pipe, labels)
+    encoders = feature_encoder_stages(profile)
+    encoded = PipelineModel(stages=[labels, *encoders]).transform(train_rows)
+    encoded = encoded.withMetadata("features", feature_metadata(profile))
+    tree = tree_classifier(max_depth, bins, impurity, seed).fit(encoded)
+    return TableTree(profile, PipelineModel(stages=[*encoders, tree]), labels)
 
 
 def profile_rows(

@@ -13,6 +13,7 @@ model is saved there too, so later jobs read them back instead of recomputing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -519,16 +520,23 @@ def census_tree_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Writes the quarantined lines, the category token lines, the dictionary, the
     saved model (in the fit), the prediction report as CSV, and the hold-out
     error and tree rules tables. Returns the prediction report of the test rows.
+    The artifact writes do not depend on each other, so they are submitted as
+    concurrent Spark jobs.
     """
     run = census_fit(spark, tables_dir)
     out = out_dir or run.out_dir
-    malformed_census_lines(spark, tables_dir, f"{out}/quarantine")
-    write_category_tokens(spark, tables_dir, f"{out}/tokens", distinct=True)
-    run.data.dictionary.write.mode("overwrite").parquet(f"{out}/dictionary")
     report = prediction_report(spark, tables_dir)
-    write_report_csv(report, f"{out}/report")
-    holdout_error(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/holdout_error")
-    tree_rules(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/tree_rules")
+    writes = [
+        lambda: malformed_census_lines(spark, tables_dir, f"{out}/quarantine"),
+        lambda: write_category_tokens(spark, tables_dir, f"{out}/tokens", distinct=True),
+        lambda: run.data.dictionary.write.mode("overwrite").parquet(f"{out}/dictionary"),
+        lambda: write_report_csv(report, f"{out}/report"),
+        lambda: holdout_error(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/holdout_error"),
+        lambda: tree_rules(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/tree_rules"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     return report
 
 
