@@ -104,6 +104,40 @@ def errors_with_baseline(scored_rows: DataFrame, majority, label: str = "label")
     )
 
 
+def split_evaluation(scored_rows: DataFrame, label: str = "label", is_train: str = "is_train") -> DataFrame:
+    """One row from one job: ``train_rows, test_rows, wrong_rows, test_error, baseline_error, majority``.
+
+    ``scored_rows`` holds training and test rows with the model's ``prediction``.
+    Rows are counted per class (training rows, test rows, wrong test rows); the
+    majority class is the class with the most training rows, ties going to the
+    lowest label, and ``baseline_error`` is its error on the test rows. Errors
+    are null when there are no test rows.
+    """
+    train, lab = F.col(is_train), F.col(label)
+    per_class = scored_rows.groupBy(lab.alias("_label")).agg(
+        F.count_if(train).alias("n_train"),
+        F.count_if(~train).alias("n_test"),
+        F.count_if(~train & (lab != F.col("prediction"))).alias("n_wrong"),
+    )
+    rank = F.struct(F.col("n_train"), -F.col("_label"))
+    summary = per_class.agg(
+        F.sum("n_train").cast("bigint").alias("train_rows"),
+        F.sum("n_test").cast("bigint").alias("test_rows"),
+        F.sum("n_wrong").cast("bigint").alias("wrong_rows"),
+        F.max_by("_label", rank).alias("majority"),
+        F.max_by("n_test", rank).alias("_majority_test"),
+    )
+    tests = F.col("test_rows").cast("double")
+    return summary.select(
+        F.coalesce(F.col("train_rows"), F.lit(0)).cast("bigint").alias("train_rows"),
+        F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
+        F.coalesce(F.col("wrong_rows"), F.lit(0)).cast("bigint").alias("wrong_rows"),
+        F.try_divide(F.col("wrong_rows").cast("double"), tests).alias("test_error"),
+        F.try_divide((F.col("test_rows") - F.col("_majority_test")).cast("double"), tests).alias("baseline_error"),
+        "majority",
+    )
+
+
 # ---------------------------------------------------------------- node table
 
 

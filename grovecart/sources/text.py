@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -249,6 +250,9 @@ def read_libsvm(lines: DataFrame) -> DataFrame:
             "values"
         ),
     )
+    # The width needs one pass over all points before any point can be
+    # densified, so the parsed points are cached for the passes that follow.
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     width = points.agg(F.max(F.array_max("indices")).alias("m")).first().m
     num_features = 0 if width is None else int(width) + 1
     return points.withColumn("num_features", F.lit(num_features))
