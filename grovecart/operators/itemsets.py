@@ -59,10 +59,13 @@ def baskets_of_frequent_items(
     """
     item_col = F.col(item) if isinstance(item, str) else item
     keyed = rows.select(*[F.col(k) for k in keys], item_col.alias("_item"))
-    all_keys = keyed.select(*keys).distinct()
+    # The distinct pairs feed the key count, the item counts and the baskets, so
+    # they are shuffled once and cached (spilling to disk when memory is short).
+    pairs = keyed.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    all_keys = pairs.select(*keys).distinct()
     n = all_keys.count()
     need = math.ceil(min_support * n)
-    pairs = keyed.where(F.col("_item").isNotNull()).distinct()
+    pairs = pairs.where(F.col("_item").isNotNull())
     frequent = pairs.groupBy("_item").count().where(F.col("count") >= F.lit(need)).select("_item")
     kept = pairs.join(bounded_broadcast(frequent, max_broadcast_items), "_item", "left_semi")
     sets = kept.groupBy(*keys).agg(F.array_sort(F.collect_set("_item")).alias("items"))
