@@ -131,3 +131,15 @@ def test_pruned_baskets_mine_the_same_itemsets(spark):
     pruned = fim.frequent_itemsets(fim.baskets_of_frequent_items(df, ["k"], "item", 0.1), 0.1, 4)
     assert full.n_baskets == pruned.n_baskets
     assert _sets(full.itemsets) == _sets(pruned.itemsets)
+
+
+def test_rerun_replaces_written_tables(spark, sf0001, scratch):
+    import os
+
+    from grovecart.plans import baskets
+
+    sets, rules = os.path.join(scratch, "sets"), os.path.join(scratch, "rules")
+    first = baskets.basket_file_rules(spark, sf0001, sets, rules).count()
+    second = baskets.basket_file_rules(spark, sf0001, sets, rules).count()
+    assert first == second
+    assert spark.read.parquet(sets).count() == baskets.frequent_itemsets(spark, sf0001, 0.01).count()

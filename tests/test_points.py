@@ -66,3 +66,14 @@ def test_libsvm_tree_law(spark, sf001):
     assert row.train_rows + row.test_rows == labels.count()
     counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     assert row.test_error <= 1 - max(counts.values()) / sum(counts.values()) + 0.05
+
+
+def test_training_twice_gives_the_same_tree(spark, sf0001):
+    from grovecart.operators import trees as tr
+
+    good, _, _ = points._binary_libsvm_points(spark, sf0001)
+    a = tr.train_tree(good, 5, 32)
+    b = tr.train_tree(good, 5, 32)
+    # The first line names the model's uid; the rest describes the tree.
+    assert a.toDebugString.split("\n", 1)[1] == b.toDebugString.split("\n", 1)[1]
+    assert a.numNodes == b.numNodes
