@@ -143,3 +143,11 @@ def test_rerun_replaces_written_tables(spark, sf0001, scratch):
     second = baskets.basket_file_rules(spark, sf0001, sets, rules).count()
     assert first == second
     assert spark.read.parquet(sets).count() == baskets.frequent_itemsets(spark, sf0001, 0.01).count()
+
+
+def test_no_baskets_give_no_itemsets(spark):
+    mined = fim.frequent_itemsets(spark.createDataFrame([], "items array<string>"), 0.3, 2)
+    assert mined.n_baskets == 0 and mined.itemsets.count() == 0
+    assert fim.association_rules(mined, 0.6).count() == 0
+    counts = rr.rule_stage_counts(mined.itemsets, 0.6).first()
+    assert (counts.candidates, counts.itemsets, counts.scored_rules, counts.kept_rules) == (0, 0, 0, 0)
