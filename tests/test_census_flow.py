@@ -114,3 +114,11 @@ def test_level_wise_tree_equals_spark_tree(spark, sf001):
         for r in planted.exact_tree_levels(spark, sf001).collect()
     }
     assert grown == spark_rows
+
+
+def test_node_rows_equal_the_counts_stored_with_the_tree(spark, sf001):
+    run = census.census_fit(spark, sf001)
+    nodes = tr.read_nodes(spark, run.model.tree_path)
+    stored = {r.id: r.rawCount for r in spark.read.parquet(run.model.tree_path + "/data").collect()}
+    routed = {r.path: r.rows for r in census.tree_nodes(spark, sf001).collect()}
+    assert {n.path: stored[n.node_id] for n in nodes} == routed
