@@ -8,7 +8,6 @@ costly down, each into the cheapest sequence that has room for it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,9 +15,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from grovecart.llm.textblocks import LOWER, WHITESPACE, Block, blocks
+from grovecart.llm.textblocks import Block, blocks
+from grovecart.llm.tokens import encoder_for, tokenizer_path
 from grovecart.session import table
 
 SEQUENCE_TOKENS = 2048
@@ -29,72 +28,6 @@ SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
 PACK_BYTES = 4 << 20
-#: Word pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 2_000_000
-
-_LETTER = np.zeros(256, bool)
-_LETTER[97:123] = True
-# ASCII punctuation but for the apostrophe, which the tokenizer may join to letters.
-_PUNCTUATION = np.zeros(256, bool)
-_PUNCTUATION[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
-
-
-class WordIds:
-    """Token ids of whole texts, with each distinct word tokenized once per worker.
-
-    The tokenizer never joins characters across white space, nor a letter with the
-    punctuation after it, so a text's ids are those of its parts. It also folds
-    case, so parts are compared in lower case. Neither cut nor case is touched in a
-    block that may hold one of its special tokens, which start with ``<|``.
-    """
-
-    def __init__(self, tokenizer: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # ascending hashes of words
-        self.place = np.zeros(0, np.int64)  # of each, in offsets
-        self.offsets = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ends = np.cumsum([len(x) for x in found]) + self.offsets[-1]
-        place = np.arange(len(words)) + len(self.offsets) - 1
-        self.offsets = np.append(self.offsets, ends)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        at = np.searchsorted(self.known, hashes)
-        self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, place)
-
-    def encode(self, block: Block, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each closed by ``end_id``, and where each text ends."""
-        special = b"<|" in block.data.tobytes()
-        block = block if special else Block(block.first, LOWER[block.data], block.starts, block.ends)
-        data, word = block.data, ~WHITESPACE[block.data]
-        begins = word.copy()
-        begins[1:] &= ~word[:-1] | (_LETTER[data[:-1]] & _PUNCTUATION[data[1:]] & (not special))
-        stops = word.copy()
-        stops[:-1] &= ~word[1:] | begins[1:]
-        start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        hashes, first, inverse = np.unique(block.hashes(start, end), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        at = np.minimum(np.searchsorted(self.known, hashes), max(len(self.known) - 1, 0))
-        new = self.known[at] != hashes if len(self.known) else np.ones(len(hashes), bool)
-        if new.any():
-            text = data.tobytes()
-            self.learn(hashes[new], [text[a:b].decode(errors="replace") for a, b in zip(start[first[new]], end[first[new]])])
-        place = self.place[np.searchsorted(self.known, hashes)][inverse]
-        size = self.offsets[place + 1] - self.offsets[place]
-        before = np.cumsum(size) - size
-        flat = self.ids[np.repeat(self.offsets[place] - before, size) + np.arange(size.sum())]
-        row = block.row_of(start)
-        ends = np.cumsum(np.bincount(row, size, block.rows).astype(np.int64) + 1)
-        out = np.full(ends[-1], end_id, np.uint32)
-        out[np.arange(len(flat)) + np.repeat(row, size)] = flat
-        return out, ends
 
 
 def place(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
@@ -126,9 +59,6 @@ def place(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]
     return placed
 
 
-_encoders: dict[int, WordIds] = {}
-
-
 def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Cut and pack the texts; one row for each piece, with its ids as little-endian 32-bit numbers.
 
@@ -141,8 +71,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
         shared = docs.sparkSession.sparkContext.broadcast(file.read())  # a fixed vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shared.value)
-        encoder = _encoders.setdefault(key, WordIds(shared.value)) if key not in _encoders else _encoders[key]
+        encoder = encoder_for(shared.value)
         sequence = TaskContext.get().partitionId() << 36
         kept: list[tuple] = []  # pieces of the sequence that is still short: (doc_id, start, ids, doc_tokens)
 
@@ -187,7 +116,7 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str |
 
     The tokenizer file defaults to ``word_bpe_49k.json`` in the folder TOKENIZER_DIR.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(table(spark, tables_dir, "documents"), path).select(
+    docs = table(spark, tables_dir, "documents")
+    return pack(docs, tokenizer_file or tokenizer_path()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
