@@ -192,7 +192,7 @@ def confirmed_links(groups: DataFrame, sets: DataFrame, similar: int) -> DataFra
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``doc_id``, ``k1``, ``k2``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
+    """``doc_id``, ``k1``, ``k2``, ``n_shingles``, ``component_id`` and ``component`` for every row of ``docs``.
 
     Documents are linked if they share at least ``similar_percent`` of all their
     shingles; ``component_id`` is the smallest ``doc_id`` that links lead to, the own
@@ -226,12 +226,29 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, s
     labelled = nodes.select("s1", "s2", "node", "first_id").join(components(links), "node", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "node"))
     lowest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = labelled.join(lowest, "root").select("s1", "s2", "component_id")
+    labels = labelled.join(lowest, "root").select("s1", "s2", "component_id", F.col("root").alias("component"))
     return rows.join(labels, ["s1", "s2"], "left").select(
-        "doc_id", "k1", "k2", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "k1", "k2", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component"
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """One document of each group of near duplicates: that with the smallest ``doc_id``.
+
+    Of rows that share that id one stays. Texts without words are linked with nothing
+    and all stay.
+    """
+    found = group_near_duplicates(docs, shingle_words, similar_percent)
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "k1", "k2")
+    first = found.where("component IS NOT NULL").groupBy("component").agg(F.min(own).alias("first")).select("first.*")
+    first = first.select(F.col("k1").alias("_k1"), F.col("k2").alias("_k2"), F.col("doc_id").alias("_first"))
+    text, worded = F.col("text").cast("string"), F.coalesce(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    keyed = docs.where(worded).select("*", F.xxhash64(text).alias("_k1"), F.xxhash64(F.lit(1), text).alias("_k2"))
+    kept = keyed.join(first, ["_k1", "_k2"]).where(F.col("doc_id").cast("bigint").eqNullSafe(F.col("_first")))
+    one = kept.dropDuplicates(["_k1", "_k2"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return one.unionByName(docs.where(~worded))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles; the first of each is kept."""
     found = group_near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4)
