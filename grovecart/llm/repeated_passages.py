@@ -59,7 +59,7 @@ def stretches(block: Block, length: int) -> tuple[np.ndarray, ...]:
 
 
 def anchors(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor``, the text's key, and whether the anchor comes more than once in the text."""
+    """``anchor``, the text's key, and how often the anchor comes in the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,12 +69,12 @@ def anchors(texts: DataFrame, length: int) -> DataFrame:
                 row, key = row[order], key[order]
                 new = np.ones(len(row), bool)
                 new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
-                again = np.diff(np.append(np.flatnonzero(new), len(row))) > 1
+                times = np.diff(np.append(np.flatnonzero(new), len(row)))
                 own = pa.array(row[new] + block.first)
-                values = [pa.array(key[new].view(np.int64)), batch["k1"].take(own), batch["k2"].take(own), pa.array(again)]
-                yield pa.RecordBatch.from_arrays(values, ["anchor", "k1", "k2", "again"])
+                values = [pa.array(key[new].view(np.int64)), batch["k1"].take(own), batch["k2"].take(own), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(values, ["anchor", "k1", "k2", "times"])
 
-    return texts.select("k1", "k2", "text").mapInArrow(run, "anchor bigint, k1 bigint, k2 bigint, again boolean")
+    return texts.select("k1", "k2", "text").mapInArrow(run, "anchor bigint, k1 bigint, k2 bigint, times bigint")
 
 
 def cut_stretches(texts: DataFrame, length: int) -> DataFrame:
@@ -252,8 +252,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     found = reliable(anchors(keyed.select(F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"), "text"), length), "anchors")
     shared = (
         found.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("k1").alias("low"), F.max("k1").alias("high"), F.max("again").alias("again"))
-        .where("low < high OR again")
+        .agg(F.sum("times").alias("n"), F.min("k1").alias("low"), F.max("k1").alias("high"), F.max("times").alias("most"))
+        .where("low < high OR most > 1")
         .select("anchor", F.ceil(F.col("n") / SORTED_STRETCHES).alias("parts"))
     )
     wanted = found.join(shared, "anchor").groupBy("k1", "k2").agg(F.collect_set(F.struct("anchor", "parts")).alias("shared"))
