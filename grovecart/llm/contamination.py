@@ -96,8 +96,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     )
     places = find_places(docs, items, window).join(items, "item")
     gathered = places.groupBy("k1", "k2").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("_places"))
-    # Stored, so that Spark knows its size when it chooses the join with the documents.
-    gathered = reliable(gathered, "places")
+    # Places grow with the documents, so both are shuffled at every size.
+    gathered = reliable(gathered, "places").hint("merge")
 
     results = ("n_words", "n_hit", "exact_items", "near_items")
     own = [F.col(f"`{c}`") for c in docs.columns if c not in results]
