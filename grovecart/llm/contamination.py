@@ -120,13 +120,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     exact = F.filter("_found", lambda x: F.size(x["hit"]) > 0)
     near = F.filter("_found", lambda x: x["share"] >= near_share)
     names = F.array_sort(F.array_distinct(F.transform(exact, lambda x: x["item_id"])))
-    return compared.select(
-        *own,
+    found = F.struct(
         F.size("_words").cast("bigint").alias("n_words"),
         F.size(F.array_distinct(F.flatten(F.transform(exact, lambda x: x["hit"])))).cast("bigint").alias("n_hit"),
         names.alias("exact_items"),
         F.array_except(F.array_sort(F.array_distinct(F.transform(near, lambda x: x["item_id"]))), names).alias("near_items"),
     )
+    # A generator, so that a filter on the results doesn't compute them once more for each use.
+    return compared.select(*own, F.inline(F.array(found)))
 
 
 def contaminated() -> Column:
