@@ -27,7 +27,7 @@ END_ID = 1
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
-PACK_BYTES = 4 << 20
+PACK_BYTES = 2 << 20
 
 
 def place(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:

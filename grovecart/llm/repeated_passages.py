@@ -23,7 +23,7 @@ from grovecart.session import reliable, table
 
 PASSAGE_BYTES = 200
 #: Stretches that are sorted together. An anchor with more is dealt over several tasks.
-SORTED_STRETCHES = 8000
+SORTED_STRETCHES = 4000
 
 
 def stretches(block: Block, length: int) -> tuple[np.ndarray, ...]:

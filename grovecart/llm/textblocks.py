@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 #: Odd multiplier of the polynomial hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -41,7 +41,7 @@ def _power(base: int, size: int) -> np.ndarray:
         factors = np.full(1 << (size - 1).bit_length(), base, np.uint64)
         factors[0] = 1
         table = np.multiply.accumulate(factors)
-        if len(table) <= 1 << 23:
+        if size <= 2 * BLOCK_BYTES:  # larger ones would stay in memory for a single long text
             _powers[base] = table
     return table[:size]
 

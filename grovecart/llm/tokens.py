@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from grovecart.llm.textblocks import LOWER, WHITESPACE, Block
 
 #: Word pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_500_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = True
