@@ -44,7 +44,7 @@ class ContextCosts:
         size = int(self.symbol.max()) + 1
         line = self.symbol[10]
         here = self.symbol[block.data]
-        one, two, three = (np.concatenate([np.full(k, line), here[:-k]]) for k in (1, 2, 3))
+        one, two, three = (np.concatenate([np.full(k, line), here])[: len(here)] for k in (1, 2, 3))
         # A text starts as if after line feeds, whatever stands before it in the block.
         two[block.starts] = three[block.starts] = line
         three[np.minimum(block.starts + 1, len(three) - 1)] = line

@@ -143,7 +143,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 5000, max_chars:
     """
     rows = sample_labelled(docs, labels.selectExpr("doc_id", "int(quality) AS label"), per_label, max_chars)
     found = with_statistics(rows, "label", "int").orderBy("values", "label").toArrow()
-    x = np.array(found["values"].to_pylist(), float).reshape(len(found), -1)
+    x = np.array(found["values"].to_pylist(), float) if len(found) else np.zeros((0, 1))
     return grow(x, found["label"].to_numpy().astype(np.int64))
 
 
