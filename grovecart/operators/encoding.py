@@ -10,8 +10,9 @@ must be declared categorical by the caller (then all of its cells are tokens).
 
 Dictionaries number each column's distinct tokens ``0..k-1`` in ascending code
 point order, independent of counts and partitioning. They are built from all
-valid rows before any split, and are model-sized: they are checked against a cap
-before anything is collected.
+valid rows before any split, and may be of any size. Only training and encoding
+features bring them to the driver, after checking them against a cap: the trainer
+needs a bin for every category.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grovecart.functions.cells import is_number, parse_number
+from grovecart.session import reliable
 from grovecart.sources.text import Header, qcol
 
 DEFAULT_MAX_CATEGORIES = 10_000
@@ -131,8 +133,23 @@ def column_vocabulary(distinct: DataFrame) -> DataFrame:
 
 def category_dictionary(distinct: DataFrame) -> DataFrame:
     """``col_idx, col_name, value, code`` with codes 0..k-1 in code-point order."""
-    w = Window.partitionBy("col_idx").orderBy("value")
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    return numbered(distinct, "col_idx", "value")
+
+
+def numbered(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Add ``code``, which numbers the values of each key from 0 in ascending order.
+
+    Rows are sorted over all tasks at once. Each task numbers its own share, and what
+    the tasks before it hold of a key is added, so no key is sorted in one task.
+    """
+    ranged = rows.repartitionByRange(key, value).sortWithinPartitions(key, value)
+    placed = ranged.withColumns({"_at": F.monotonically_increasing_id(), "_part": F.spark_partition_id()})
+    placed = reliable(placed, "numbered")
+    shares = placed.groupBy(key, "_part").agg(F.min("_at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = shares.select(key, "_part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("_shift"))
+    code = (F.col("_at") + F.col("_shift")).cast("int")
+    return placed.join(shift, [key, "_part"]).select(*rows.columns, code.alias("code"))
 
 
 def header_frame(spark: SparkSession, header: Header) -> DataFrame:
@@ -243,11 +260,10 @@ def unseen_category_tokens(
 ) -> DataFrame:
     """Cells of categorical columns whose value is not in that column's dictionary.
 
-    Returns ``col_idx, col_name, value, rows, first_line_id``. The dictionary is
-    model-sized, so the anti join broadcasts it.
+    Returns ``col_idx, col_name, value, rows, first_line_id``.
     """
     cells = long_cells(rows, header, categorical).withColumn("value", token(F.col("value")))
-    known = F.broadcast(dictionary.select("col_idx", "value"))
+    known = dictionary.select("col_idx", "value")
     unseen = cells.join(known, ["col_idx", "value"], "left_anti")
     return unseen.groupBy("col_idx", "col_name", "value").agg(
         F.count("*").cast("bigint").alias("rows"), F.min("line_id").cast("bigint").alias("first_line_id")
@@ -355,9 +371,7 @@ def require_finite(rows: DataFrame, profile: Profile) -> None:
 def encode_class_label(rows: DataFrame, dictionary: DataFrame, header: Header) -> DataFrame:
     """``line_id, label``: the class name replaced by its dictionary code (a double)."""
     label_idx = header.width - 1
-    codes = F.broadcast(
-        dictionary.where(F.col("col_idx") == label_idx).select(F.col("value").alias("_v"), "code")
-    )
+    codes = dictionary.where(F.col("col_idx") == label_idx).select(F.col("value").alias("_v"), "code")
     raw = qcol(header.label)
     checked = F.when(raw.isNull(), F.raise_error(F.lit("a null class label is not a class"))).otherwise(raw)
     return (
@@ -371,11 +385,7 @@ def encode_numeric_target(rows: DataFrame, header: Header) -> DataFrame:
     """``line_id, target``: the label's number when numeric, else its non-numeric code."""
     raw = token(qcol(header.label))
     tokens = rows.select(raw.alias("value")).where(~is_number(F.col("value"))).distinct()
-    codes = F.broadcast(
-        tokens.withColumn(
-            "code", (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("value")) - 1)
-        )
-    )
+    codes = numbered(tokens.withColumn("_all", F.lit(0)), "_all", "value").drop("_all")
     return (
         rows.select("line_id", raw.alias("value"))
         .join(codes, "value", "left")

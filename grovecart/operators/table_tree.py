@@ -84,7 +84,7 @@ def feature_encoder_stages(profile: Profile) -> list:
         VectorAssembler(
             inputCols=[f"_f{i}" for i in range(profile.label_idx)],
             outputCol="features",
-            handleInvalid="error",
+            handleInvalid="keep",  # NaN is a number; training refuses it by column name
         ),
     ]
 
@@ -221,10 +221,14 @@ def profile_rows(
 
 
 def encode_rows(rows: DataFrame, profile: Profile) -> DataFrame:
-    """``line_id, label, features array<double>`` for valid rows of a profiled table."""
+    """``line_id, label, features array<double>`` for valid rows of a profiled table.
+
+    ``features`` carries the arity of each categorical column as metadata.
+    """
     stages = [label_indexer(profile), *feature_encoder_stages(profile)]
     out = PipelineModel(stages=stages).transform(rows)
-    return out.select("line_id", "label", vector_to_array("features").alias("features"))
+    out = out.select("line_id", "label", vector_to_array("features").alias("features"))
+    return out.withMetadata("features", feature_metadata(profile))
 
 
 def node_split_names(model: TableTree, node) -> tuple[str | None, list[str] | None]:

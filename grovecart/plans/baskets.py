@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from grovecart.operators import itemsets as fim
 from grovecart.operators import rules as rr
-from grovecart.session import lines_table, bounded_broadcast, memo, new_output_dir, table
+from grovecart.session import lines_table, bounded_broadcast, memo, new_output_dir, table, table_version
 from grovecart.sources.text import read_baskets as read_baskets_from_lines
 
 
@@ -43,19 +43,24 @@ def read_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_baskets_from_lines(lines_table(spark, tables_dir, "basket_text"))
 
 
-def mined_basket_lines(spark: SparkSession, tables_dir: str, min_support: float) -> fim.MinedItemsets:
-    """Frequent itemsets of the basket_text lines, mined once per application."""
+def mined_basket_lines(
+    spark: SparkSession, tables_dir: str, min_support: float, num_partitions: int | None = None
+) -> fim.MinedItemsets:
+    """Frequent itemsets of the basket_text lines, mined once for each version of the table."""
 
     def build():
         baskets = read_baskets_from_lines(lines_table(spark, tables_dir, "basket_text"))
-        return fim.frequent_itemsets(baskets, min_support)
+        return fim.frequent_itemsets(baskets, min_support, num_partitions)
 
-    return memo(spark, ("basket_text", tables_dir, min_support), build)
+    version = table_version(spark, tables_dir, "basket_text")
+    return memo(spark, ("basket_text", tables_dir, version, min_support, num_partitions), build)
 
 
-def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.005) -> DataFrame:
-    """Every frequent itemset of the basket lines, with its count."""
-    return mined_basket_lines(spark, tables_dir, min_support).itemsets
+def frequent_itemsets(
+    spark: SparkSession, tables_dir: str, min_support: float = 0.005, num_partitions: int | None = None
+) -> DataFrame:
+    """Every frequent itemset of the basket lines, with its count, mined in ``num_partitions`` parts."""
+    return mined_basket_lines(spark, tables_dir, min_support, num_partitions).itemsets
 
 
 def association_rules(

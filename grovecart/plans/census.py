@@ -14,12 +14,13 @@ model is saved there too, so later jobs read them back instead of recomputing.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovecart.functions.cells import is_number, six_places
+from grovecart.functions.cells import is_number, parse_number, six_places
 from grovecart.functions.split import is_train_row
 from grovecart.operators import encoding as enc
 from grovecart.operators import trees as tr
@@ -30,7 +31,7 @@ from grovecart.operators.table_tree import (
     leaf_rules,
     node_split_names,
 )
-from grovecart.session import lines_table, memo, new_output_dir, reliable, table
+from grovecart.session import lines_table, memo, new_output_dir, reliable, table, table_version
 from grovecart.sources import text as src
 from grovecart.sources.writers import read_report_csv, write_report_csv, write_token_lines
 
@@ -40,7 +41,7 @@ APPLICANTS = "applicant_text"
 
 @dataclass
 class CensusData:
-    """Parsed census rows, their dictionary and profile."""
+    """Parsed census rows and their dictionary."""
 
     lines: DataFrame
     header: src.Header
@@ -49,11 +50,26 @@ class CensusData:
     cells: DataFrame
     summary: DataFrame
     dictionary: DataFrame
-    profile: enc.Profile
+    categorical: tuple[str, ...] = ()
+
+    @cached_property
+    def profile(self) -> enc.Profile:
+        """Dictionaries on the driver, for encoding and training; fails for id-like columns."""
+        return enc.collect_profile(self.dictionary, self.header, self.categorical)
+
+    @cached_property
+    def categorical_idx(self) -> list[int]:
+        """Feature columns with two or more tokens; only counts reach the driver."""
+        features = self.dictionary.where(F.col("col_idx") < self.header.width - 1)
+        return sorted(r.col_idx for r in features.groupBy("col_idx").count().where("count > 1").collect())
+
+    @property
+    def continuous_idx(self) -> list[int]:
+        return [i for i in range(self.header.width - 1) if i not in self.categorical_idx]
 
 
 def census_data(spark: SparkSession, tables_dir: str, categorical: tuple[str, ...] = ()) -> CensusData:
-    """Scan, clean, type and dictionary-code the census lines (once per application)."""
+    """Scan, clean, type and dictionary-code the census lines (once for each version of the table)."""
 
     def build() -> CensusData:
         lines = lines_table(spark, tables_dir, CENSUS)
@@ -63,10 +79,9 @@ def census_data(spark: SparkSession, tables_dir: str, categorical: tuple[str, ..
         cells = enc.categorical_cells(valid, header, categorical)
         summary = reliable(enc.cell_summary(valid, header, categorical))
         dictionary = reliable(enc.dictionary_from_summary(summary))
-        profile = enc.collect_profile(dictionary, header, categorical)
-        return CensusData(lines, header, rows, valid, cells, summary, dictionary, profile)
+        return CensusData(lines, header, rows, valid, cells, summary, dictionary, categorical)
 
-    return memo(spark, ("census", tables_dir, categorical), build)
+    return memo(spark, ("census", tables_dir, table_version(spark, tables_dir, CENSUS), categorical), build)
 
 
 @dataclass
@@ -96,7 +111,8 @@ def census_fit(
         model = fit_table_tree(train, data.profile, max_depth=max_depth).save(spark, f"{out}/model")
         return CensusRun(data, model, train, test, out)
 
-    return memo(spark, ("census-fit", tables_dir, max_depth, categorical), build)
+    version = table_version(spark, tables_dir, CENSUS)
+    return memo(spark, ("census-fit", tables_dir, version, max_depth, categorical), build)
 
 
 # ---------------------------------------------------------------- scanning
@@ -172,8 +188,8 @@ def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_arity_estimate(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
     """Estimated distinct values per column, flagged above the cap."""
-    data = census_data(spark, tables_dir)
-    return enc.column_arity_estimate(data.valid, data.header, cap)
+    lines, header = lines_table(spark, tables_dir, CENSUS), src.read_header(table(spark, tables_dir, CENSUS))
+    return enc.column_arity_estimate(src.parse_valid_rows(lines, header), header, cap)
 
 
 def mixed_type_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +201,7 @@ def mixed_type_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nonfinite_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NaN or infinite cells in continuous feature columns."""
     data = census_data(spark, tables_dir)
-    return enc.nonfinite_from_summary(data.summary, data.profile.continuous_idx)
+    return enc.nonfinite_from_summary(data.summary, data.continuous_idx)
 
 
 def applicant_rows(spark: SparkSession, tables_dir: str, header: src.Header) -> tuple[DataFrame, src.Header]:
@@ -201,7 +217,7 @@ def unseen_category_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applicant cells of categorical columns whose value the census dictionary lacks."""
     data = census_data(spark, tables_dir)
     rows, app_header = applicant_rows(spark, tables_dir, data.header)
-    return enc.unseen_category_tokens(rows, app_header, data.dictionary, data.profile.categorical_idx)
+    return enc.unseen_category_tokens(rows, app_header, data.dictionary, data.categorical_idx)
 
 
 # ---------------------------------------------------------------- encoding
@@ -236,7 +252,9 @@ def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label codes mapped back to class names."""
     data = census_data(spark, tables_dir)
     coded = enc.encode_class_label(data.valid, data.dictionary, data.header)
-    return enc.decode_labels(coded, data.profile.labels)
+    names = data.dictionary.where(F.col("col_idx") == data.header.width - 1)
+    names = names.select(F.col("code").cast("double").alias("label"), F.col("value").alias("name"))
+    return coded.join(names, "label", "left").select("line_id", F.col("label").alias("code"), "name")
 
 
 def write_category_tokens(
@@ -356,11 +374,16 @@ def write_predictions(
     return read_report_csv(spark, target)
 
 
-def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the test rows with the model reloaded from shared storage in a new session."""
+def score_with_saved_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Score the test rows with the model reloaded from shared storage in a new session.
+
+    The model is saved to ``path`` if one is given, replacing a model there.
+    """
     run = census_fit(spark, tables_dir)
+    if path:
+        replace(run.model).save(spark, path)
     fresh = spark.newSession()
-    reloaded = TableTree.load(fresh, run.model.path)
+    reloaded = TableTree.load(fresh, path or run.model.path)
     test = fresh.read.parquet(_test_rows_path(run))
     out = reloaded.score(test)
     return out.select(
@@ -418,7 +441,10 @@ def score_applicant_lines(
         scanned.where((F.col("field_count") == F.lit(features.width)) & ~src.is_header_fields(features)),
         features,
     )
-    reason = F.coalesce(*[F.when(~_encodable(p, i), F.lit(f"unseen value in {p.header.names[i]}")) for i in range(p.label_idx)])
+    reason = F.coalesce(
+        *[F.when(~_encodable(p, i), F.lit(f"unseen value in {p.header.names[i]}")) for i in range(p.label_idx)],
+        *[F.when(~_finite(p, i), F.lit(f"not a finite number in {p.header.names[i]}")) for i in p.continuous_idx],
+    )
     flagged = ok.withColumn("reason", reason)
     unseen = flagged.where(F.col("reason").isNotNull()).select("line_id", "reason")
     clean = flagged.where(F.col("reason").isNull()).drop("reason")
@@ -431,6 +457,11 @@ def score_applicant_lines(
     return scored, width_bad.unionByName(unseen)
 
 
+def _finite(p: enc.Profile, i: int):
+    number = parse_number(src.qcol(p.header.names[i]))
+    return number.isNull() | (~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))))
+
+
 def _encodable(p: enc.Profile, i: int):
     cell = enc.token(src.qcol(p.header.names[i]))
     vocab = p.vocab.get(i, [])

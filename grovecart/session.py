@@ -94,12 +94,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
 _MEMO: dict[tuple, object] = {}
 
 
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Name, size and change time of each file of a table; another version is another table."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def memo(spark: SparkSession, key: tuple, build):
     """Reuse a result computed earlier in the same Spark application.
 
     Jobs that share an expensive step (mining one basket table, fitting one
-    model) call it through here; the cache is keyed by the application id so a
-    new session never sees stale results.
+    model) call it through here. The key holds the version of the table, so a
+    table that was replaced is read again.
     """
     full = (spark.sparkContext.applicationId, *key)
     if full not in _MEMO:
