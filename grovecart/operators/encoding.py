@@ -10,15 +10,15 @@ must be declared categorical by the caller (then all of its cells are tokens).
 
 Dictionaries number each column's distinct tokens ``0..k-1`` in ascending code
 point order, independent of counts and partitioning. They are built from all
-valid rows before any split, and may be of any size. Only training and encoding
-features bring them to the driver, after checking them against a cap: the trainer
-needs a bin for every category.
+valid rows before any split, may be of any size and stay tables: rows are encoded by
+joining them, and the trainer needs only how many categories a column has.
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,8 +27,6 @@ from grovecart.functions.cells import is_number, parse_number
 from grovecart.session import reliable
 from grovecart.sources.text import Header, qcol
 
-DEFAULT_MAX_CATEGORIES = 10_000
-
 
 def token(c: Column) -> Column:
     """A cell as a category token: null becomes the empty token."""
@@ -99,14 +97,16 @@ def dictionary_from_summary(summary: DataFrame) -> DataFrame:
 def mixed_from_summary(summary: DataFrame, header: Header) -> DataFrame:
     """Feature columns with numbers and two or more distinct tokens, from a cell summary."""
     feats = summary.where(F.col("col_idx") < F.lit(header.width - 1))
-    agg = feats.groupBy("col_idx", "col_name").agg(
-        F.sum(F.when(F.col("kind") != "token", F.col("cells")).otherwise(0)).cast("bigint").alias("numeric_cells"),
-        F.count_if(F.col("kind") == "token").cast("bigint").alias("distinct_tokens"),
-        F.array_sort(F.collect_list(F.when(F.col("kind") == "token", F.col("tok")))).alias("tokens"),
-    )
-    return agg.where((F.col("numeric_cells") > 0) & (F.col("distinct_tokens") >= 2)).select(
-        "col_idx", "col_name", "numeric_cells", "distinct_tokens", "tokens"
+    is_token = F.col("kind") == "token"
+    counts = feats.groupBy("col_idx", "col_name").agg(
+        F.sum(F.when(~is_token, F.col("cells")).otherwise(0)).cast("bigint").alias("numeric_cells"),
+        F.count_if(is_token).cast("bigint").alias("distinct_tokens"),
     )
+    mixed = counts.where((F.col("numeric_cells") > 0) & (F.col("distinct_tokens") >= 2))
+    # Only the tokens of mixed columns are gathered.
+    tokens = feats.where(is_token).join(mixed.select("col_idx"), "col_idx", "left_semi")
+    tokens = tokens.groupBy("col_idx").agg(F.array_sort(F.collect_list("tok")).alias("tokens"))
+    return mixed.join(tokens, "col_idx").select("col_idx", "col_name", "numeric_cells", "distinct_tokens", "tokens")
 
 
 def nonfinite_from_summary(summary: DataFrame, continuous: list[int]) -> DataFrame:
@@ -208,51 +208,14 @@ def column_arity_estimate(
     ).withColumn("over_cap", F.col("distinct_estimate") > F.lit(cap))
 
 
-def mixed_type_columns(rows: DataFrame, header: Header) -> DataFrame:
-    """Feature columns holding numbers and two or more distinct tokens.
-
-    Returns ``col_idx, col_name, numeric_cells, distinct_tokens, tokens``. Distinct
-    tokens are found with a two-level aggregation (tokens first, then columns), so
-    no column's raw cells are gathered in one task.
-    """
-    features = list(range(header.width - 1))
-    cells = long_cells(rows, header, features).withColumn("num", is_number(F.col("value")))
-    # Numeric cells collapse into one group per column; only tokens stay distinct.
-    tok = F.when(~F.col("num"), token(F.col("value"))).alias("tok")
-    per_value = cells.groupBy("col_idx", "col_name", "num", tok).agg(F.count("*").alias("n"))
-    summary = per_value.groupBy("col_idx", "col_name").agg(
-        F.sum(F.when(F.col("num"), F.col("n")).otherwise(0)).cast("bigint").alias("numeric_cells"),
-        F.count_if(~F.col("num")).cast("bigint").alias("distinct_tokens"),
-    )
-    flagged = summary.where((F.col("numeric_cells") > 0) & (F.col("distinct_tokens") >= 2))
-    tokens = (
-        per_value.where(~F.col("num"))
-        .join(flagged.select("col_idx"), "col_idx", "left_semi")
-        .groupBy("col_idx")
-        .agg(F.array_sort(F.collect_list("tok")).alias("tokens"))
-    )
-    return flagged.join(tokens, "col_idx").select(
-        "col_idx", "col_name", "numeric_cells", "distinct_tokens", "tokens"
-    )
+def mixed_type_columns(rows: DataFrame, header: Header, categorical: tuple[str, ...] = ()) -> DataFrame:
+    """Feature columns holding numbers and two or more distinct tokens, unless declared categorical."""
+    return mixed_from_summary(cell_summary(rows, header, categorical), header)
 
 
 def nonfinite_numeric_cells(rows: DataFrame, header: Header, continuous: list[int]) -> DataFrame:
-    """Cells parsing as NaN or infinity in continuous feature columns.
-
-    Returns ``col_idx, col_name, bad_cells, first_line_id``; the trainer rejects
-    such values, so any row must stop training.
-    """
-    if not continuous:
-        return rows.sparkSession.createDataFrame(
-            [], "col_idx int, col_name string, bad_cells bigint, first_line_id bigint"
-        )
-    cells = long_cells(rows, header, continuous)
-    v = parse_number(F.col("value"))
-    bad = cells.where(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
-    return bad.groupBy("col_idx", "col_name").agg(
-        F.count("*").cast("bigint").alias("bad_cells"),
-        F.min("line_id").cast("bigint").alias("first_line_id"),
-    )
+    """Cells parsing as NaN or infinity in continuous feature columns; the trainer rejects them."""
+    return nonfinite_from_summary(cell_summary(rows, header), continuous)
 
 
 def unseen_category_tokens(
@@ -272,43 +235,24 @@ def unseen_category_tokens(
 
 @dataclass
 class Profile:
-    """The driver-side summary a trainer needs: kinds, arities, vocabularies."""
+    """What encoding and training know of a table: its columns, their dictionary and its sizes.
+
+    ``arity`` counts the tokens of each column that has any.
+    """
 
     header: Header
-    vocab: dict[int, list[str]]
+    dictionary: DataFrame
+    arity: dict[int, int]
     categorical: tuple[str, ...] = ()
-    max_bins: int = 2
-    arity: dict[int, int] = field(default_factory=dict)
+    _tokens: dict[int, list[str]] = field(default_factory=dict, repr=False)
 
     @property
     def label_idx(self) -> int:
         return self.header.width - 1
 
-    def to_json(self) -> str:
-        return json.dumps(
-            {
-                "names": list(self.header.names),
-                "vocab": {str(k): v for k, v in self.vocab.items()},
-                "categorical": list(self.categorical),
-                "max_bins": self.max_bins,
-                "arity": {str(k): v for k, v in self.arity.items()},
-            }
-        )
-
-    @classmethod
-    def from_json(cls, text: str) -> "Profile":
-        d = json.loads(text)
-        return cls(
-            Header(tuple(d["names"])),
-            {int(k): v for k, v in d["vocab"].items()},
-            tuple(d["categorical"]),
-            d["max_bins"],
-            {int(k): v for k, v in d["arity"].items()},
-        )
-
     @property
-    def labels(self) -> list[str]:
-        return self.vocab.get(self.label_idx, [])
+    def max_bins(self) -> int:
+        return max([2, *self.arity.values()])
 
     @property
     def categorical_idx(self) -> list[int]:
@@ -318,27 +262,35 @@ class Profile:
     def continuous_idx(self) -> list[int]:
         return [i for i in range(self.label_idx) if self.arity.get(i, 0) <= 1]
 
+    def tokens(self, column: int) -> list[str]:
+        """A column's tokens in code order, brought to the driver to name classes or a split's categories.
 
-def collect_profile(
-    dictionary: DataFrame,
-    header: Header,
-    categorical: tuple[str, ...] = (),
-    max_categories: int = DEFAULT_MAX_CATEGORIES,
-) -> Profile:
-    """Bring the dictionary to the driver after checking that it is model-sized."""
-    arity = {
-        r.col_idx: r.n for r in dictionary.groupBy("col_idx").agg(F.count("*").alias("n")).collect()
-    }
-    too_big = {header.names[i]: n for i, n in arity.items() if n > max_categories}
-    if too_big:
-        raise ValueError(
-            f"columns with more than {max_categories} categories look like ids: {too_big}"
-        )
-    vocab: dict[int, list[str]] = {i: [] for i in arity}
-    for r in dictionary.orderBy("col_idx", "code").collect():
-        vocab[r.col_idx].append(r.value)
-    max_bins = max([2, *arity.values()])
-    return Profile(header, vocab, tuple(categorical), max_bins, arity)
+        A fitted tree holds the codes of the same classes and categories there.
+        """
+        if column not in self._tokens:
+            found = self.dictionary.where(F.col("col_idx") == column).orderBy("code").select("value")
+            self._tokens[column] = [r.value for r in found.collect()]
+        return self._tokens[column]
+
+    @cached_property
+    def labels(self) -> list[str]:
+        return self.tokens(self.label_idx)
+
+    def to_json(self) -> str:
+        """All but the dictionary, which is a table of its own."""
+        return json.dumps({"names": self.header.names, "arity": self.arity, "categorical": self.categorical})
+
+    @classmethod
+    def from_json(cls, text: str, dictionary: DataFrame) -> "Profile":
+        d = json.loads(text)
+        arity = {int(k): v for k, v in d["arity"].items()}
+        return cls(Header(tuple(d["names"])), dictionary, arity, tuple(d["categorical"]))
+
+
+def table_profile(dictionary: DataFrame, header: Header, categorical: tuple[str, ...] = ()) -> Profile:
+    """Count the tokens of each column; only these counts reach the driver."""
+    counts = dictionary.groupBy("col_idx").count().collect()
+    return Profile(header, dictionary, {r.col_idx: r["count"] for r in counts}, tuple(categorical))
 
 
 def require_no_mixed(mixed: DataFrame) -> None:
@@ -351,8 +303,7 @@ def require_no_mixed(mixed: DataFrame) -> None:
 
 def require_no_mixed_columns(rows: DataFrame, header: Header, categorical: tuple[str, ...]) -> None:
     """Fail when a feature column mixes numbers with two or more tokens, unless declared."""
-    forced = {header.names.index(c) for c in categorical}
-    require_no_mixed(mixed_type_columns(rows, header).where(~F.col("col_idx").isin(sorted(forced) or [-1])))
+    require_no_mixed(mixed_type_columns(rows, header, categorical))
 
 
 def require_no_nonfinite(nonfinite: DataFrame) -> None:
@@ -363,11 +314,6 @@ def require_no_nonfinite(nonfinite: DataFrame) -> None:
         raise ValueError(f"non-finite numbers in continuous columns: {names}")
 
 
-def require_finite(rows: DataFrame, profile: Profile) -> None:
-    """Fail, naming the column, when a continuous feature holds NaN or infinity."""
-    require_no_nonfinite(nonfinite_numeric_cells(rows, profile.header, profile.continuous_idx))
-
-
 def encode_class_label(rows: DataFrame, dictionary: DataFrame, header: Header) -> DataFrame:
     """``line_id, label``: the class name replaced by its dictionary code (a double)."""
     label_idx = header.width - 1

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from grovecart.session import bounded_broadcast
+from grovecart.session import bounded_broadcast, new_output_dir, reliable
 
 RULE_COLUMNS = ("antecedent", "consequent", "freq_union", "confidence", "support", "lift")
 
@@ -60,8 +60,8 @@ def baskets_of_frequent_items(
     item_col = F.col(item) if isinstance(item, str) else item
     keyed = rows.select(*[F.col(k) for k in keys], item_col.alias("_item"))
     # The distinct pairs feed the key count, the item counts and the baskets, so
-    # they are shuffled once and cached (spilling to disk when memory is short).
-    pairs = keyed.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # they are shuffled once and stored.
+    pairs = reliable(keyed.distinct(), "basket-pairs")
     all_keys = pairs.select(*keys).distinct()
     n = all_keys.count()
     need = math.ceil(min_support * n)
@@ -78,24 +78,14 @@ def baskets_of_frequent_items(
 class MinedItemsets:
     """Result of one mining run.
 
-    ``itemsets`` has ``items`` (sorted by code point) and ``freq``; it reads the
-    cached mining output, so later steps never re-run the mining.
+    ``itemsets`` has ``items`` (sorted by code point) and ``freq``. They and the model
+    read the stored mining output, so later steps never mine again.
     """
 
     model: FPGrowthModel
     itemsets: DataFrame
     n_baskets: int
     min_support: float
-    cached: tuple = ()
-
-    def release(self) -> None:
-        """Drop the cached baskets and mining output once the results are written.
-
-        Needed when the same input folder is mined again after it changed (as a
-        stream does): a cached plan over that folder would otherwise be reused.
-        """
-        for df in self.cached:
-            df.unpersist()
 
 
 def frequent_itemsets(
@@ -112,9 +102,9 @@ def frequent_itemsets(
     spark = baskets.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Baskets are one aggregation away from their source, so they are cached
-    # rather than written out: a lost executor recomputes its partitions from
-    # that short plan. The count and the miner read the same cached rows.
+    # Baskets are one aggregation away from their source, so they are cached while
+    # they are counted and mined: a lost executor recomputes its share from that
+    # short plan.
     kept = (
         baskets.select(F.col(items_col).alias("items"))
         .where(F.col("items").isNotNull())
@@ -127,11 +117,14 @@ def frequent_itemsets(
         minConfidence=0.0,
         numPartitions=num_partitions,
     )
-    model = fp.fit(kept)
-    # The library's rule generation reads the same cached itemsets.
-    raw = model.freqItemsets.persist(StorageLevel.MEMORY_AND_DISK)
-    itemsets = raw.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    return MinedItemsets(model, itemsets, n, min_support, (kept, raw))
+    path = new_output_dir(spark, "itemsets")
+    try:
+        fp.fit(kept).save(path)
+    finally:
+        kept.unpersist()
+    model = FPGrowthModel.load(path)
+    itemsets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    return MinedItemsets(model, itemsets, n, min_support)
 
 
 def association_rules(mined: MinedItemsets, min_confidence: float = 0.6) -> DataFrame:

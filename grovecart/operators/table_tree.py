@@ -1,92 +1,85 @@
 """A decision tree on a mixed-type delimited table, with its encoder.
 
-The encoder is a saveable Spark ML pipeline, so the dictionaries travel with
-the tree and scoring after a reload encodes exactly as training did:
-
-1. ``SQLTransformer`` parses continuous cells (Java number syntax; a column's
-   single token becomes 0.0), and
-   categorical cells are looked up in their column's sorted dictionary, in the
-   same SQL step;
-2. ``VectorAssembler`` builds the feature vector in header order;
-3. ``DecisionTreeClassifier`` fits the tree, reading each categorical
-   feature's arity from nominal metadata attached to the vector at fit time.
-
-Class names are coded by a separate ``StringIndexerModel`` (saved beside the
-pipeline), because rows to be scored carry no label.
+A row's cells become numbers in header order: continuous cells are parsed (a
+column's single token becomes 0.0), and categorical cells and the class get their
+code by a join with the dictionary. The trainer reads each categorical feature's
+arity from nominal metadata attached to the feature vectors.
+
+The dictionary is saved beside the tree, so scoring after a reload encodes exactly
+as training did.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovecart.functions.cells import JAVA_SPECIAL
+from grovecart.functions.cells import parse_number
+from grovecart.operators import encoding as enc
 from grovecart.operators.encoding import Profile
-from grovecart.operators.trees import stage_path, tree_classifier
+from grovecart.operators.trees import scored, tree_classifier
+from grovecart.sources.text import qcol
 
 
-def _sql_str(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def with_code(rows: DataFrame, profile: Profile, column: int, cell: Column, out: str) -> DataFrame:
+    """Add ``out``, the code of ``cell`` in a column's dictionary; null if it has none."""
+    codes = profile.dictionary.where(F.col("col_idx") == column).select(
+        F.col("value").alias("_value"), F.col("code").cast("double").alias(out)
+    )
+    return rows.withColumn("_cell", cell).join(codes, F.col("_cell") == F.col("_value"), "left").drop("_cell", "_value")
 
 
-def _sql_col(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def feature_numbers(rows: DataFrame, profile: Profile) -> DataFrame:
+    """Add ``_x0``, ``_x1``, ...: each feature's number, null for a value that cannot be encoded.
 
+    Each column is joined with its own tokens, so that Spark sends short dictionaries
+    to every task and shuffles long ones.
+    """
+    for i in range(profile.label_idx):
+        cell, out = qcol(profile.header.names[i]), f"_x{i}"
+        if profile.arity.get(i):
+            rows = with_code(rows, profile, i, enc.token(cell), out)
+        if i in profile.continuous_idx:
+            number = parse_number(cell)
+            rows = rows.withColumn(out, F.coalesce(number, F.col(out)) if profile.arity.get(i) else number)
+    return rows
 
-def _sql_number(c: str) -> str:
-    cast = f"try_cast({c} AS double)"
-    return (
-        f"CASE WHEN (NOT isnan({cast}) AND abs({cast}) != double('Infinity')) "
-        f"OR {c} RLIKE {_sql_str(JAVA_SPECIAL)} THEN {cast} END"
-    )
 
+def feature_vectors(numbers: DataFrame, profile: Profile) -> DataFrame:
+    """Gather the feature numbers in ``features``, which carries the arities as metadata.
 
-def _sql_array(values: list) -> str:
-    return "array(" + ", ".join(values) + ")"
+    A value that cannot be encoded fails the job, naming the column. NaN is a number;
+    training refuses it by column name.
+    """
+    names = [f"_x{i}" for i in range(profile.label_idx)]
+    cells = [
+        F.coalesce(F.col(x), F.raise_error(F.lit(f"cannot encode a value of column {name}")))
+        for x, name in zip(names, profile.header.names)
+    ]
+    return numbers.withColumn("features", array_to_vector(F.array(*cells))).drop(*names).withMetadata(
+        "features", feature_metadata(profile)
+    )
 
 
-def encoder_statement(profile: Profile) -> str:
-    """The SQL that turns raw cells into feature numbers in header order.
+def with_label(rows: DataFrame, profile: Profile) -> DataFrame:
+    """Add ``label``, the class code. A null class or one without a code fails the job."""
+    raw = qcol(profile.header.label)
+    checked = F.when(raw.isNull(), F.raise_error(F.lit("a null class label is not a class"))).otherwise(raw)
+    coded = with_code(rows, profile, profile.label_idx, checked, "_label")
+    code = F.coalesce(F.col("_label"), F.raise_error(F.lit("a class label without a code")))
+    classes = {"ml_attr": {"type": "nominal", "name": "label", "num_vals": profile.arity.get(profile.label_idx, 0)}}
+    return coded.withColumn("label", code).drop("_label").withMetadata("label", classes)
 
-    Continuous cells are parsed (a column's single token becomes 0.0);
-    categorical cells are looked up in their column's dictionary. A value the
-    dictionary lacks cannot be encoded and fails the job, naming the column.
-    """
-    parts = ["*"]
-    for i in range(profile.label_idx):
-        name = profile.header.names[i]
-        c = _sql_col(name)
-        err = _sql_str(f"cannot encode a value of column {name}")
-        vocab = profile.vocab.get(i, [])
-        if i in profile.categorical_idx:
-            codes = (
-                f"map_from_arrays({_sql_array([_sql_str(v) for v in vocab])}, "
-                f"{_sql_array([f'{k}.0D' for k in range(len(vocab))])})"
-            )
-            code = f"try_element_at({codes}, coalesce({c}, ''))"
-            parts.append(f"coalesce({code}, raise_error({err})) AS _f{i}")
-            continue
-        num = _sql_number(c)
-        single = f" WHEN coalesce({c}, '') = {_sql_str(vocab[0])} THEN 0.0D" if vocab else ""
-        parts.append(f"CASE WHEN ({num}) IS NOT NULL THEN {num}{single} ELSE raise_error({err}) END AS _f{i}")
-    return "SELECT " + ", ".join(parts) + " FROM __THIS__"
-
-
-def feature_encoder_stages(profile: Profile) -> list:
-    """The encoding stages (without the tree): one SQL step and the assembler."""
-    return [
-        SQLTransformer(statement=encoder_statement(profile)),
-        VectorAssembler(
-            inputCols=[f"_f{i}" for i in range(profile.label_idx)],
-            outputCol="features",
-            handleInvalid="keep",  # NaN is a number; training refuses it by column name
-        ),
-    ]
+
+def encoded(rows: DataFrame, profile: Profile) -> DataFrame:
+    """Rows with ``features``, and with ``label`` where they carry a class."""
+    if profile.header.label in rows.columns:
+        rows = with_label(rows, profile)
+    return feature_vectors(feature_numbers(rows, profile), profile)
 
 
 def feature_metadata(profile: Profile) -> dict:
@@ -99,7 +92,7 @@ def feature_metadata(profile: Profile) -> dict:
     for i in range(profile.label_idx):
         name = profile.header.names[i]
         if i in profile.categorical_idx:
-            nominal.append({"idx": i, "name": name, "num_vals": len(profile.vocab[i])})
+            nominal.append({"idx": i, "name": name, "num_vals": profile.arity[i]})
         else:
             numeric.append({"idx": i, "name": name})
     attrs = {}
@@ -110,72 +103,43 @@ def feature_metadata(profile: Profile) -> dict:
     return {"ml_attr": {"attrs": attrs, "num_attrs": profile.label_idx}}
 
 
-def label_indexer(profile: Profile) -> StringIndexerModel:
-    """Class name to class code, codes in code-point order of the names."""
-    return StringIndexerModel.from_labels(
-        profile.labels, inputCol=profile.header.label, outputCol="label", handleInvalid="error"
-    )
-
-
 @dataclass
 class TableTree:
-    """A fitted encoder-and-tree pipeline plus the class-name indexer."""
+    """A fitted tree with the profile that encodes its rows."""
 
     profile: Profile
-    pipeline: PipelineModel
-    labels: StringIndexerModel
+    tree: DecisionTreeClassificationModel
     path: str | None = None
 
-    @property
-    def tree(self):
-        return self.pipeline.stages[-1]
-
     @property
     def tree_path(self) -> str:
         if self.path is None:
             raise ValueError("the model has not been saved")
-        return stage_path(f"{self.path}/pipeline", self.pipeline, len(self.pipeline.stages) - 1)
+        return f"{self.path}/tree"
 
-    def with_label(self, rows: DataFrame) -> DataFrame:
-        """Rows with the ``label`` code column added."""
-        return self.labels.transform(rows)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Rows with ``features`` (and ``label`` when the rows carry a class)."""
-        enc = PipelineModel(stages=self.pipeline.stages[:-1])
-        if self.profile.header.label in rows.columns:
-            rows = self.with_label(rows)
-        return enc.transform(rows)
+    def predict(self, points: DataFrame) -> DataFrame:
+        """Encoded rows with ``prediction``, ``probability`` (of the prediction) and ``leaf``."""
+        return scored(self.tree, points)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Rows with ``prediction``, ``probability`` (of the prediction) and ``leaf``."""
-        if self.profile.header.label in rows.columns:
-            rows = self.with_label(rows)
-        out = self.pipeline.transform(rows)
-        prob = F.get(F.col("_pv"), F.col("prediction").cast("int"))
-        return (
-            out.withColumn("_pv", vector_to_array("probability"))
-            .withColumn("probability", prob)
-            .drop("_pv", "rawPrediction")
-        )
-
-    def save(self, spark, path: str) -> "TableTree":
-        """Save pipeline, class indexer and profile under ``path`` (replacing them)."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        self.labels.write().overwrite().save(f"{path}/labels")
-        spark.createDataFrame([(self.profile.to_json(),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{path}/profile")
+        """Encode rows and predict their classes."""
+        return self.predict(encoded(rows, self.profile))
+
+    def save(self, spark: SparkSession, path: str) -> "TableTree":
+        """Save tree, dictionary and profile under ``path`` (replacing them)."""
+        self.tree.write().overwrite().save(f"{path}/tree")
+        self.profile.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+        profile = spark.createDataFrame([(self.profile.to_json(),)], "value string")
+        profile.coalesce(1).write.mode("overwrite").text(f"{path}/profile")
         self.path = path
         return self
 
     @classmethod
-    def load(cls, spark, path: str) -> "TableTree":
-        """Reload a saved model with its profile (header, kinds, vocabularies)."""
-        pipe = PipelineModel.load(f"{path}/pipeline")
-        labels = StringIndexerModel.load(f"{path}/labels")
-        profile = Profile.from_json(spark.read.text(f"{path}/profile").first().value)
-        return cls(profile, pipe, labels, path)
+    def load(cls, spark: SparkSession, path: str) -> "TableTree":
+        """Reload a saved model with its dictionary and profile."""
+        dictionary = spark.read.parquet(f"{path}/dictionary")
+        profile = Profile.from_json(spark.read.text(f"{path}/profile").first().value, dictionary)
+        return cls(profile, DecisionTreeClassificationModel.load(f"{path}/tree"), path)
 
 
 def fit_table_tree(
@@ -186,38 +150,30 @@ def fit_table_tree(
     impurity: str = "gini",
     seed: int = 42,
 ) -> TableTree:
-    """Fit encoder and tree on training rows.
+    """Encode training rows and fit a tree on them.
 
     ``max_bins`` defaults to the profile's (the largest arity, at least 2); a
-    smaller value than the largest categorical arity is rejected by the trainer,
-    never silently raised.
+    smaller value than the largest categorical arity is rejected, never silently
+    raised.
     """
     bins = profile.max_bins if max_bins is None else max_bins
-    largest = max([0, *(profile.arity.get(i, 0) for i in profile.categorical_idx)])
+    largest = max([0, *(profile.arity[i] for i in profile.categorical_idx)])
     if bins < largest:
         raise ValueError(f"max_bins {bins} is below the largest category count {largest}")
-    labels = label_indexer(profile)
-    encoders = feature_encoder_stages(profile)
-    encoded = PipelineModel(stages=[labels, *encoders]).transform(train_rows)
-    encoded = encoded.withMetadata("features", feature_metadata(profile))
-    tree = tree_classifier(max_depth, bins, impurity, seed).fit(encoded)
-    return TableTree(profile, PipelineModel(stages=[*encoders, tree]), labels)
+    points = encoded(train_rows, profile).select("label", "features")
+    return TableTree(profile, tree_classifier(max_depth, bins, impurity, seed).fit(points))
 
 
-def profile_rows(
-    rows: DataFrame, header, categorical: tuple[str, ...] = ()
-) -> tuple[DataFrame, Profile]:
+def profile_rows(rows: DataFrame, header, categorical: tuple[str, ...] = ()) -> tuple[DataFrame, Profile]:
     """Dictionary and profile of valid rows of any headered table.
 
     Fails when a feature column mixes numbers with two or more tokens and is not
     listed in ``categorical``.
     """
-    from grovecart.operators import encoding as enc
-
     enc.require_no_mixed_columns(rows, header, categorical)
     cells = enc.categorical_cells(rows, header, categorical)
     dictionary = enc.category_dictionary(enc.distinct_categories(cells))
-    return dictionary, enc.collect_profile(dictionary, header, categorical)
+    return dictionary, enc.table_profile(dictionary, header, categorical)
 
 
 def encode_rows(rows: DataFrame, profile: Profile) -> DataFrame:
@@ -225,9 +181,7 @@ def encode_rows(rows: DataFrame, profile: Profile) -> DataFrame:
 
     ``features`` carries the arity of each categorical column as metadata.
     """
-    stages = [label_indexer(profile), *feature_encoder_stages(profile)]
-    out = PipelineModel(stages=stages).transform(rows)
-    out = out.select("line_id", "label", vector_to_array("features").alias("features"))
+    out = encoded(rows, profile).select("line_id", "label", vector_to_array("features").alias("features"))
     return out.withMetadata("features", feature_metadata(profile))
 
 
@@ -239,7 +193,7 @@ def node_split_names(model: TableTree, node) -> tuple[str | None, list[str] | No
     name = p.header.names[node.feature]
     if node.categories is None:
         return name, None
-    vocab = p.vocab[node.feature]
+    vocab = p.tokens(node.feature)
     return name, [vocab[c] for c in node.categories]
 
 

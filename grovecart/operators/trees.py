@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,29 +64,6 @@ def holdout_error(pred: DataFrame, label: str = "label", prediction: str = "pred
     )
 
 
-def majority_class(train: DataFrame, label: str = "label") -> float | None:
-    """The most frequent training label (ties to the lowest label)."""
-    row = (
-        train.groupBy(label)
-        .count()
-        .orderBy(F.col("count").desc(), F.col(label).asc())
-        .limit(1)
-        .collect()
-    )
-    return None if not row else row[0][label]
-
-
-def baseline_error(test: DataFrame, majority, label: str = "label") -> DataFrame:
-    """One row: ``test_rows, wrong_rows, error`` of always predicting ``majority``."""
-    wrong = F.count_if(~F.col(label).eqNullSafe(F.lit(majority))).cast("bigint")
-    total = F.count("*").cast("bigint")
-    return test.agg(
-        total.alias("test_rows"),
-        wrong.alias("wrong_rows"),
-        F.try_divide(wrong.cast("double"), total.cast("double")).alias("error"),
-    )
-
-
 def errors_with_baseline(scored_rows: DataFrame, majority, label: str = "label") -> DataFrame:
     """One pass: ``test_rows, wrong_rows, test_error, baseline_error``.
 
@@ -156,18 +132,10 @@ class Node:
     leaf: int | None
 
 
-def stage_path(pipeline_path: str, pipeline: PipelineModel, index: int) -> str:
-    """Where a saved pipeline keeps one stage: ``stages/<index>_<uid>``."""
-    digits = len(str(len(pipeline.stages)))
-    uid = pipeline.stages[index].uid
-    return f"{pipeline_path.rstrip('/')}/stages/{index:0{digits}d}_{uid}"
-
-
 def read_nodes(spark: SparkSession, tree_path: str) -> list[Node]:
     """Read the saved node data of a tree (model-sized) and name nodes by path.
 
-    ``tree_path`` is the folder the tree model was saved to (for a pipeline, see
-    :func:`stage_path`). Leaves are numbered left to right, as ``leafCol`` does.
+    ``tree_path`` is the folder the tree model was saved to. Leaves are numbered left to right, as ``leafCol`` does.
     """
     data = spark.read.parquet(f"{tree_path.rstrip('/')}/data").collect()
     by_id = {r.id: r for r in data}
@@ -242,8 +210,3 @@ def route_expression(nodes: list[Node], value_of) -> Column:
         return F.when(cond, build(path + "L")).otherwise(build(path + "R"))
 
     return build("")
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    """Load a saved encoder-and-tree pipeline."""
-    return PipelineModel.load(path)

@@ -20,13 +20,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovecart.functions.cells import is_number, parse_number, six_places
+from grovecart.functions.cells import six_places
 from grovecart.functions.split import is_train_row
 from grovecart.operators import encoding as enc
 from grovecart.operators import trees as tr
 from grovecart.operators.table_tree import (
     TableTree,
     encode_rows,
+    feature_numbers,
+    feature_vectors,
     fit_table_tree,
     leaf_rules,
     node_split_names,
@@ -54,18 +56,8 @@ class CensusData:
 
     @cached_property
     def profile(self) -> enc.Profile:
-        """Dictionaries on the driver, for encoding and training; fails for id-like columns."""
-        return enc.collect_profile(self.dictionary, self.header, self.categorical)
-
-    @cached_property
-    def categorical_idx(self) -> list[int]:
-        """Feature columns with two or more tokens; only counts reach the driver."""
-        features = self.dictionary.where(F.col("col_idx") < self.header.width - 1)
-        return sorted(r.col_idx for r in features.groupBy("col_idx").count().where("count > 1").collect())
-
-    @property
-    def continuous_idx(self) -> list[int]:
-        return [i for i in range(self.header.width - 1) if i not in self.categorical_idx]
+        """The columns with their numbers of categories."""
+        return enc.table_profile(self.dictionary, self.header, self.categorical)
 
 
 def census_data(spark: SparkSession, tables_dir: str, categorical: tuple[str, ...] = ()) -> CensusData:
@@ -201,7 +193,7 @@ def mixed_type_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nonfinite_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NaN or infinite cells in continuous feature columns."""
     data = census_data(spark, tables_dir)
-    return enc.nonfinite_from_summary(data.summary, data.continuous_idx)
+    return enc.nonfinite_from_summary(data.summary, data.profile.continuous_idx)
 
 
 def applicant_rows(spark: SparkSession, tables_dir: str, header: src.Header) -> tuple[DataFrame, src.Header]:
@@ -217,7 +209,7 @@ def unseen_category_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applicant cells of categorical columns whose value the census dictionary lacks."""
     data = census_data(spark, tables_dir)
     rows, app_header = applicant_rows(spark, tables_dir, data.header)
-    return enc.unseen_category_tokens(rows, app_header, data.dictionary, data.categorical_idx)
+    return enc.unseen_category_tokens(rows, app_header, data.dictionary, data.profile.categorical_idx)
 
 
 # ---------------------------------------------------------------- encoding
@@ -310,11 +302,11 @@ def predict_with_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def report_rows(run: CensusRun, rows: DataFrame, with_actual: bool = True) -> DataFrame:
-    """``line_id, actual, predicted, probability`` with class names and six decimals."""
+def report_rows(run: CensusRun, scored: DataFrame, with_actual: bool = True) -> DataFrame:
+    """``line_id, actual, predicted, probability`` of scored rows, with class names and six decimals."""
     names = F.array(*[F.lit(x) for x in run.model.profile.labels])
     actual = src.qcol(run.model.profile.header.label) if with_actual else F.lit(None).cast("string")
-    return run.model.score(rows).select(
+    return scored.select(
         "line_id",
         actual.alias("actual"),
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted"),
@@ -325,7 +317,7 @@ def report_rows(run: CensusRun, rows: DataFrame, with_actual: bool = True) -> Da
 def prediction_report(spark: SparkSession, tables_dir: str, with_actual: bool = True) -> DataFrame:
     """Human-readable scoring of the test rows."""
     run = census_fit(spark, tables_dir)
-    return report_rows(run, run.test, with_actual)
+    return report_rows(run, _scored_test(run), with_actual)
 
 
 def misclassified_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,15 +433,20 @@ def score_applicant_lines(
         scanned.where((F.col("field_count") == F.lit(features.width)) & ~src.is_header_fields(features)),
         features,
     )
+    numbers = feature_numbers(ok, p)
+    infinite = F.lit(float("inf"))
     reason = F.coalesce(
-        *[F.when(~_encodable(p, i), F.lit(f"unseen value in {p.header.names[i]}")) for i in range(p.label_idx)],
-        *[F.when(~_finite(p, i), F.lit(f"not a finite number in {p.header.names[i]}")) for i in p.continuous_idx],
+        *[F.when(F.col(f"_x{i}").isNull(), F.lit(f"unseen value in {p.header.names[i]}")) for i in range(p.label_idx)],
+        *[
+            F.when(F.isnan(f"_x{i}") | (F.abs(f"_x{i}") == infinite), F.lit(f"not a finite number in {p.header.names[i]}"))
+            for i in p.continuous_idx
+        ],
     )
-    flagged = ok.withColumn("reason", reason)
+    flagged = numbers.withColumn("reason", reason)
     unseen = flagged.where(F.col("reason").isNotNull()).select("line_id", "reason")
     clean = flagged.where(F.col("reason").isNull()).drop("reason")
     names = F.array(*[F.lit(x) for x in p.labels])
-    scored = model.score(clean).select(
+    scored = model.predict(feature_vectors(clean, p)).select(
         "line_id",
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted"),
         six_places(F.col("probability")).alias("probability"),
@@ -457,20 +454,6 @@ def score_applicant_lines(
     return scored, width_bad.unionByName(unseen)
 
 
-def _finite(p: enc.Profile, i: int):
-    number = parse_number(src.qcol(p.header.names[i]))
-    return number.isNull() | (~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))))
-
-
-def _encodable(p: enc.Profile, i: int):
-    cell = enc.token(src.qcol(p.header.names[i]))
-    vocab = p.vocab.get(i, [])
-    if i in p.categorical_idx:
-        return cell.isin(vocab)
-    ok = is_number(cell)
-    return ok | cell.isin(vocab) if vocab else ok
-
-
 # ---------------------------------------------------------------- describing the tree
 
 
@@ -548,21 +531,24 @@ def tree_node_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def census_tree_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole census flow and write every artifact under ``out_dir``.
 
-    Writes the quarantined lines, the category token lines, the dictionary, the
-    saved model (in the fit), the prediction report as CSV, and the hold-out
+    Writes the quarantined lines, the category token lines, the model with its
+    dictionary, the scored test rows, the prediction report as CSV, and the hold-out
     error and tree rules tables. Returns the prediction report of the test rows.
     The artifact writes do not depend on each other, so they are submitted as
     concurrent Spark jobs.
     """
     run = census_fit(spark, tables_dir)
     out = out_dir or run.out_dir
-    report = prediction_report(spark, tables_dir)
+    label = src.qcol(run.model.profile.header.label)
+    _scored_test(run).select("line_id", label, "label", "prediction", "probability").write.mode("overwrite").parquet(f"{out}/scored")
+    scored = spark.read.parquet(f"{out}/scored")
+    report = report_rows(run, scored)
     writes = [
         lambda: malformed_census_lines(spark, tables_dir, f"{out}/quarantine"),
         lambda: write_category_tokens(spark, tables_dir, f"{out}/tokens", distinct=True),
-        lambda: run.data.dictionary.write.mode("overwrite").parquet(f"{out}/dictionary"),
+        lambda: out == run.out_dir or replace(run.model).save(spark, f"{out}/model"),
         lambda: write_report_csv(report, f"{out}/report"),
-        lambda: holdout_error(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/holdout_error"),
+        lambda: tr.holdout_error(scored).write.mode("overwrite").parquet(f"{out}/holdout_error"),
         lambda: tree_rules(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/tree_rules"),
     ]
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grovecart.functions.cells import csv_raw_fields, parse_number, strip_trailing_cr, unquote
+from grovecart.session import reliable
 
 
 def qcol(name: str) -> Column:
@@ -250,28 +250,18 @@ def read_libsvm(lines: DataFrame) -> DataFrame:
             "values"
         ),
     )
-    # The width needs one pass over all points before any point can be
-    # densified, so the parsed points are cached for the passes that follow.
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    # The width needs one pass over all points, so they are parsed once and stored.
+    points = reliable(points, "libsvm-points")
     width = points.agg(F.max(F.array_max("indices")).alias("m")).first().m
     num_features = 0 if width is None else int(width) + 1
     return points.withColumn("num_features", F.lit(num_features))
 
 
-def with_dense_features(
-    points: DataFrame, num_features: int, out: str = "features", indices: str = "indices", values: str = "values"
-) -> DataFrame:
-    """Add ``out``: sparse ``(indices, values)`` scattered into a dense ``array<double>``.
-
-    Each position is one generated expression (look the index up, else 0.0), so
-    the whole projection compiles into the surrounding whole-stage code.
-    """
-    idx, vals = F.col(indices), F.col(values)
-    cells = [
-        F.coalesce(F.get(vals, F.array_position(idx, F.lit(i)).cast("int") - 1), F.lit(0.0))
-        for i in range(num_features)
-    ]
-    return points.withColumn(out, F.array(*cells))
+def sparse_libsvm_line(label: Column, indices: Column, values: Column) -> Column:
+    """One LibSVM line from 0-based indices and their values, in index order."""
+    pairs = F.array_sort(F.arrays_zip(indices.alias("i"), values.alias("v")))
+    entries = F.transform(pairs, lambda p: F.concat((p["i"] + 1).cast("string"), F.lit(":"), p["v"].cast("string")))
+    return F.array_join(F.concat(F.array(label.cast("string")), entries), " ")
 
 
 def libsvm_line(label: Column, features: Column) -> Column:

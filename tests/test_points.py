@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from grovecart.plans import points
+from grovecart.session import new_output_dir
 from grovecart.sources import text as src
 from grovecart.sources.writers import read_libsvm_folder, write_libsvm
 from tests.lines import plain_lines
@@ -21,9 +22,8 @@ def test_libsvm_scan(spark):
     assert (pts[1].label, pts[1].indices, pts[1].values, pts[1].num_features) == (0.0, [0, 2], [1.5, 2.0], 3)
     assert (pts[4].label, pts[4].indices, pts[4].values) == (1.0, [1], [4.0])
     assert pts[5].label == -1.0
-    dense = src.with_dense_features(src.read_libsvm(lines), 3, "d")
-    got = {r.line_id: r.d for r in dense.collect()}
-    assert got[1] == [1.5, 0.0, 2.0] and got[4] == [0.0, 4.0, 0.0]
+    text = src.read_libsvm(lines).select("line_id", src.sparse_libsvm_line(F.col("label"), F.col("indices"), F.col("values")).alias("t"))
+    assert {r.line_id: r.t for r in text.collect()} == {1: "0.0 1:1.5 3:2.0", 4: "1.0 2:4.0", 5: "-1.0 1:0.5"}
 
 
 def test_libsvm_write_read_round_trip(spark, scratch):
@@ -71,9 +71,32 @@ def test_libsvm_tree_law(spark, sf001):
 def test_training_twice_gives_the_same_tree(spark, sf0001):
     from grovecart.operators import trees as tr
 
-    good, _, _ = points._binary_libsvm_points(spark, sf0001)
+    good, _, _ = points._binary_libsvm_points(spark, sf0001, new_output_dir(spark, "points"))
     a = tr.train_tree(good, 5, 32)
     b = tr.train_tree(good, 5, 32)
     # The first line names the model's uid; the rest describes the tree.
     assert a.toDebugString.split("\n", 1)[1] == b.toDebugString.split("\n", 1)[1]
     assert a.numNodes == b.numNodes
+
+
+def write_lines(spark, folder, name, lines):
+    plain_lines(spark, lines).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_thousands_of_features_stay_sparse(spark, scratch):
+    # Made-up points for the test: the class is whether feature 2000 is present.
+    lines = [f"{k % 2} {k % 900 + 1}:1.5 {1500 + k % 2 * 500}:1 {2100 + k}:2" for k in range(300)]
+    write_lines(spark, scratch, "libsvm_text", [*lines, "1 x:2", "2 1:1", "0 2:1 2:3"])
+    row = points.libsvm_tree_run(spark, scratch, f"{scratch}/run").first()
+    assert (row.train_rows + row.test_rows, row.rejected_rows, row.wrong_rows, row.num_nodes) == (300, 3, 0, 3)
+    reasons = [r.reason.split()[0] for r in spark.read.parquet(f"{scratch}/run/rejected").orderBy("line_id").collect()]
+    assert reasons == ["entries", "label", "entries"]
+    assert points.train_tree(spark, scratch).first().num_features == 2399
+
+
+def test_kept_and_set_aside_rows_make_up_the_input(spark, odd, scratch):
+    kept = points.embedding_points(spark, odd, f"{scratch}/vectors").count()
+    assert kept + spark.read.parquet(f"{scratch}/vectors").count() == spark.read.parquet(f"{odd}/embeddings.parquet").count()
+    kept = points.read_numeric_points(spark, odd, f"{scratch}/lines").count()
+    lines = spark.read.parquet(f"{odd}/numeric_text.parquet").where("rtrim('\r', line) <> ''").count()
+    assert kept + spark.read.parquet(f"{scratch}/lines").count() == lines

@@ -44,7 +44,7 @@ def _fit(spark, text, max_depth=5, max_bins=None):
 
 def test_known_tree(spark):
     valid, model = _fit(spark, KNOWN)
-    assert model.profile.vocab[1] == ["clerk", "exec", "sales"]
+    assert model.profile.tokens(1) == ["clerk", "exec", "sales"]
     assert model.profile.labels == ["high", "low"]
     assert (model.tree.depth, model.tree.numNodes) == (2, 5)
     nodes = tr.read_nodes(spark, model.tree_path)
@@ -85,7 +85,7 @@ def test_skewed_categories_follow_class_codes(spark, yes, no, left, wrong):
     valid, model = _fit(spark, _skewed(spark, yes, no), max_depth=1)
     nodes = tr.read_nodes(spark, model.tree_path)
     root = nodes[0]
-    assert [model.profile.vocab[0][c] for c in root.categories] == left
+    assert [model.profile.tokens(0)[c] for c in root.categories] == left
     assert tr.holdout_error(model.score(valid)).first().wrong_rows == wrong
 
 

@@ -32,8 +32,9 @@ def test_more_than_ten_thousand_categories(spark, scratch):
     assert sorted(r.rows for r in census.class_counts(spark, scratch).collect()) == [count // 2] * 2
     flagged = census.column_arity_estimate(spark, scratch).where("over_cap").collect()
     assert [r.col_name for r in flagged] == ["job"]
-    with pytest.raises(ValueError, match="job"):
-        census.encode_features(spark, scratch)
+    features = census.encode_features(spark, scratch).join(census.read_delimited(spark, scratch), "line_id")
+    right = F.array(F.col("age").cast("double"), F.substring("job", 4, 5).cast("double"))
+    assert features.where(F.col("features") == right).count() == count
 
 
 def test_replaced_tables_are_read_again(spark, scratch):
@@ -69,7 +70,7 @@ def test_applicant_with_nan_is_set_aside(spark, scratch):
 def test_saved_model_goes_where_the_caller_says(spark, scratch):
     write_census(spark, scratch, [f"{k % 50},{'ab'[k % 2]},{'yn'[k % 2]}" for k in range(200)])
     path = os.path.join(scratch, "model")
-    assert census.score_with_saved_model(spark, scratch, path).count() > 0 and os.path.isdir(f"{path}/pipeline")
+    assert census.score_with_saved_model(spark, scratch, path).count() > 0 and os.path.isdir(f"{path}/tree")
 
 
 def test_stream_stopped_between_storing_and_mining_catches_up(spark, scratch, monkeypatch):
