@@ -151,3 +151,11 @@ def test_no_baskets_give_no_itemsets(spark):
     assert fim.association_rules(mined, 0.6).count() == 0
     counts = rr.rule_stage_counts(mined.itemsets, 0.6).first()
     assert (counts.candidates, counts.itemsets, counts.scored_rules, counts.kept_rules) == (0, 0, 0, 0)
+
+
+def test_nothing_stays_cached_after_mining(spark, sf0001):
+    from grovecart.plans import baskets as jobs
+
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert jobs.customer_item_rules(spark, sf0001).count() >= 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
