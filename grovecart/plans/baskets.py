@@ -327,7 +327,7 @@ def _itemsets_sql(baskets: str, items: str, min_support: float) -> str:
     return _mining_ctes(baskets, items, min_support) + "\nSELECT items, freq FROM sets"
 
 
-def _rules_sql(baskets: str, items: str, min_support: float, min_confidence: float) -> str:
+def rules_sql(baskets: str, items: str, min_support: float, min_confidence: float) -> str:
     return _mining_ctes(baskets, items, min_support) + f"""
 SELECT r.antecedent, r.consequent, r.freq_union, r.confidence,
        CAST(r.freq_union AS DOUBLE) / CAST((SELECT n FROM n) AS DOUBLE) AS support,
@@ -372,22 +372,22 @@ _CUSTOMER_DAY = _pairs(
     "customer_id IS NOT NULL",
 )
 
-ORDER_PRIORITY_RULES_SQL = _rules_sql(*_ORDERS, 0.3, 0.6)
-EVENT_TYPE_RULES_SQL = _rules_sql(*_EVENTS, 0.02, 0.3)
-PART_BRAND_RULES_SQL = _rules_sql(*_PART_BRAND, 0.01, 0.1)
-PART_TYPE_RULES_SQL = _rules_sql(*_PART_TYPE, 0.05, 0.5)
-PURCHASE_ITEM_RULES_SQL = _rules_sql(*_TILL, 0.005, 0.2)
-DEPARTMENT_BASKET_RULES_SQL = _rules_sql(*_DEPARTMENT, 0.05, 0.5)
-BRAND_BASKET_RULES_SQL = _rules_sql(*_BRAND, 0.02, 0.3)
-CUSTOMER_ITEM_RULES_SQL = _rules_sql(*_CUSTOMER, 0.2, 0.6)
-DAILY_CUSTOMER_ITEM_RULES_SQL = _rules_sql(*_CUSTOMER_DAY, 0.01, 0.3)
+ORDER_PRIORITY_RULES_SQL = rules_sql(*_ORDERS, 0.3, 0.6)
+EVENT_TYPE_RULES_SQL = rules_sql(*_EVENTS, 0.02, 0.3)
+PART_BRAND_RULES_SQL = rules_sql(*_PART_BRAND, 0.01, 0.1)
+PART_TYPE_RULES_SQL = rules_sql(*_PART_TYPE, 0.05, 0.5)
+PURCHASE_ITEM_RULES_SQL = rules_sql(*_TILL, 0.005, 0.2)
+DEPARTMENT_BASKET_RULES_SQL = rules_sql(*_DEPARTMENT, 0.05, 0.5)
+BRAND_BASKET_RULES_SQL = rules_sql(*_BRAND, 0.02, 0.3)
+CUSTOMER_ITEM_RULES_SQL = rules_sql(*_CUSTOMER, 0.2, 0.6)
+DAILY_CUSTOMER_ITEM_RULES_SQL = rules_sql(*_CUSTOMER_DAY, 0.01, 0.3)
 
 READ_BASKETS_SQL = (
     "SELECT line_id, list_sort(list_distinct(list_filter(string_split(line, ' '), "
     "lambda x: x <> ''))) AS items FROM basket_text WHERE line IS NOT NULL"
 )
 BASKET_LINE_ITEMSETS_SQL = _itemsets_sql(_LINES_BK, _LINES_BI, 0.005)
-BASKET_LINE_RULES_SQL = _rules_sql(_LINES_BK, _LINES_BI, 0.005, 0.6)
+BASKET_LINE_RULES_SQL = rules_sql(_LINES_BK, _LINES_BI, 0.005, 0.6)
 BASKET_LINE_CANDIDATES_SQL = (
     _mining_ctes(_LINES_BK, _LINES_BI, 0.01) + "\nSELECT antecedent, consequent, freq_union FROM cand"
 )
@@ -410,7 +410,7 @@ BASKET_LINE_STAGE_COUNTS_SQL = _mining_ctes(_LINES_BK, _LINES_BI, 0.01) + """
 SELECT (SELECT count(*) FROM cand) AS candidates, (SELECT count(*) FROM sets) AS itemsets,
        (SELECT count(*) FROM scored) AS scored_rules,
        (SELECT count(*) FROM scored WHERE confidence >= 0.3) AS kept_rules"""
-BASKET_FILE_RULES_SQL = _rules_sql(_LINES_BK, _LINES_BI, 0.01, 0.3)
+BASKET_FILE_RULES_SQL = rules_sql(_LINES_BK, _LINES_BI, 0.01, 0.3)
 BASKET_RULES_BY_JOIN_SQL = (
     _mining_ctes(_LINES_BK, _LINES_BI, 0.01)
     + "\nSELECT antecedent, consequent, freq_union, freq_antecedent, confidence FROM scored "
