@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovecart.llm.components import components
@@ -32,6 +32,8 @@ COORDINATES = 32
 MIN_MATCHES = 16
 #: Members of a group that one task compares. Larger groups are split.
 GROUP_ROWS = 1500
+#: Shingles are counted in two to this power of slots.
+COUNT_BITS = 20
 
 _FUNCTIONS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -113,12 +115,13 @@ def candidate_groups(nodes: DataFrame) -> DataFrame:
 
 
 def link(group: pa.Table, similar: int) -> pa.Table:
-    """Links that join the similar members of one group.
+    """Links that join the similar members of one group, or of one part of a larger group.
 
-    ``role`` is 0 for the hub, 1 for a member and 2 for a visitor from another part
-    of the group. Without visitors, all that don't resemble the hub are compared with
-    everyone; with visitors, only they are. Returns a member's link to the first of
-    its set, and the members that don't resemble the hub as links to themselves.
+    ``role`` is 0 for the hub, 1 for a member, 2 for a visitor and 3 for a member that
+    is a visitor elsewhere. Visitors are compared with the members only, and two that
+    visit each other's parts just once. Without visitors all are compared with the
+    hub, and those that don't resemble it with everyone, if the group has one part. In
+    a larger group they are returned as links to themselves.
     """
     group = group.sort_by([("role", "ascending"), ("node", "ascending")])
     node, role = group["node"].to_numpy(), group["role"].to_numpy()
@@ -126,8 +129,8 @@ def link(group: pa.Table, similar: int) -> pa.Table:
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]]
     part = np.arange(len(node))
 
-    def compare(k: int) -> None:
-        for other in np.flatnonzero((part != part[k]) & ((signs == signs[k]).sum(1) >= MIN_MATCHES)):
+    def compare(k: int, others: np.ndarray | bool = True) -> None:
+        for other in np.flatnonzero(others & (part != part[k]) & ((signs == signs[k]).sum(1) >= MIN_MATCHES)):
             if part[other] == part[k]:
                 continue
             a, b = sets[k], sets[other]
@@ -138,14 +141,20 @@ def link(group: pa.Table, similar: int) -> pa.Table:
                 low, high = sorted((part[k], part[other]))
                 part[part == high] = low
 
+    left = part[:0]
     visitors = np.flatnonzero(role == 2)
-    if not len(visitors) and len(node):
+    if len(visitors):
+        for k in visitors:
+            compare(k, (role == 1) | (role == 3) & (node > node[k]))
+    elif len(node):
         compare(0)
-    alone = visitors if len(visitors) else np.flatnonzero(part != part[0])
-    for k in alone:
-        compare(k)
+        apart = np.flatnonzero(part != part[0])
+        if group["parts"][0].as_py() > 1:
+            left = apart
+        else:
+            for k in apart:
+                compare(k)
     linked = np.flatnonzero(part != np.arange(len(node)))
-    left = alone[:0] if len(visitors) else alone
     hub = group["hub"].to_numpy()
     return pa.table(
         {
@@ -156,38 +165,96 @@ def link(group: pa.Table, similar: int) -> pa.Table:
     )
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur in the sets, by the upper bits of their hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for x in batch["shingles"]:
+                np.add.at(counts, np.frombuffer(x.as_buffer(), np.uint64) >> np.uint64(64 - COUNT_BITS), 1)
+        found = np.flatnonzero(counts)
+        for first in range(0, len(found), 1 << 16):
+            at = found[first : first + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
+
+    found = sets.select("shingles").mapInArrow(run, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found["at"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def regroup(groups: DataFrame, apart: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """``hub`` and ``node`` of smaller groups for the members ``apart`` from their hub.
+
+    Two sets as similar as asked for share one of their rarest shingles, if each names
+    one more than it may lack; this holds for any order of rarity that all sets use.
+    Pages with a common template but their own content therefore don't meet again.
+    """
+    members = groups.join(apart.select("hub").distinct(), "hub", "left_semi").select("node").distinct()
+    flagged = members.join(apart.select("node", F.lit(True).alias("apart")).distinct(), "node", "left")
+    members = reliable(flagged.join(sets, "node").select("node", F.coalesce("apart", F.lit(False)).alias("apart"), "shingles"), "regrouped")
+    shared = sets.sparkSession.sparkContext.broadcast(shingle_counts(members))  # of a fixed size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, apart, x in zip(*(batch[c] for c in ("node", "apart", "shingles"))):
+                x = np.frombuffer(x.as_buffer(), np.uint64)
+                often = shared.value[x >> np.uint64(64 - COUNT_BITS)]
+                rarest = x[np.lexsort((x, often))[: len(x) + 1 - -(-similar * len(x) // 100)]]
+                size = len(rarest)
+                values = [np.full(size, node.as_py()), np.full(size, apart.as_py()), np.full(size, often.mean()), rarest.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["node", "apart", "popular", "token"])
+
+    posted = reliable(members.mapInArrow(run, "node bigint, apart boolean, popular double, token bigint"), "rarest")
+    hubs = posted.groupBy("token").agg(
+        F.max(F.struct("popular", "node")).alias("top"), F.count("*").alias("members"), F.max("apart").alias("apart")
+    )
+    hubs = hubs.where("members > 1 AND apart").select("token", F.col("top.node").alias("hub"))
+    return reliable(posted.join(hubs, "token").select("hub", "node").distinct(), "groups")
+
+
 def confirmed_links(groups: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """Links ``a``, ``b`` between similar nodes of each group.
 
-    A group over ``GROUP_ROWS`` is dealt over several tasks with its hub in each. Then
-    the members that don't resemble the hub visit the other parts, so no pair is lost.
+    A group over ``GROUP_ROWS`` is dealt over several tasks with its hub in each. The
+    members that don't resemble the hub are regrouped by their rarest shingles. Those
+    that don't resemble the hub of a large new group either visit all its parts, in
+    blocks of a bounded size, so no pair is lost and no task holds a whole group.
     """
-    sizes = groups.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
-    dealt = groups.join(sizes, "hub").select(
-        "hub", "node", "parts", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"), F.lit(1).alias("role")
-    )
-    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
-    hubs = sizes.select("hub", F.col("hub").alias("node"), "parts", every_part, F.lit(0).alias("role"))
-    placed = reliable(dealt.where("node <> hub").unionByName(hubs), "dealt")
     schema = "hub bigint, a bigint, b bigint"
 
     def run(rows: DataFrame) -> DataFrame:
-        full = rows.join(sets, "node").select("hub", "part", "node", "role", "signature", "shingles")
-        return reliable(full.groupBy("hub", "part").applyInArrow(lambda group: link(group, similar), schema), "links")
-
-    links = run(placed)
-    apart = links.where("a = b").select("hub", F.col("a").alias("node")).distinct()
-    visits = (
-        placed.where("parts > 1 AND role = 1")
-        .join(apart, ["hub", "node"], "left_semi")
-        .select("hub", "node", "parts", F.col("part").alias("home"), every_part, F.lit(2).alias("role"))
-        .where("part <> home")
-        .drop("home")
-    )
-    visits = reliable(visits, "visits")
-    if not visits.isEmpty():
-        visited = placed.where("role = 1").join(visits.select("hub", "part").distinct(), ["hub", "part"], "left_semi")
-        links = links.union(run(visits.unionByName(visited)))
+        full = rows.join(sets, "node").select("hub", "part", "block", "parts", "node", "role", "signature", "shingles")
+        return reliable(full.groupBy("hub", "part", "block").applyInArrow(lambda group: link(group, similar), schema), "links")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count))
+
+    def with_hubs(groups: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The members with their parts, the links found, and the members unlike the hub of a large group."""
+        sizes = groups.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
+        members = groups.where("node <> hub").join(sizes, "hub").select("hub", "node", "parts", dealt("parts").alias("part"), F.lit(1).alias("role"))
+        hubs = sizes.select("hub", F.col("hub").alias("node"), "parts", each("parts").alias("part"), F.lit(0).alias("role"))
+        links = run(members.unionByName(hubs).withColumn("block", F.lit(0).cast("bigint")))
+        return members, links, links.where("a = b").select("hub", F.col("a").alias("node"))
+
+    _, links, apart = with_hubs(groups)
+    if not apart.isEmpty():
+        members, more, apart = with_hubs(regroup(groups, apart, sets, similar))
+        links = links.union(more)
+        if not apart.isEmpty():
+            crowd = apart.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("blocks"))
+            apart = apart.withColumn("visits", F.lit(True))
+            hosts = members.join(crowd, "hub").join(apart, ["hub", "node"], "left").withColumn("role", F.when(F.col("visits"), 3).otherwise(1))
+            parts = members.select("hub", "parts").distinct()
+            visitors = apart.join(crowd, "hub").join(parts, "hub").withColumn("block", dealt("blocks"))
+            columns = ["hub", "node", "parts", "part", "block", "role"]
+            visitors = visitors.select("hub", "node", "parts", each("parts").alias("part"), "block", F.lit(2).alias("role"))
+            links = links.union(run(hosts.withColumn("block", each("blocks")).select(columns).unionByName(visitors)))
     return links.where("a <> b").select("a", "b")
 
 

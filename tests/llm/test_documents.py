@@ -118,6 +118,35 @@ def test_near_duplicates_like_all_pairs(docs):
     assert len(kept) == len({r for r, s in zip(root, sets) if s}) + sum(not s for s in sets)
 
 
+@pytest.mark.parametrize("own_words", [14, 0])
+def test_pages_of_one_template_meet_in_small_tasks(spark, monkeypatch, own_words):
+    """Made-up pages that share a template: with own words or with paragraphs from a pool, mostly unlike each other."""
+    template = [f"menu{k}" for k in range(60)]
+    texts = []
+    for k in range(240):
+        pool = [f"pool{p}x{w}" for p in range(8) if k >> p & 1 for w in range(8)]
+        texts.append(" ".join([*template, *([f"own{k}x{w}" for w in range(own_words)] or pool)]))
+    texts += [t + " tail" for t in texts[5:230:25]]
+    compare, most = near_duplicates.link, 100
+
+    def bounded(group, similar):
+        assert len(group) <= most, f"{len(group)} sets in one task"
+        return compare(group, similar)
+
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 25)
+    monkeypatch.setattr(near_duplicates, "link", bounded)
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), 4, 85)
+    sets = [{tuple(w[k : k + 4]) for k in range(len(w) - 3)} for w in map(str.split, texts)]
+    root = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(x & sets[b]) >= 85 * len(x | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(root))
+    assert len(set(root)) < len(texts)
+
+
 @pytest.mark.parametrize("together", [4000, 3])
 def test_repeated_passages_like_a_plain_search(docs, monkeypatch, together):
     monkeypatch.setattr(repeated_passages, "SORTED_STRETCHES", together)
