@@ -20,6 +20,8 @@ from grovecart.session import table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title datalist object iframe audio video canvas svg math".split())
+#: What can stand in a head. Anything else ends a head that was left open.
+HEAD_PARTS = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Empty lines are kept around the first kind, a line break around the second.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 LINES = frozenset(
@@ -98,6 +100,8 @@ class Page(HTMLParser):
         self.hidden = 0  # depth of the outermost hidden element, from 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self.end_head()
         if tag in VOID:
             if not self.hidden and tag in ("br", "hr"):
                 flow = self.flows[-1]
@@ -129,6 +133,10 @@ class Page(HTMLParser):
         if tag == "li" or tag in ("td", "th") and self.rows:
             self.flows.append(Flow())
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1] == "head":
+            self.handle_endtag("head")
+
     def break_for(self, tag: str) -> None:
         nested = tag in ("ul", "ol") and self.count.get("li")
         self.flows[-1].end_line(2 if tag in PARAGRAPHS and not nested else tag in LINES)
@@ -172,6 +180,8 @@ class Page(HTMLParser):
         return tag
 
     def handle_data(self, data: str) -> None:
+        if _SPACE.sub("", data):
+            self.end_head()
         if not self.hidden:
             exact = bool(self.count.get("pre"))
             self.flows[-1].feed(data.strip("\n") if exact else data, exact and bool(data.strip()))

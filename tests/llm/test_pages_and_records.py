@@ -40,6 +40,12 @@ def test_page_layout():
     assert html_text.visible_text(PAGE) == SHOWN
 
 
+def test_a_head_ends_where_the_page_begins():
+    head = "<html><head><title>x</title><noscript><img src=y></noscript><style>z</style>\n"
+    for body in ("<body><p>text</body></html>", "<p>text", "<img src=a>text", "text", "</head><body>text"):
+        assert html_text.visible_text(head + body) == "text"
+
+
 def test_odd_pages_do_not_fail(spark):
     pages = [(1, None), (2, ""), (3, "<td>x"), (4, "</p></table>"), (5, "<li>" * 3000 + "z"), (6, "<script>"), (7, "<b>x" * 20000)]
     found = html_text.extract(spark.createDataFrame([(k, h, 1) for k, h in pages], "page_id int, html string, text int"))
