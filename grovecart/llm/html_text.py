@@ -57,6 +57,8 @@ class Flow:
             if not text:
                 self.space |= lead
                 return
+        elif not text:
+            return
         if self.parts and self.breaks:
             self.parts.append("\n" * self.breaks)
         elif self.parts and not exact and (lead or self.space):
@@ -68,6 +70,11 @@ class Flow:
         if breaks:
             self.breaks, self.space = max(self.breaks, breaks), False
 
+    def drop_last_feed(self) -> None:
+        """Forget a line feed at the very end, as it starts no line that is shown."""
+        if self.parts and not self.breaks:
+            self.parts[-1] = self.parts[-1].removesuffix("\n")
+
     def text(self) -> str:
         return "".join(self.parts)
 
@@ -98,10 +105,12 @@ class Page(HTMLParser):
         self.rows: list[list[list[str]]] = []
         self.marks: list[int | None] = []  # next number of each open list; None: bullets
         self.hidden = 0  # depth of the outermost hidden element, from 1
+        self.pre_begins = False  # right after the tag, where a line feed doesn't count
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_PARTS:
             self.end_head()
+        self.pre_begins = False
         if tag in VOID:
             if not self.hidden and tag in ("br", "hr"):
                 flow = self.flows[-1]
@@ -117,6 +126,7 @@ class Page(HTMLParser):
             self.handle_endtag("p")
         self.open.append(tag)
         self.count[tag] = self.count.get(tag, 0) + 1
+        self.pre_begins = tag == "pre"
         own = dict(attrs)
         if not self.hidden and (tag in HIDDEN or "hidden" in own or _INVISIBLE.search(own.get("style") or "")):
             self.hidden = len(self.open)
@@ -142,6 +152,7 @@ class Page(HTMLParser):
         self.flows[-1].end_line(2 if tag in PARAGRAPHS and not nested else tag in LINES)
 
     def handle_endtag(self, tag: str) -> None:
+        self.pre_begins = False
         if not self.count.get(tag):
             return
         if tag not in ("table", "body", "html") and self.count.get("table"):
@@ -171,6 +182,8 @@ class Page(HTMLParser):
             if not self.rows[-1]:
                 self.rows[-1].append([])
             self.rows[-1][-1].append(text)
+        elif tag == "pre":
+            self.flows[-1].drop_last_feed()
         elif tag in ("ul", "ol", "menu"):
             self.marks.pop()
         elif tag == "table" and (text := aligned(self.rows.pop())):
@@ -182,9 +195,13 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if _SPACE.sub("", data):
             self.end_head()
+        exact = bool(self.count.get("pre"))
+        if exact:
+            data = data.replace("\r\n", "\n").replace("\r", "\n")
+            data = data.removeprefix("\n") if self.pre_begins else data
+        self.pre_begins = False
         if not self.hidden:
-            exact = bool(self.count.get("pre"))
-            self.flows[-1].feed(data.strip("\n") if exact else data, exact and bool(data.strip()))
+            self.flows[-1].feed(data, exact)
 
     def text(self) -> str:
         self.close()

@@ -46,6 +46,12 @@ def test_a_head_ends_where_the_page_begins():
         assert html_text.visible_text(head + body) == "text"
 
 
+def test_white_space_between_elements_of_a_pre_is_kept():
+    code = "<p>a<pre>\n<span>def</span> <span>f</span>\n\n  <span>x</span>\n<b>y</b>\n</pre><p>b"
+    assert html_text.visible_text(code) == "a\n\ndef f\n\n  x\ny\n\nb"
+    assert html_text.visible_text("<pre><span>def</span> <span>f</span>\n<span>x</span></pre>") == "def f\nx"
+
+
 def test_odd_pages_do_not_fail(spark):
     pages = [(1, None), (2, ""), (3, "<td>x"), (4, "</p></table>"), (5, "<li>" * 3000 + "z"), (6, "<script>"), (7, "<b>x" * 20000)]
     found = html_text.extract(spark.createDataFrame([(k, h, 1) for k, h in pages], "page_id int, html string, text int"))
