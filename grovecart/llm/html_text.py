@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from grovecart.session import table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title datalist object iframe audio video canvas svg math".split())
+HIDDEN = frozenset(
+    "head script style template noscript title datalist object iframe audio video canvas "
+    # Parts of formulas and drawings that aren't shown themselves.
+    "annotation annotation-xml defs metadata desc symbol clippath mask marker pattern".split()
+)
 #: What can stand in a head. Anything else ends a head that was left open.
 HEAD_PARTS = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Empty lines are kept around the first kind, a line break around the second.
@@ -149,7 +153,8 @@ class Page(HTMLParser):
 
     def break_for(self, tag: str) -> None:
         nested = tag in ("ul", "ol") and self.count.get("li")
-        self.flows[-1].end_line(2 if tag in PARAGRAPHS and not nested else tag in LINES)
+        label = tag == "text" and self.count.get("svg")  # of a drawing; each stands in a place of its own
+        self.flows[-1].end_line(2 if tag in PARAGRAPHS and not nested else bool(tag in LINES or label))
 
     def handle_endtag(self, tag: str) -> None:
         self.pre_begins = False

@@ -52,6 +52,13 @@ def test_white_space_between_elements_of_a_pre_is_kept():
     assert html_text.visible_text("<pre><span>def</span> <span>f</span>\n<span>x</span></pre>") == "def f\nx"
 
 
+def test_formulas_and_labels_of_drawings_are_shown():
+    formula = "<p>so <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> holds"
+    drawing = "<svg><title>t</title><desc>d</desc><defs><text>no</text></defs><path d='M0'/><text>Jan</text><text>Feb</text></svg>"
+    assert html_text.visible_text(formula) == "so x=2 holds"
+    assert html_text.visible_text(f"<p>Sales {drawing} end") == "Sales\nJan\nFeb\nend"
+
+
 def test_odd_pages_do_not_fail(spark):
     pages = [(1, None), (2, ""), (3, "<td>x"), (4, "</p></table>"), (5, "<li>" * 3000 + "z"), (6, "<script>"), (7, "<b>x" * 20000)]
     found = html_text.extract(spark.createDataFrame([(k, h, 1) for k, h in pages], "page_id int, html string, text int"))
