@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovecart.llm.textblocks import blocks
@@ -22,27 +22,38 @@ from grovecart.session import new_output_dir, table
 KEYS = ["source", "lang", "tokenizer"]
 
 
-def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def without_mark_runs(text: str) -> Column:
+    """The text with each run of three or more equal punctuation marks as a single one."""
+    return F.regexp_replace(F.col(text).cast("string"), r"(\p{Punct})\1{2,}", "$1")
+
+
+def with_token_counts(docs: DataFrame, tokenizer_file: str, revised: Column | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``lang`` and ``tokens`` of every document.
 
-    The count covers the whole text; a null or empty text has no tokens.
+    The count covers the whole text; a null or empty text has no tokens. With
+    ``revised``, another version of the text, ``revised_tokens`` counts that one.
     """
+    counts = {"text": "tokens"} | ({} if revised is None else {"revised": "revised_tokens"})
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())  # a fixed vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(shared.value)
         for batch in batches:
-            for block in blocks(batch["text"]):
-                ends = encoder.encode(block, 0)[1]
-                tokens = np.diff(ends, prepend=0) - 1  # without the closing id
-                own = [batch[c].slice(block.first, block.rows) for c in ("doc_id", "source", "lang")]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(tokens)], ["doc_id", "source", "lang", "tokens"])
-
-    texts = docs.selectExpr(
-        "CAST(doc_id AS BIGINT) AS doc_id", "CAST(source AS STRING) AS source", "CAST(lang AS STRING) AS lang", "text"
+            found = []
+            for text in counts:
+                # Without the closing id of each text.
+                sizes = [np.diff(encoder.encode(block, 0)[1], prepend=0) - 1 for block in blocks(batch[text])]
+                found.append(pa.array(np.concatenate(sizes or [np.zeros(0, np.int64)]), pa.int64()))
+            own = ["doc_id", "source", "lang"]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in own), *found], [*own, *counts.values()])
+
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("lang").cast("string"), "text",
+        *([] if revised is None else [revised.alias("revised")]),
     )
-    return texts.mapInArrow(run, "doc_id bigint, source string, lang string, tokens bigint")
+    schema = "doc_id bigint, source string, lang string, " + ", ".join(f"{c} bigint" for c in counts.values())
+    return texts.mapInArrow(run, schema)
 
 
 class TokenLedger:
@@ -103,19 +114,23 @@ class TokenLedger:
 
 
 def corpus_token_totals(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
-    """Totals over all documents, less those that were labelled toxic afterwards.
+    """Totals over all documents without runs of marks, less those that were labelled toxic afterwards.
 
-    Counts are taken once and stored. The first batch adds every document; the second
-    takes the toxic ones out again by their stored counts.
+    Counts are taken once and stored. The first batch adds every document, the second
+    revises all counts for the shortened texts, and the third takes the toxic documents
+    out again by their revised counts. The first is then delivered once more, which
+    changes nothing.
     """
     folder = new_output_dir(spark, "tokens")
-    counted = with_token_counts(table(spark, tables_dir, "documents"), tokenizer_path(tokenizer))
-    counted.write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts").withColumns(
-        {"tokenizer": F.lit(tokenizer), "old_tokens": F.lit(None).cast("bigint")}
-    )
+    docs = table(spark, tables_dir, "documents")
+    with_token_counts(docs, tokenizer_path(tokenizer), without_mark_runs("text")).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts").withColumn("tokenizer", F.lit(tokenizer))
+    added = counts.withColumns({"change": F.lit("insert"), "old_tokens": F.lit(None).cast("bigint")})
+    revised = counts.withColumns({"change": F.lit("revise"), "old_tokens": F.col("tokens"), "tokens": F.col("revised_tokens")})
     toxic = table(spark, tables_dir, "labels").where("toxic = 1").select("doc_id")
     ledger = TokenLedger(spark, folder)
-    ledger.commit("added", counts.withColumn("change", F.lit("insert")))
-    ledger.commit("withdrawn", counts.join(toxic, "doc_id", "left_semi").withColumn("change", F.lit("delete")))
+    ledger.commit("added", added)
+    ledger.commit("revised", revised)
+    ledger.commit("withdrawn", revised.join(toxic, "doc_id", "left_semi").withColumn("change", F.lit("delete")))
+    ledger.commit("added", added)
     return ledger.totals()

@@ -1,8 +1,13 @@
 """Page texts, token totals and revisits on small made-up rows."""
 
+import re
+from collections import Counter
+
+from tokenizers import Tokenizer
+
 from grovecart.llm import html_text, revisits
 from grovecart.llm.components import components
-from grovecart.llm.token_rollup import TokenLedger, with_token_counts
+from grovecart.llm.token_rollup import TokenLedger, corpus_token_totals, with_token_counts
 from grovecart.llm.tokens import tokenizer_path
 
 PAGE = """<html><head><title>x</title></head><body><h1>Head  line</h1>one <b>two</b>three<p>para<p>next<br>line
@@ -78,6 +83,17 @@ def test_token_totals_follow_changes_and_ignore_repeats(spark, scratch):
     assert [tuple(r) for r in ledger.totals().collect()] == [("a", "en", "v1", 1, 12)]
 
 
+def test_corpus_totals_count_the_revised_texts(spark, scratch):
+    texts = ["One two ----- three", "four!!!!! five", "bad ,,,, words", None, "six... seven"]  # made up, junk marks included
+    docs = spark.createDataFrame([(k, t, "s", "en") for k, t in enumerate(texts)], "doc_id bigint, text string, source string, lang string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(2, 1), (0, 0)], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    tokenizer, expected = Tokenizer.from_file(tokenizer_path()), Counter()
+    for text in (t or "" for k, t in enumerate(texts) if k != 2):
+        expected.update(docs=1, tokens=len(tokenizer.encode(re.sub(r"([^\w\s])\1\1+", r"\1", text), add_special_tokens=False).ids))
+    assert [(r.docs, r.tokens) for r in corpus_token_totals(spark, scratch).collect()] == [(expected["docs"], expected["tokens"])]
+
+
 def test_token_counts_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, "a", None), (2, "", "a", "en"), (3, "One two, three", None, "en")], "doc_id int, text string, source string, lang string")
     assert {r.doc_id: r.tokens for r in with_token_counts(docs, tokenizer_path()).collect()} == {1: 0, 2: 0, 3: 4}
