@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 # characters up to U+0020 around the number are ignored, as String.trim does.
 JAVA_SPECIAL = r"^[\x00-\x20]*[+-]?(NaN|Infinity)[\x00-\x20]*$"
 
-# A CSV field after its separating comma: a double-quoted run (doubled quotes
-# inside, commas allowed) with any unquoted tail, or else everything up to the
+# A CSV field after its separating comma: spaces and a double-quoted run (doubled
+# quotes inside, commas allowed) with any unquoted tail, or else everything up to the
 # next comma. The line is scanned with a comma in front, so every match is
 # non-empty and no field is skipped after an empty one.
-_CSV_FIELD = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
-_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
+_CSV_FIELD = r',( *+"(?:[^"]++|"")*+"[^,]*|[^,]*)'
+_QUOTED = r'(?s)^( *+)"((?:[^"]++|"")*+)"(.*)$'
 
 
 def parse_number(c: Column) -> Column:
@@ -44,18 +44,23 @@ def strip_trailing_cr(c: Column) -> Column:
 def csv_raw_fields(line: Column) -> Column:
     """Split one CSV line at its separating commas, quoted fields still quoted.
 
-    A field that starts with a double quote runs to its closing quote and may
-    contain commas. Nothing is trimmed and trailing empty fields are kept, so the
+    A field that starts with a double quote, or with spaces and then one, runs to its
+    closing quote and may contain commas. Nothing is trimmed and trailing empty fields are kept, so the
     array's size is the line's field count.
     """
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
-    """A raw CSV field's value: quotes removed and doubled quotes halved if quoted."""
-    quoted = field.startswith('"') & field.rlike(_QUOTED)
-    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(quoted, F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
+    """A raw CSV field's value: quotes removed and doubled quotes halved if quoted.
+
+    Spaces before the opening quote stay: `` "a, b"`` is `` a, b``.
+    """
+    quoted = field.contains('"') & field.rlike(_QUOTED)
+    inner = F.replace(F.regexp_extract(field, _QUOTED, 2), F.lit('""'), F.lit('"'))
+    return F.when(
+        quoted, F.concat(F.regexp_extract(field, _QUOTED, 1), inner, F.regexp_extract(field, _QUOTED, 3))
+    ).otherwise(field)
 
 
 def csv_fields(line: Column) -> Column:

@@ -569,8 +569,8 @@ CENSUS_HEADER = (
     "income",
 )
 
-_FIELD_RE = ',("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED_RE = '(?s)^"((?:[^"]|"")*)"(.*)$'
+_FIELD_RE = ',( *"(?:[^"]|"")*"[^,]*|[^,]*)'
+_QUOTED_RE = '(?s)^( *)"((?:[^"]|"")*)"(.*)$'
 _SPECIAL_RE = "[\\x00-\\x20]*[+-]?(NaN|Infinity)[\\x00-\\x20]*"
 
 
@@ -589,8 +589,8 @@ def _sql_is_number(v: str) -> str:
 def _scan_sql(source: str) -> str:
     unquote = (
         f"lambda x: CASE WHEN regexp_matches(x, '{_QUOTED_RE}') THEN "
-        f"replace(regexp_extract(x, '{_QUOTED_RE}', 1), '\"\"', '\"') || "
-        f"regexp_extract(x, '{_QUOTED_RE}', 2) ELSE x END"
+        f"regexp_extract(x, '{_QUOTED_RE}', 1) || replace(regexp_extract(x, '{_QUOTED_RE}', 2), '\"\"', '\"') || "
+        f"regexp_extract(x, '{_QUOTED_RE}', 3) ELSE x END"
     )
     return f"""SELECT line_id, source_file, line_no, text, fields, CAST(len(fields) AS INTEGER) AS field_count
 FROM (

@@ -107,7 +107,7 @@ def split_header_text(text: str) -> list[str]:
                 quoted = False
             else:
                 cur.append(ch)
-        elif ch == '"' and not cur:
+        elif ch == '"' and all(c == " " for c in cur):
             quoted = True
         elif ch == ",":
             out.append("".join(cur))

@@ -10,7 +10,7 @@ from grovecart.functions.cells import csv_fields
 
 
 def python_fields(line: str) -> list[str]:
-    """Fields split at commas; a field starting with a quote runs to its closing
+    """Fields split at commas; a field starting with a quote, spaces before it or not, runs to its closing
     quote (a doubled quote inside stands for one), keeping any tail up to the next
     comma. A quote that is never closed is ordinary text."""
     out, i, n = [], 0, len(line)
@@ -18,8 +18,11 @@ def python_fields(line: str) -> list[str]:
         end = line.find(",", i)
         end = n if end < 0 else end
         value = line[i:end]
-        if i < n and line[i] == '"':
-            j, closed = i + 1, None
+        quote = i
+        while quote < n and line[quote] == " ":
+            quote += 1
+        if quote < n and line[quote] == '"':
+            j, closed = quote + 1, None
             while j < n:
                 if line[j] == '"':
                     if j + 1 < n and line[j + 1] == '"':
@@ -31,7 +34,7 @@ def python_fields(line: str) -> list[str]:
             if closed is not None:
                 tail_end = line.find(",", closed + 1)
                 tail_end = n if tail_end < 0 else tail_end
-                value = line[i + 1 : closed].replace('""', '"') + line[closed + 1 : tail_end]
+                value = line[i:quote] + line[quote + 1 : closed].replace('""', '"') + line[closed + 1 : tail_end]
                 end = tail_end
         out.append(value)
         if end >= n:
