@@ -62,18 +62,18 @@ def categorical_cells(
 
 
 def cell_summary(
-    rows: DataFrame, header: Header, categorical: tuple[str, ...] | list[str] = ()
+    rows: DataFrame, header: Header, categorical: tuple[str, ...] | list[str] = (), classes: bool = True
 ) -> DataFrame:
     """One aggregation that types every cell: ``col_idx, col_name, kind, tok, cells, first_line_id``.
 
     ``kind`` is ``token`` (with ``tok`` the verbatim value, null cells as
-    ``''``), ``number`` or ``nonfinite`` (NaN or an infinity). Label cells and
-    cells of columns listed in ``categorical`` are always tokens. The result has
+    ``''``), ``number`` or ``nonfinite`` (NaN or an infinity). Cells of columns listed
+    in ``categorical`` are always tokens, and so are label cells if they name ``classes``. The result has
     one row per distinct token plus at most two per column, so the dictionary,
     the mixed-type check and the non-finite check all read this small table
     instead of the cells.
     """
-    forced = sorted({header.names.index(c) for c in categorical} | {header.width - 1})
+    forced = sorted({header.names.index(c) for c in categorical} | ({header.width - 1} if classes else set()))
     cells = long_cells(rows, header)
     v = parse_number(F.col("value"))
     is_tok = F.col("col_idx").isin(forced) | v.isNull()

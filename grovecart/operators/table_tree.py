@@ -125,21 +125,25 @@ class TableTree:
         """Encode rows and predict their classes."""
         return self.predict(encoded(rows, self.profile))
 
-    def save(self, spark: SparkSession, path: str) -> "TableTree":
-        """Save tree, dictionary and profile under ``path`` (replacing them)."""
-        self.tree.write().overwrite().save(f"{path}/tree")
-        self.profile.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+    def save(self, spark: SparkSession, path: str, mode: str = "overwrite") -> "TableTree":
+        """Save tree, dictionary and profile under ``path``, replacing them unless ``mode`` is ``error``."""
+        writer = self.tree.write()
+        (writer.overwrite() if mode == "overwrite" else writer).save(f"{path}/tree")
+        self.profile.dictionary.write.mode(mode).parquet(f"{path}/dictionary")
         profile = spark.createDataFrame([(self.profile.to_json(),)], "value string")
-        profile.coalesce(1).write.mode("overwrite").text(f"{path}/profile")
+        profile.coalesce(1).write.mode(mode).text(f"{path}/profile")
         self.path = path
         return self
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TableTree":
         """Reload a saved model with its dictionary and profile."""
-        dictionary = spark.read.parquet(f"{path}/dictionary")
-        profile = Profile.from_json(spark.read.text(f"{path}/profile").first().value, dictionary)
-        return cls(profile, DecisionTreeClassificationModel.load(f"{path}/tree"), path)
+        return cls(load_profile(spark, path), DecisionTreeClassificationModel.load(f"{path}/tree"), path)
+
+
+def load_profile(spark: SparkSession, path: str) -> Profile:
+    """The profile saved beside a tree, with its dictionary."""
+    return Profile.from_json(spark.read.text(f"{path}/profile").first().value, spark.read.parquet(f"{path}/dictionary"))
 
 
 def fit_table_tree(
