@@ -4,16 +4,18 @@ item, how rules hold later, and what to suggest to each customer.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovecart.operators import itemsets as fim
 from grovecart.operators.grouped_rules import rules_by_group
+from grovecart.operators.itemset_updates import ItemsetState, deliver
 from grovecart.operators.rule_use import top_rules_by_lift, triggered_rules
 from grovecart.plans.baskets import PURCHASE_ITEM_RULES_SQL, purchase_item_rules, rules_sql, till_baskets
-from grovecart.session import reliable, table
+from grovecart.session import new_output_dir, reliable, table
 
 
 def basket_rules_by_store(
@@ -101,6 +103,45 @@ def customer_item_recommendations(
     )
 
 
+def run_week(
+    spark: SparkSession, purchases: DataFrame, week: date, previous: ItemsetState | None, state_dir: str,
+    min_support: float = 0.01, min_freq: int = 5,
+) -> ItemsetState:
+    """Take in the scans received in the week from Monday ``week`` on; its state goes to a folder of that name."""
+    start, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (week, week + timedelta(days=7)))
+    received = F.col("received_at").cast("timestamp_ntz")
+    scans = purchases.where((received >= start) & (received < end)).select("basket_id", F.col("item_code").alias("item"))
+    return deliver(spark, previous, scans, f"{state_dir}/{week.isoformat()}", min_support, min_freq)
+
+
+def weekly_itemset_changes(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, min_support: float = 0.01, min_freq: int = 5
+) -> DataFrame:
+    """Which itemsets became frequent, and which ceased to be, with each week's delivery of till scans.
+
+    Weeks are taken in one after the other, each from the state that the week before left in ``state_dir``.
+    """
+    purchases = table(spark, tables_dir, "purchases")
+    state_dir = state_dir or new_output_dir(spark, "weekly-itemsets")
+    monday = F.date_trunc("week", "received_at").cast("date").alias("week")
+    weeks = sorted(r.week for r in purchases.select(monday).distinct().collect())
+    state, turned = None, []
+    for week in weeks:
+        state = run_week(spark, purchases, week, state, state_dir, min_support, min_freq)
+        sets = state.sets(spark).where("frequent <> was_frequent")
+        turned.append(
+            sets.select(
+                F.lit(week).alias("week"),
+                "items",
+                F.when(F.col("frequent"), "entered").otherwise("left").alias("change"),
+                "freq",
+                F.lit(state.baskets).cast("bigint").alias("baskets"),
+            )
+        )
+    none = spark.createDataFrame([], "week date, items array<string>, change string, freq bigint, baskets bigint")
+    return reduce(DataFrame.union, turned, none)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 RULE_LIFT_REPORT_SQL = f"""
