@@ -10,9 +10,9 @@ from __future__ import annotations
 
 def all_sql() -> dict[str, str]:
     """Job name to reference SQL."""
-    from grovecart.plans import baskets, census, planted, points, tills
+    from grovecart.plans import baskets, census, patterns, planted, points, tills
 
     out: dict[str, str] = {}
-    for module in (baskets, census, planted, points, tills):
+    for module in (baskets, census, patterns, planted, points, tills):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out

@@ -14,6 +14,7 @@ from grovecart.operators import itemsets as fim
 from grovecart.operators.grouped_rules import rules_by_group
 from grovecart.operators.itemset_updates import ItemsetState, deliver
 from grovecart.operators.rule_use import top_rules_by_lift, triggered_rules
+from grovecart.operators.significance import with_p_value, with_q_value
 from grovecart.plans.baskets import PURCHASE_ITEM_RULES_SQL, purchase_item_rules, rules_sql, till_baskets
 from grovecart.session import new_output_dir, reliable, table
 
@@ -41,6 +42,32 @@ def rule_lift_report(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     )
 
 
+def dated_baskets(spark: SparkSession, tables_dir: str, split_at: datetime) -> DataFrame:
+    """``items`` of each till basket, and whether its first scan came before ``split_at`` (``early``)."""
+    scans = table(spark, tables_dir, "purchases")
+    early = F.min("scanned_at").cast("timestamp_ntz") < F.lit(split_at.isoformat()).cast("timestamp_ntz")
+    baskets = scans.groupBy("basket_id").agg(F.array_sort(F.collect_set("item_code")).alias("items"), early.alias("early"))
+    return reliable(baskets, "dated-baskets")
+
+
+def rules_on_later_baskets(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Rules of the early baskets, with how many later ones hold the antecedent and the whole rule.
+
+    ``antecedent, consequent, confidence, late_baskets, late_union``.
+    """
+    mined, found = fim.mine_rules(baskets.where("early"), min_support, min_confidence)
+    rules = reliable(found.select("antecedent", "consequent", "confidence"), "early-rules")
+    later = triggered_rules(
+        baskets.where("NOT early").select("items"), rules, fim.single_item_counts(mined.itemsets)
+    )
+    outcomes = later.groupBy("antecedent", "consequent").agg(
+        F.count("*").alias("late_baskets"),
+        F.count_if(F.array_contains("items", F.get("consequent", F.lit(0)))).alias("late_union"),
+    )
+    joined = rules.join(outcomes, ["antecedent", "consequent"], "left")
+    return joined.fillna(0, ["late_baskets", "late_union"])
+
+
 def rule_backtest(
     spark: SparkSession,
     tables_dir: str,
@@ -53,30 +80,37 @@ def rule_backtest(
     A basket belongs to the time of its first scan. A rule whose antecedent no later basket holds has
     no later confidence and doesn't hold.
     """
-    scans = table(spark, tables_dir, "purchases")
-    baskets = reliable(
-        scans.groupBy("basket_id").agg(
-            F.array_sort(F.collect_set("item_code")).alias("items"),
-            (F.min("scanned_at").cast("timestamp_ntz") < F.lit(split_at.isoformat()).cast("timestamp_ntz")).alias(
-                "early"
-            ),
-        ),
-        "dated-baskets",
+    rules = rules_on_later_baskets(dated_baskets(spark, tables_dir, split_at), min_support, min_confidence)
+    return rules.withColumn("late_confidence", F.try_divide("late_union", "late_baskets")).withColumn(
+        "holds", F.coalesce(F.col("late_confidence") >= min_confidence, F.lit(False))
     )
-    mined, found = fim.mine_rules(baskets.where("early"), min_support, min_confidence)
-    rules = reliable(found.select("antecedent", "consequent", "confidence"), "early-rules")
-    later = triggered_rules(
-        baskets.where("NOT early").select("items"), rules, fim.single_item_counts(mined.itemsets)
-    )
-    outcomes = later.groupBy("antecedent", "consequent").agg(
-        F.count("*").alias("late_baskets"),
-        F.count_if(F.array_contains("items", F.get("consequent", F.lit(0)))).alias("late_union"),
+
+
+def rule_significance(
+    spark: SparkSession,
+    tables_dir: str,
+    split_at: datetime = datetime(2026, 5, 24),
+    min_support: float = 0.005,
+    min_confidence: float = 0.2,
+    false_share: float = 0.05,
+) -> DataFrame:
+    """Test rules of the baskets before ``split_at`` on the later ones.
+
+    A rule is significant if its antecedent and consequent meet in later baskets more often than chance
+    explains, with at most a share of ``false_share`` false ones expected among all rules found significant.
+    """
+    baskets = dated_baskets(spark, tables_dir, split_at)
+    late = baskets.where("NOT early")
+    total = late.count()
+    rules = rules_on_later_baskets(baskets, min_support, min_confidence).drop("confidence")
+    items = late.select(F.explode("items").alias("item")).groupBy(F.array("item").alias("consequent"))
+    counted = rules.join(items.agg(F.count("*").alias("late_consequent")), "consequent", "left").fillna(0, ["late_consequent"])
+    tests = counted.select(
+        "*", F.lit(total).alias("total"), F.col("late_consequent").alias("marked"), F.col("late_baskets").alias("drawn"), F.col("late_union").alias("found")
     )
-    return (
-        rules.join(outcomes, ["antecedent", "consequent"], "left")
-        .fillna(0, ["late_baskets", "late_union"])
-        .withColumn("late_confidence", F.try_divide("late_union", "late_baskets"))
-        .withColumn("holds", F.coalesce(F.col("late_confidence") >= min_confidence, F.lit(False)))
+    return with_q_value(reliable(with_p_value(tests), "rule-tests")).select(
+        "antecedent", "consequent", "late_baskets", "late_consequent", "late_union", "p_value", "q_value",
+        (F.col("q_value") <= false_share).alias("significant"),
     )
 
 
