@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
+from grovecart.operators.rules import rules_by_join
 from grovecart.session import bounded_broadcast, new_output_dir, reliable
 
 RULE_COLUMNS = ("antecedent", "consequent", "freq_union", "confidence", "support", "lift")
@@ -78,15 +80,20 @@ def baskets_of_frequent_items(
 class MinedItemsets:
     """Result of one mining run.
 
-    ``itemsets`` has ``items`` (sorted by code point) and ``freq``. They and the model
-    read the stored mining output, so later steps never mine again.
+    ``itemsets`` has ``items`` (sorted by code point) and ``freq``. They read the stored mining output, so
+    later steps never mine again.
     """
 
-    model: FPGrowthModel
+    path: str
     itemsets: DataFrame
     n_baskets: int
     min_support: float
 
+    @cached_property
+    def model(self) -> FPGrowthModel:
+        """The fitted model, loaded when it is first asked for."""
+        return FPGrowthModel.load(self.path)
+
 
 def frequent_itemsets(
     baskets: DataFrame,
@@ -122,9 +129,9 @@ def frequent_itemsets(
         fp.fit(kept).save(path)
     finally:
         kept.unpersist()
-    model = FPGrowthModel.load(path)
-    itemsets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    return MinedItemsets(model, itemsets, n, min_support)
+    found = spark.read.parquet(f"{path}/data")
+    itemsets = found.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    return MinedItemsets(path, itemsets, n, min_support)
 
 
 def association_rules(mined: MinedItemsets, min_confidence: float = 0.6) -> DataFrame:
@@ -175,6 +182,6 @@ def mine_rules(
     min_confidence: float,
     num_partitions: int | None = None,
 ) -> tuple[MinedItemsets, DataFrame]:
-    """Mine itemsets and library rules in one call."""
+    """Mine itemsets and derive their rules, the same as :func:`association_rules`, by joins."""
     mined = frequent_itemsets(baskets, min_support, num_partitions)
-    return mined, association_rules(mined, min_confidence)
+    return mined, with_rule_measures(rules_by_join(mined.itemsets, min_confidence), mined.itemsets, mined.n_baskets)
