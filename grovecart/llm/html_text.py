@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +44,14 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+#: Cells are padded to the width of their column, but no further than this. Longer ones stay whole.
+COLUMN_WIDTH = 40
+#: Rows that alignment would make this many times as long as their text have each cell on lines of its own.
+PADDING = 20
+#: Lists inside more lists than this aren't indented further.
+INDENTED_LISTS = 20
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -83,18 +92,54 @@ class Flow:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
+@dataclass
+class Cell:
+    """Text of a table cell and the columns and rows that it spans."""
+
+    text: str
+    columns: int
+    rows: int
+
+
+def span(value: str | None, most: int) -> int:
+    """A ``colspan`` or ``rowspan``; 1 unless it is a number from 1 to what HTML allows."""
+    return min(int(value), most) or 1 if value and value.isdecimal() and len(value) < 10 else 1
+
+
+def placed(rows: list[list[Cell]]) -> list[dict[int, str]]:
+    """The column at which each cell of each row begins, past those that earlier cells span."""
+    until: dict[int, int] = {}  # row from which a column is free again
+    found = []
+    for number, row in enumerate(rows):
+        at, cells = 0, {}
+        for cell in row:
+            while until.get(at, 0) > number:
+                at += 1
+            cells[at] = cell.text
+            if cell.rows > 1:
+                until.update(dict.fromkeys(range(at, at + cell.columns), number + cell.rows))
+            at += cell.columns
+        found.append(cells)
+    return found
+
+
+def aligned(rows: list[list[Cell]]) -> str:
     """Rows of cells as lines, each column as wide as its widest line."""
-    cells = [[cell.split("\n") for cell in row] for row in rows if row]
-    widths: list[int] = []
+    cells = [{at: text.split("\n") for at, text in row.items()} for row in placed(rows) if row]
+    widths: dict[int, int] = {}
     for row in cells:
-        for k, cell in enumerate(row):
-            widths[k : k + 1] = [max([*widths[k : k + 1], *map(len, cell)])]
-    lines = []
+        for at, parts in row.items():
+            widths[at] = max(widths.get(at, 0), min(COLUMN_WIDTH, max(map(len, parts))))
+    columns, lines = sorted(widths), []
+    ends = dict(zip(columns, accumulate(widths[at] + 2 for at in columns)))
     for row in cells:
-        for k in range(max(map(len, row))):
-            parts = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(parts).rstrip())
+        height, last = max(map(len, row.values())), max(row)
+        if height * ends[last] > PADDING * (100 + sum(len(part) + 1 for parts in row.values() for part in parts)):
+            lines += [part for parts in row.values() for part in parts if part]
+            continue
+        for k in range(height):
+            shown = ((row[at][k] if at in row and k < len(row[at]) else "").ljust(widths[at]) for at in columns if at <= last)
+            lines.append("  ".join(shown).rstrip())
     return "\n".join(lines)
 
 
@@ -106,9 +151,11 @@ class Page(HTMLParser):
         self.open: list[str] = []
         self.count: dict[str, int] = {}  # of open elements by name
         self.flows = [Flow()]
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[list[Cell]]] = []
+        self.spans: list[tuple[int, int]] = []  # of the open cells
         self.marks: list[int | None] = []  # next number of each open list; None: bullets
-        self.hidden = 0  # depth of the outermost hidden element, from 1
+        self.hidden = 0  # depth of the outermost element that isn't displayed, from 1
+        self.unseen = [False]  # whether text is invisible, for each open element; this one passes down
         self.pre_begins = False  # right after the tag, where a line feed doesn't count
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -132,7 +179,10 @@ class Page(HTMLParser):
         self.count[tag] = self.count.get(tag, 0) + 1
         self.pre_begins = tag == "pre"
         own = dict(attrs)
-        if not self.hidden and (tag in HIDDEN or "hidden" in own or _INVISIBLE.search(own.get("style") or "")):
+        style = own.get("style") or ""
+        seen = _VISIBILITY.search(style)
+        self.unseen.append(seen[1].lower() != "visible" if seen else self.unseen[-1])
+        if not self.hidden and (tag in HIDDEN or "hidden" in own or _NOT_DISPLAYED.search(style)):
             self.hidden = len(self.open)
         if self.hidden:
             return
@@ -146,6 +196,8 @@ class Page(HTMLParser):
             self.rows[-1].append([])
         if tag == "li" or tag in ("td", "th") and self.rows:
             self.flows.append(Flow())
+        if tag in ("td", "th"):
+            self.spans.append((span(own.get("colspan"), 1000), span(own.get("rowspan"), 65534)))
 
     def end_head(self) -> None:
         if self.open and self.open[-1] == "head":
@@ -170,6 +222,7 @@ class Page(HTMLParser):
     def leave(self, tag: str) -> str:
         hidden, depth = self.hidden, len(self.open)
         self.open.pop()
+        self.unseen.pop()
         self.count[tag] -= 1
         if hidden:
             self.hidden = 0 if hidden == depth else hidden
@@ -181,12 +234,15 @@ class Page(HTMLParser):
             if number is not None:
                 self.marks[-1] = number + 1
             if text:
-                self.flows[-1].feed(mark + text.replace("\n", "\n" + " " * len(mark)), exact=True)
-        elif tag in ("td", "th") and self.rows:
-            text = self.flows.pop().text()
-            if not self.rows[-1]:
-                self.rows[-1].append([])
-            self.rows[-1][-1].append(text)
+                indent = " " * len(mark) if self.count["li"] < INDENTED_LISTS else ""
+                self.flows[-1].feed(mark + text.replace("\n", "\n" + indent), exact=True)
+        elif tag in ("td", "th"):
+            spans = self.spans.pop()
+            if self.rows:
+                text = self.flows.pop().text()
+                if not self.rows[-1]:
+                    self.rows[-1].append([])
+                self.rows[-1][-1].append(Cell(text, *spans))
         elif tag == "pre":
             self.flows[-1].drop_last_feed()
         elif tag in ("ul", "ol", "menu"):
@@ -205,7 +261,7 @@ class Page(HTMLParser):
             data = data.replace("\r\n", "\n").replace("\r", "\n")
             data = data.removeprefix("\n") if self.pre_begins else data
         self.pre_begins = False
-        if not self.hidden:
+        if not self.hidden and not self.unseen[-1]:
             self.flows[-1].feed(data, exact)
 
     def text(self) -> str:

@@ -5,6 +5,8 @@ from collections import Counter
 
 from tokenizers import Tokenizer
 
+import pytest
+
 from grovecart.llm import html_text, revisits
 from grovecart.llm.components import components
 from grovecart.llm.token_rollup import TokenLedger, corpus_token_totals, with_token_counts
@@ -129,3 +131,35 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     expected = {k: 0 for k in range(41)} | {k: 100 for k in range(100, 150)} | {k: 200 for k in (200, 201, 202)}
     assert found == expected
+
+
+def test_cells_stand_under_their_column_whatever_spans_above():
+    table = (
+        "<table><tr><th rowspan=2>City<th colspan=2>Sales<th>Note<tr><td>May<td>June<td>x"
+        "<tr><td>Rome<td>10<td>20<td>y<tr><td colspan=3>Total<td>z</table>"
+    )
+    assert html_text.visible_text(table) == (
+        "City   Sales        Note\n       May    June  x\nRome   10     20    y\nTotal               z"
+    )
+
+
+def test_visible_parts_of_invisible_elements_are_shown():
+    page = "<div style='visibility: hidden'>a<p>b</p><p style='visibility:visible'>c <b>d</b></p>e</div>f"
+    assert html_text.visible_text(page) == "c d\n\nf"
+    assert html_text.visible_text("<div style='display:none'>a<p style='display:block;visibility:visible'>b</p></div>c") == "c"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<table><tr><td>" + "long " * 10_000 + "<td>x" + "<tr><td>a<td>b" * 3000 + "</table>",
+        "<table><tr>" + "<td>x" * 1000 + "<td>" + "y<br>" * 1000 + "</table>",
+        "<table>" + "<tr><td colspan=1000>a<td colspan=1000 rowspan=9>b" * 500 + "</table>",
+        "<ul><li>a" * 2000,
+    ],
+)
+def test_text_stays_in_proportion_to_the_page(page):
+    text = html_text.visible_text(page)
+    assert len(text) < 25 * len(page)
+    shown = Counter(re.sub("<[^>]*>", " ", page).split())
+    assert Counter(text.replace("- ", " ").split()) == shown
