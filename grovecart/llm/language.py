@@ -21,34 +21,65 @@ from grovecart.llm.textblocks import Block, blocks
 from grovecart.session import table
 
 UNKNOWN = "und"
-#: Contexts of three bytes that are kept, most frequent first. Others use their last two bytes.
-LONG_CONTEXTS = 8192
+#: Bytes of the longest context.
+ORDER = 3
 
 
 @dataclass
-class ContextCosts:
-    """Bits for each byte after each context, per language.
+class ByteCosts:
+    """What a language's learned texts say about the next byte, for contexts of one length.
 
-    ``symbol`` numbers the bytes (0: never learned), ``node`` maps the last three
-    symbols to their longest kept context, and ``bits`` has a row of costs, one for
-    each language, at ``node * symbols + symbol``.
+    ``grams`` are the contexts with a byte that followed, as numbers in ascending order, and ``bits`` what
+    that byte costs. ``contexts`` and ``escapes`` are the contexts alone and what any other byte costs there
+    before it is looked up in the next shorter context.
     """
 
-    languages: list[str]
-    symbol: np.ndarray
-    node: np.ndarray
+    grams: np.ndarray
     bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+def found_in(table_: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key in an ascending table that isn't empty, and whether it is there."""
+    at = np.minimum(np.searchsorted(table_, keys), len(table_) - 1)
+    return at, table_[at] == keys
+
+
+@dataclass
+class ContextCosts:
+    """The context trees of all languages; their size follows that of the texts they were learned from."""
+
+    languages: list[str]
+    orders: list[list[ByteCosts]]  # for each language, from the longest context to none
+
+    def of_grams(self, grams: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each gram after the bytes before it, for each language."""
+        bits = np.zeros((len(grams), len(self.languages)), np.float32)
+        for k, orders in enumerate(self.orders):
+            left = np.arange(len(grams))
+            for order, costs in zip(range(ORDER, -1, -1), orders):
+                short = grams[left] & np.uint32((1 << 8 * (order + 1)) - 1)
+                at, seen = found_in(costs.grams, short)
+                bits[left[seen], k] += costs.bits[at[seen]]
+                left, short = left[~seen], short[~seen]
+                at, known = found_in(costs.contexts, short >> np.uint32(8))
+                bits[left[known], k] += costs.escapes[at[known]]
+            bits[left, k] += 8
+        return bits
 
     def lengths(self, block: Block) -> np.ndarray:
         """Code length in bits of each text under each language."""
-        size = int(self.symbol.max()) + 1
-        line = self.symbol[10]
-        here = self.symbol[block.data]
-        one, two, three = (np.concatenate([np.full(k, line), here])[: len(here)] for k in (1, 2, 3))
-        # A text starts as if after line feeds, whatever stands before it in the block.
-        two[block.starts] = three[block.starts] = line
-        three[np.minimum(block.starts + 1, len(three) - 1)] = line
-        cost = self.bits[self.node[(three * size + two) * size + one] * size + here]
+        data = block.data.astype(np.uint32)
+        grams = data.copy()
+        for k in range(1, ORDER + 1):
+            before = np.concatenate([np.full(k, 10, np.uint32), data[:-k]])[: len(data)]
+            # A text starts as if after line feeds, whatever stands before it in the block.
+            for ahead in range(k - 1):
+                before[np.minimum(block.starts + ahead, len(data) - 1)] = 10
+            grams |= before << np.uint32(8 * k)
+        distinct, which = np.unique(grams, return_inverse=True)
+        cost = self.of_grams(distinct)[which]
         total = np.zeros((block.rows, len(self.languages)))
         full = block.ends > block.starts
         if full.any():
@@ -57,54 +88,31 @@ class ContextCosts:
         return total
 
 
-def escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Costs in a context from its counts, with the costs in the shorter context.
+def byte_costs(grams: np.ndarray) -> ByteCosts:
+    """Costs from all grams of a language's texts.
 
-    The escape counts as often as there are distinct bytes after the context. A
-    context without counts costs what the shorter one does.
+    The escape counts as often as there are distinct bytes after the context.
     """
-    total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        seen, missed = np.log2((total + kinds) / counts), np.log2((total + kinds) / kinds) + shorter
-    return np.where(total == 0, shorter, np.where(counts > 0, seen, missed))
+    grams, counts = np.unique(grams, return_counts=True)
+    contexts, first = np.unique(grams >> np.uint32(8), return_index=True)
+    kinds = np.diff(np.append(first, len(grams)))
+    total = np.add.reduceat(counts, first) + kinds
+    bits = np.log2(np.repeat(total, kinds) / counts)
+    return ByteCosts(grams, bits.astype(np.float32), contexts, np.log2(total / kinds).astype(np.float32))
 
 
 def freeze(texts: pa.Array, labels: list[str]) -> ContextCosts:
-    """Count contexts in the labelled texts and turn them into costs."""
-    languages = sorted(set(labels))
-    parts: list[list[np.ndarray]] = [[] for _ in languages]
-    for text, label in zip(texts.cast(pa.binary()).to_pylist(), labels, strict=True):
-        parts[languages.index(label)].append(np.frombuffer(b"\n\n\n" + text + b"\n", np.uint8))
-    streams = [np.concatenate(p) for p in parts]
-    symbol = np.zeros(256, np.int64)
-    used = np.unique(np.concatenate([*streams, np.array([10], np.uint8)]))
-    symbol[used] = np.arange(1, len(used) + 1)
-    size = len(used) + 1
-    coded = [symbol[s] for s in streams]
-
-    bits = np.full((len(languages), size), 8.0)
-    for order in range(3):  # contexts of no, one and two bytes
-        counts = []
-        for c in coded:
-            at = np.zeros(len(c) - order, np.int64)
-            for k in range(order + 1):
-                at = at * size + c[k : len(c) - order + k]
-            counts.append(np.bincount(at, minlength=size ** (order + 1)).reshape(-1, size))
-        shorter = bits.reshape(len(languages), -1, size)
-        bits = escape(np.stack(counts), np.tile(shorter, (1, counts[0].shape[0] // shorter.shape[1], 1)))
-    longest = [((c[:-3] * size + c[1:-2]) * size + c[2:-1]) for c in coded]
-    found, often = np.unique(np.concatenate(longest), return_counts=True)
-    kept = np.sort(found[np.argsort(-often, kind="stable")[:LONG_CONTEXTS]])
-    node = np.tile(np.arange(size * size), size)
-    node[kept] = size * size + np.arange(len(kept))
-    counts = []
-    for c, at in zip(coded, longest, strict=True):
-        place = node[at] - size * size
-        counts.append(np.bincount((place * size + c[3:])[place >= 0], minlength=len(kept) * size).reshape(-1, size))
-    bits = np.concatenate([bits, escape(np.stack(counts), bits[:, kept % (size * size)])], 1)
-    return ContextCosts(
-        languages, symbol.astype(np.int32), node.astype(np.int32), np.ascontiguousarray(bits.reshape(len(languages), -1).T, np.float32)
-    )
+    """Count contexts in the labelled texts and turn them into costs, one language at a time."""
+    names, labels = sorted(set(labels)), np.array(labels, object)
+    orders = []
+    for name in names:
+        own = texts.filter(pa.array(labels == name)).cast(pa.binary())
+        data = np.frombuffer(b"".join(b"\n" * ORDER + text.as_py() + b"\n" for text in own), np.uint8).astype(np.uint32)
+        grams = data[ORDER:].copy()
+        for k in range(1, ORDER + 1):
+            grams |= data[ORDER - k : -k] << np.uint32(8 * k)
+        orders.append([byte_costs(grams & np.uint32((1 << 8 * (order + 1)) - 1)) for order in range(ORDER, -1, -1)])
+    return ContextCosts(names, orders)
 
 
 def train(docs: DataFrame, per_language: int = 400, max_chars: int = 50_000) -> ContextCosts | None:
@@ -116,31 +124,34 @@ def train(docs: DataFrame, per_language: int = 400, max_chars: int = 50_000) ->
 
 
 def identify(docs: DataFrame, costs: ContextCosts | None) -> DataFrame:
-    """All columns of ``docs`` with ``lang_pred`` and ``lang_score`` for the column ``text``.
+    """All columns of ``docs`` with ``lang_pred``, ``lang_score`` and ``lang_bits`` for the column ``text``.
 
     ``lang_score`` is the share of the chosen language among all, each weighted by
     the probability it gives to the text. A null text, one without any letter, or
     any text when nothing was learned, gets ``und`` and 0. Of languages with equal
-    cost the first by name is taken. Existing columns of those names are replaced.
+    cost the first by name is taken. ``lang_bits`` is what a byte of the text costs in
+    the chosen language, null for ``und``; from 8 on, no language fits the text. Existing columns of those names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(costs)  # bounded by LONG_CONTEXTS and 256 byte values
-    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    shared = docs.sparkSession.sparkContext.broadcast(costs)  # no larger than the texts learned from, which train bounds
+    results = ("lang_pred", "lang_score", "lang_bits")
+    kept = [c for c in docs.columns if c not in results]
     plain = docs.select(*[F.col(f"`{c}`") for c in kept])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(len(kept))):
                 letters = batch.column(len(kept) + 1).slice(block.first, block.rows).to_numpy(zero_copy_only=False)
-                names, score = np.full(block.rows, UNKNOWN, object), np.zeros(block.rows)
+                names, score, each = np.full(block.rows, UNKNOWN, object), np.zeros(block.rows), np.full(block.rows, np.nan)
                 if shared.value is not None:
                     bits = shared.value.lengths(block)
                     share = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
                     names = np.where(letters, np.array(shared.value.languages, object)[bits.argmin(1)], UNKNOWN)
                     score = np.where(letters, share, 0.0)
+                    each = np.where(letters, bits.min(1) / np.maximum(block.ends - block.starts, 1), np.nan)
                 own = [batch.column(k).slice(block.first, block.rows) for k in range(len(kept))]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(names, pa.string()), pa.array(score)], [*kept, "lang_pred", "lang_score"])
+                yield pa.RecordBatch.from_arrays([*own, pa.array(names, pa.string()), pa.array(score), pa.array(each, from_pandas=True)], [*kept, *results])
 
-    schema = plain.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
+    schema = plain.withColumns(dict(zip(results, (F.lit(""), F.lit(0.0), F.lit(None).cast("double"))))).schema
     folded = F.lower(F.col("text").cast("string"))
     has_letter = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
     return plain.select("*", folded.alias("_folded"), has_letter.alias("_letters")).mapInArrow(run, schema)

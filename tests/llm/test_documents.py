@@ -1,16 +1,19 @@
 """Operators on documents, on small made-up rows with nulls, repeats and extra columns."""
 
 import hashlib
+import math
 import os
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from grovecart.llm import contamination, language, near_duplicates, packing, quality_rules, quality_trees, repeated_passages
+from grovecart.llm.textblocks import blocks
 from grovecart.llm.tokens import tokenizer_path
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, k1 int, words string"
@@ -72,13 +75,39 @@ def test_quality_models_hold_on_rows_they_never_saw(spark, sf001):
 def test_language_is_learned_from_texts_alone(spark, sf001, docs):
     found = language.document_languages(spark, sf001).where("held_out")
     joined = found.join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id").where("lang IS NOT NULL")
-    assert joined.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.95
+    right = joined.groupBy("lang").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int")).alias("share")).collect()
+    assert len(right) == 4 and all(r.share > 0.95 for r in right)
     own = language.identify(docs, language.train(docs))
-    assert own.columns == [*docs.columns, "lang_pred", "lang_score"]
+    assert own.columns == [*docs.columns, "lang_pred", "lang_score", "lang_bits"]
     assert [r.lang_pred for r in own.collect()][:3] == ["und"] * 3
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_costs_are_those_of_a_plain_context_tree():
+    learned = {"aa": [b"abab abba", b"aab"], "zz": [b"zyx zyx"]}
+    texts, labels = zip(*((t.decode(), k) for k, own in learned.items() for t in own))
+    costs = language.freeze(pa.array(texts), list(labels))
+
+    def bits(name, context, byte):
+        if context is None:
+            return 8
+        stream = [b"\n\n\n" + t + b"\n" for t in learned[name]]
+        size = len(context)
+        after = [s[k] for s in [b"".join(stream)] for k in range(3, len(s)) if s[k - size : k] == context]
+        shorter = context[1:] if context else None
+        if not after:
+            return bits(name, shorter, byte)
+        total = len(after) + len(set(after))
+        return math.log2(total / after.count(byte)) if byte in after else math.log2(total / len(set(after))) + bits(name, shorter, byte)
+
+    asked = ["abba zyx", "", "a", "\n", "é?", "zz"]
+    for block in blocks(pa.array(asked)):
+        for text, found in zip(asked, costs.lengths(block)):
+            data = b"\n\n\n" + text.encode()
+            for name, total in zip(costs.languages, found):
+                assert total == pytest.approx(sum(bits(name, data[k - 3 : k], data[k]) for k in range(3, len(data))), rel=1e-5)
+
+
 def test_packing_gives_back_every_id_once(docs):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     special = docs.union(docs.limit(1).withColumn("text", F.lit("A<|endoftext|>b, don't. <|ENDOFTEXT|>")))
@@ -190,6 +219,36 @@ def test_empty_tables_pass_every_stage(spark, docs, sf0001):
         assert name == "packing" or out.columns == docs.columns
 
 
+def test_texts_that_fit_no_language_are_rejected(spark, docs, sf0001):
+    known = docs.where("doc_id <> 8").withColumn("lang", F.when(F.length("text") > 100, "en"))
+    foreign = known.limit(1).select(F.lit(77).cast("bigint").alias("doc_id"), F.lit("漢字仮名交じり文の例").alias("text"), F.lit(None).cast("string").alias("lang"), *known.columns[3:])
+    both = known.union(foreign).cache()
+    kept = corpus_pipeline.known_languages(spark, both, sf0001)
+    assert kept.columns == docs.columns
+    assert 77 not in {r.doc_id for r in kept.collect()}
+    assert kept.count() == both.where(r"text RLIKE '\\p{L}'").count() - 1
+    assert corpus_pipeline.known_languages(spark, both, sf0001, ("de",)).count() == 0
+
+
+def test_finished_stages_are_not_run_again(spark, docs, scratch, monkeypatch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    ran = []
+
+    def stage(name, fails=False):
+        def run(spark, docs, sf_dir):
+            ran.append(name)
+            if fails and ran.count(name) == 1:
+                raise RuntimeError("an executor was lost")
+            return docs.where("doc_id > 2")
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one"), stage("two", fails=True), stage("three")])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, scratch, f"{scratch}/out")
+    assert corpus_pipeline.run(spark, scratch, f"{scratch}/out").count() == docs.where("doc_id > 2").count()
+    assert ran == ["one", "two", "two", "three"]
+
+
 def test_stages_keep_clean_documents_and_columns(spark, docs, sf0001):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
