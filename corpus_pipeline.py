@@ -7,22 +7,34 @@ storage, and all but the last return the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grovecart.llm import contamination, language, near_duplicates, packing, repeated_passages
 from grovecart.llm.tokens import tokenizer_path
-from grovecart.session import new_output_dir, table
+from grovecart.session import is_written, new_output_dir, table
 
 
-def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and those without letters.
+#: A text that takes this many bits a byte in every language is in none of them: plain bytes take as many.
+NO_LANGUAGE_BITS = 8
 
-    The languages are learned from the documents' own ``lang`` values. Without any, all
-    documents with letters stay.
+
+def known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Keep documents in a language that the documents' own ``lang`` values teach, or only in ``languages``.
+
+    Null texts and those without letters go, as do texts that fit no language: encoded data, or a
+    script that no labelled document has. Without any ``lang`` value, all documents with letters stay.
     """
     costs = language.train(docs)
-    found = language.identify(docs, costs)
-    kept = found.where(found["lang_pred"] != language.UNKNOWN) if costs else docs.where(r"text RLIKE '\\p{L}'")
-    return kept.select(*docs.columns)
+    if not costs:
+        return docs.where(r"text RLIKE '\\p{L}'")
+    # Under names of their own, so that columns of ``docs`` may have the names of the results.
+    numbered = docs.select(F.struct("*").alias("doc"), "text")
+    found = language.identify(numbered, costs).where(F.col("lang_bits") < NO_LANGUAGE_BITS)
+    if languages:
+        found = found.where(F.col("lang_pred").isin(*languages))
+    return found.select("doc.*")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +67,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; returns the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table; returns the packed pieces.
+
+    Each stage is written under ``folder``. Stages that an earlier run with the same folder finished
+    aren't run again.
+    """
     docs = table(spark, sf_dir, "documents")
-    folder = new_output_dir(spark, "pipeline")
+    folder = folder or new_output_dir(spark, "pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not is_written(spark, f"{folder}/{name}"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

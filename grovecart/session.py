@@ -47,6 +47,12 @@ def reliable(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
