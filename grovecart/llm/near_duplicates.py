@@ -28,8 +28,8 @@ from grovecart.session import reliable, table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COORDINATES = 32
-#: Of pairs exactly as similar as asked for, 1 in 30,000 agrees in fewer coordinates; of closer ones, hardly any.
-MIN_MATCHES = 16
+#: Of pairs exactly as similar as asked for, 1 in 50 million agrees in fewer coordinates; of closer ones, hardly any.
+MIN_MATCHES = 12
 #: Members of a group that one task compares. Larger groups are split.
 GROUP_ROWS = 1500
 #: Shingles are counted in two to this power of slots.
