@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 
@@ -212,6 +213,48 @@ def test_benchmark_passages(spark, docs):
     assert contamination.find_passages(docs, benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_changed_benchmark_passages_are_near(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{k}" for k in range(300)]
+    item = " ".join(rng.sample(vocabulary, 13))
+    longer = " ".join(rng.sample(vocabulary, 20))
+    texts, expected = [], []
+    for name, passage in (("1", item), ("2", longer)):
+        own = passage.split()
+        for k in range(len(own)):
+            changes = [own[:k] + ["changed"] + own[k + 1 :], own[:k] + ["added"] + own[k:], own[:k] + own[k + 1 :]]
+            for changed in changes:
+                around = [rng.sample(vocabulary, 30) for _ in range(2)]
+                texts.append(" ".join([*around[0], *changed, *around[1]]))
+                expected.append(name)
+    texts += [" ".join(rng.sample(vocabulary, 60)) for _ in range(50)]
+    benchmark = spark.createDataFrame([(1, item), (2, longer)], "item_id int, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = [r for r in contamination.find_passages(docs, benchmark).orderBy("id").collect()]
+    for r, name in zip(found, expected):
+        assert name in r.near_items + r.exact_items, r
+    assert not any(r.near_items + r.exact_items for r in found[len(expected) :])
+
+
+def test_hits_equal_a_plain_search(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice("ab" if k % 2 else "abcdefgh") for _ in range(rng.randint(0, 40))) for k in range(60)]
+    items = [" ".join(rng.choice("ab" if k % 2 else "abcdefgh") for _ in range(rng.randint(1, 7))) for k in range(12)]
+    benchmark = spark.createDataFrame([(k, t) for k, t in enumerate(items)], "item_id int, text string")
+    found = contamination.find_passages(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), benchmark, 4).orderBy("id").collect()
+    for r in found:
+        own, hit, names = r.text.split(), set(), set()
+        for name, item in enumerate(items):
+            item = item.split()
+            width = min(4, len(item))
+            windows = {tuple(item[k : k + width]) for k in range(len(item) - width + 1)}
+            for k in range(len(own) - width + 1):
+                if tuple(own[k : k + width]) in windows:
+                    hit |= set(range(k, k + width))
+                    names.add(str(name))
+        assert (r.n_words, r.n_hit, r.exact_items) == (len(own), len(hit), sorted(names))
+
+
 def test_empty_tables_pass_every_stage(spark, docs, sf0001):
     for name, stage in corpus_pipeline.STAGES:
         out = stage(spark, docs.limit(0), sf0001)
