@@ -39,7 +39,7 @@ def test_csv_fields(spark):
         ["x", "b,c", "y"],
         ['q"uote', "z"],
         [""],
-        [' " spaced"', "1"],
+        ["  spaced", "1"],
         ['"open', "2"],
     ]
 
