@@ -136,8 +136,8 @@ def category_dictionary(distinct: DataFrame) -> DataFrame:
     return numbered(distinct, "col_idx", "value")
 
 
-def numbered(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``code``, which numbers the values of each key from 0 in ascending order.
+def numbered(rows: DataFrame, key: str, value: str, kind: str = "int") -> DataFrame:
+    """Add ``code`` of type ``kind``, which numbers the values of each key from 0 in ascending order.
 
     Rows are sorted over all tasks at once. Each task numbers its own share, and what
     the tasks before it hold of a key is added, so no key is sorted in one task.
@@ -148,7 +148,7 @@ def numbered(rows: DataFrame, key: str, value: str) -> DataFrame:
     shares = placed.groupBy(key, "_part").agg(F.min("_at").alias("first"), F.count("*").alias("n"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     shift = shares.select(key, "_part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("_shift"))
-    code = (F.col("_at") + F.col("_shift")).cast("int")
+    code = (F.col("_at") + F.col("_shift")).cast(kind)
     return placed.join(shift, [key, "_part"]).select(*rows.columns, code.alias("code"))
 
 

@@ -24,6 +24,7 @@ from grovecart.functions.cells import six_places
 from grovecart.functions.split import is_train_row
 from grovecart.operators import encoding as enc
 from grovecart.operators import trees as tr
+from grovecart.operators.drift import column_drift
 from grovecart.operators.table_tree import (
     TableTree,
     encode_rows,
@@ -212,6 +213,15 @@ def unseen_category_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enc.unseen_category_tokens(rows, app_header, data.dictionary, data.profile.categorical_idx)
 
 
+def applicant_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column of the applicants lies from the rows that the census tree was trained on."""
+    data = census_data(spark, tables_dir)
+    rows, app_header = applicant_rows(spark, tables_dir, data.header)
+    train = data.valid.where(is_train_row(F.col("line_id")))
+    drift = column_drift(train, rows, app_header, data.profile.categorical_idx)
+    return drift.withColumnsRenamed({"earlier_cells": "training_cells", "later_cells": "applicant_cells"})
+
+
 # ---------------------------------------------------------------- encoding
 
 
@@ -697,6 +707,32 @@ SELECT a.col_idx, a.col_name, a.value, CAST(count(*) AS BIGINT) AS rows,
 FROM a JOIN ({_PROFILE}) p ON p.col_idx = a.col_idx AND p.is_categorical
 WHERE NOT EXISTS (SELECT 1 FROM ({_DICTIONARY}) d WHERE d.col_idx = a.col_idx AND d.value = a.value)
 GROUP BY a.col_idx, a.col_name, a.value"""
+_TRAINING = (
+    f"SELECT * FROM ({_VALID}) "
+    "WHERE (('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8))::UBIGINT % 100) < 70"
+)
+APPLICANT_DRIFT_SQL = f"""WITH kinds AS MATERIALIZED (
+  SELECT col_idx, col_name, is_categorical FROM ({_PROFILE}) WHERE NOT is_label
+),
+cells AS (
+  SELECT col_idx, value, {_sql_number('value')} AS x, 1 AS n1, 0 AS n2 FROM ({_long_sql(_TRAINING, _H, range(_LABEL))})
+  UNION ALL
+  SELECT col_idx, value, {_sql_number('value')} AS x, 0 AS n1, 1 AS n2 FROM ({_long_sql(_APPLICANTS, _A, range(_LABEL))})
+),
+counts AS (
+  SELECT col_idx, is_categorical, CASE WHEN is_categorical THEN coalesce(value, '') END AS word,
+         CASE WHEN NOT is_categorical THEN x END AS x, sum(n1) AS n1, sum(n2) AS n2
+  FROM cells JOIN kinds USING (col_idx) WHERE is_categorical OR isfinite(x) GROUP BY 1, 2, 3, 4
+),
+shares AS (
+  SELECT *, n1 / sum(n1) OVER c AS p1, n2 / sum(n2) OVER c AS p2,
+         sum(n1) OVER upto / sum(n1) OVER c AS c1, sum(n2) OVER upto / sum(n2) OVER c AS c2
+  FROM counts WINDOW c AS (PARTITION BY col_idx), upto AS (PARTITION BY col_idx ORDER BY x)
+)
+SELECT k.col_name, k.is_categorical, CAST(coalesce(sum(n1), 0) AS BIGINT) AS training_cells,
+       CAST(coalesce(sum(n2), 0) AS BIGINT) AS applicant_cells,
+       CASE WHEN k.is_categorical THEN sum(abs(p1 - p2)) / 2 ELSE max(abs(c1 - c2)) END AS distance
+FROM kinds k LEFT JOIN shares s USING (col_idx) GROUP BY k.col_name, k.is_categorical"""
 ENCODE_CLASS_LABEL_SQL = f"""SELECT v.line_id, CAST(d.code AS DOUBLE) AS label
 FROM ({_VALID}) v LEFT JOIN (SELECT value, code FROM ({_DICTIONARY}) WHERE col_idx = {_LABEL}) d
   ON d.value = v.income"""
@@ -745,6 +781,7 @@ REFERENCE_SQL = {
     "mixed_type_columns": MIXED_TYPE_COLUMNS_SQL,
     "nonfinite_numeric_cells": NONFINITE_NUMERIC_CELLS_SQL,
     "unseen_category_tokens": UNSEEN_CATEGORY_TOKENS_SQL,
+    "applicant_drift": APPLICANT_DRIFT_SQL,
     "encode_class_label": ENCODE_CLASS_LABEL_SQL,
     "encode_numeric_target": ENCODE_NUMERIC_TARGET_SQL,
     "train_test_split": TRAIN_TEST_SPLIT_SQL,

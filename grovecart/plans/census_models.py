@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from grovecart.functions.split import hash_fold, is_train_row
 from grovecart.operators import encoding as enc
+from grovecart.operators.importance import column_importance
 from grovecart.operators.number_tree import fit_number_tree, number_profile, squared_errors, target_last, with_target
 from grovecart.operators.table_tree import TableTree, encoded, feature_numbers, feature_vectors
 from grovecart.operators.tree_choice import cross_validate, pruned, wrong_rows
 from grovecart.operators.trees import tree_classifier
-from grovecart.plans.census import CensusData, census_data
+from grovecart.plans.census import CensusData, census_data, census_fit
 from grovecart.session import new_output_dir, reliable
 
 FOLDS = 3
@@ -115,3 +116,9 @@ def census_tree_pruning(spark: SparkSession, tables_dir: str, max_depth: int = 1
         rows,
         "stage string, nodes int, depth int, pruning_rows bigint, pruning_wrong bigint, test_rows bigint, test_wrong bigint, test_error double",
     )
+
+
+def census_column_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many more test rows the census tree gets wrong when one column's cells change rows."""
+    run = census_fit(spark, tables_dir)
+    return column_importance(run.model, run.test, F.md5(F.concat(F.lit("42:"), F.col("line_id").cast("string"))))
