@@ -35,7 +35,8 @@ def place(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]
 
     Pieces longer than a sequence first fill whole ones. The rest go from the most
     costly down into the cheapest sequence with room; where none has room for all of
-    a piece, it is cut to fill the emptiest. Only the last sequence can end up short.
+    a piece, it is cut to fill the emptiest. Several sequences can end up a little short, by
+    less than ``capacity`` together.
     """
     placed, count = [], 0
     for piece in np.flatnonzero(lengths >= capacity):
@@ -63,8 +64,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
     """Cut and pack the texts; one row for each piece, with its ids as little-endian 32-bit numbers.
 
     ``start`` counts the ids of its document before the piece, ``offset`` those of its
-    sequence. Each task packs what it reads, so nothing is shuffled and at most one
-    sequence per task stays short. A null or empty text is one closing id. Repeated
+    sequence. Each task packs what it reads, a block of texts at a time, so nothing is
+    shuffled. The sequences of a block lack fewer than ``capacity`` ids together. A null or empty text is one closing id. Repeated
     rows are packed as often as they come; other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
