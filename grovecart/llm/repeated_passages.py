@@ -5,7 +5,9 @@ Equal strings have to meet before they can be compared, so every string is assig
 to an anchor inside it, the short piece of it with the smallest hash: equal strings
 have equal anchors. The strings of one anchor overlap and form a stretch of text.
 Anchors that occur once drop out after counting. The stretches of the others are
-dealt by anchor, and all strings in them are sorted as suffixes.
+dealt by anchor, and all strings in them are sorted as suffixes. Stretches that are
+equal within one text, as in a long run of one letter, are marked on the spot, and
+only one of them is sent.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovecart.llm.suffix_sort import repeated_strings
-from grovecart.llm.textblocks import Block, blocks, mix, windows
+from grovecart.llm.textblocks import BLOCK_BYTES, Block, blocks, mix, windows
 from grovecart.session import reliable, table
 
 PASSAGE_BYTES = 200
@@ -58,23 +60,81 @@ def stretches(block: Block, length: int) -> tuple[np.ndarray, ...]:
     return block.row_of(first), first, last, own[new], hashes[own[new]]
 
 
+def segments(block: Block, length: int) -> Iterator[tuple[Block, int]]:
+    """The block, or a single long text in parts, each with the number of bytes before it.
+
+    Parts overlap so that every string of ``length`` bytes starts in exactly one of them.
+    """
+    if len(block.data) <= 2 * BLOCK_BYTES or block.rows > 1:
+        yield block, 0
+        return
+    text = block.data[block.starts[0] : block.ends[0]]
+    for before in range(0, len(text) - length + 1, BLOCK_BYTES):
+        part = text[before : before + BLOCK_BYTES + length - 1]
+        yield Block(block.first, part, np.array([0]), np.array([len(part)])), before
+
+
+def equal_stretches(
+    block: Block, row: np.ndarray, first: np.ndarray, last: np.ndarray, key: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which stretches equal an earlier one of their text, and which equal any other."""
+    later, any_ = np.zeros(len(row), bool), np.zeros(len(row), bool)
+    order = np.lexsort((key, row))
+    same = (row[order[1:]] == row[order[:-1]]) & (key[order[1:]] == key[order[:-1]])
+    some = np.union1d(order[1:][same], order[:-1][same])  # only these can be equal
+    if len(some):
+        content = block.hashes(first[some], last[some] + length)
+        order = np.lexsort((content, key[some], row[some]))
+        some, content = some[order], content[order]
+        same = (row[some[1:]] == row[some[:-1]]) & (key[some[1:]] == key[some[:-1]]) & (content[1:] == content[:-1])
+        later[some[1:][same]] = True
+        any_[some[1:][same]] = any_[some[:-1][same]] = True
+    return later, any_
+
+
 def anchors(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor``, the text's key, and how often the anchor comes in the text."""
+    """What each text says of its anchors, and the ranges that repeat within it.
+
+    A row has either an ``anchor`` and in how many different stretches of the text's
+    ``segment`` it comes, or ``begin`` and ``end`` of repeated bytes.
+    """
+    schema = "anchor bigint, k1 bigint, k2 bigint, times bigint, segment bigint, begin bigint, end bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
-                row, _, _, _, key = stretches(block, length)
-                order = np.lexsort((key, row))
-                row, key = row[order], key[order]
-                new = np.ones(len(row), bool)
-                new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
-                times = np.diff(np.append(np.flatnonzero(new), len(row)))
-                own = pa.array(row[new] + block.first)
-                values = [pa.array(key[new].view(np.int64)), batch["k1"].take(own), batch["k2"].take(own), pa.array(times)]
-                yield pa.RecordBatch.from_arrays(values, ["anchor", "k1", "k2", "times"])
-
-    return texts.select("k1", "k2", "text").mapInArrow(run, "anchor bigint, k1 bigint, k2 bigint, times bigint")
+            for whole in blocks(batch["text"]):
+                for block, before in segments(whole, length):
+                    row, first, last, _, key = stretches(block, length)
+                    later, repeats = equal_stretches(block, row, first, last, key, length)
+                    # Overlapping ranges become one; texts lie at least a byte apart.
+                    begin, end, text = first[repeats], last[repeats] + length, row[repeats]
+                    starts = np.flatnonzero(np.append(True, begin[1:] > end[:-1])) if len(begin) else np.zeros(0, np.int64)
+                    stops = np.append(starts[1:], len(end))[: len(starts)] - 1
+                    text = text[starts]
+                    begin, end = (x - block.starts[text] + before for x in (begin[starts], end[stops]))
+
+                    row, key = row[~later], key[~later]
+                    order = np.lexsort((key, row))
+                    row, key = row[order], key[order]
+                    new = np.ones(len(row), bool)
+                    new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
+                    times = np.diff(np.append(np.flatnonzero(new), len(row)))
+                    row, key = row[new], key[new].view(np.int64)
+
+                    own = pa.array(np.concatenate([row, text]) + block.first)
+                    counted, found = pa.nulls(len(row), pa.int64()), pa.nulls(len(text), pa.int64())
+                    values = [
+                        pa.concat_arrays([pa.array(key), found]),
+                        batch["k1"].take(own),
+                        batch["k2"].take(own),
+                        pa.concat_arrays([pa.array(times, pa.int64()), found]),
+                        pa.array(np.full(len(own), before)),
+                        pa.concat_arrays([counted, pa.array(begin)]),
+                        pa.concat_arrays([counted, pa.array(end)]),
+                    ]
+                    yield pa.RecordBatch.from_arrays(values, ["anchor", "k1", "k2", "times", "segment", "begin", "end"])
+
+    return texts.select("k1", "k2", "text").mapInArrow(run, schema)
 
 
 def cut_stretches(texts: DataFrame, length: int) -> DataFrame:
@@ -83,23 +143,26 @@ def cut_stretches(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
-                shared = batch["shared"].slice(block.first, block.rows).flatten()
+            for whole in blocks(batch["text"]):
+                shared = batch["shared"].slice(whole.first, whole.rows).flatten()
                 known, place = np.unique(shared.field("anchor").to_numpy(), return_index=True)
                 parts = shared.field("parts").to_numpy()[place]
-                row, first, last, at, key = stretches(block, length)
-                key = key.view(np.int64)
-                found = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                kept = known[found] == key
-                row, first, last, at, key, found = (x[kept] for x in (row, first, last, at, key, found))
-                own = pa.array(row + block.first)
-                k1, k2 = batch["k1"].take(own), batch["k2"].take(own)
-                part = (mix(k1.to_numpy().view(np.uint64) + first.astype(np.uint64)) % parts[found].astype(np.uint64)).astype(np.int64)
-                text = block.data.tobytes()
-                pieces = pa.array([text[a : b + length] for a, b in zip(first.tolist(), last.tolist())], pa.binary())
-                begin = pa.array(first - block.starts[row])
-                values = [pa.array(key), pa.array(part), pa.array(parts[found]), k1, k2, begin, pa.array((at - first).astype(np.int32)), pieces]
-                yield pa.RecordBatch.from_arrays(values, ["anchor", "part", "parts", "k1", "k2", "first", "at", "stretch"])
+                for block, before in segments(whole, length):
+                    row, first, last, at, key = stretches(block, length)
+                    later, _ = equal_stretches(block, row, first, last, key, length)
+                    key = key.view(np.int64)
+                    found = np.minimum(np.searchsorted(known, key), len(known) - 1)
+                    kept = (known[found] == key) & ~later
+                    row, first, last, at, key, found = (x[kept] for x in (row, first, last, at, key, found))
+                    own = pa.array(row + block.first)
+                    k1, k2 = batch["k1"].take(own), batch["k2"].take(own)
+                    dealt = mix(k1.to_numpy().view(np.uint64) + (first + before).astype(np.uint64))
+                    part = (dealt % parts[found].astype(np.uint64)).astype(np.int64)
+                    text = block.data.tobytes()
+                    pieces = pa.array([text[a : b + length] for a, b in zip(first.tolist(), last.tolist())], pa.binary())
+                    begin = pa.array(first - block.starts[row] + before)
+                    values = [pa.array(key), pa.array(part), pa.array(parts[found]), k1, k2, begin, pa.array((at - first).astype(np.int32)), pieces]
+                    yield pa.RecordBatch.from_arrays(values, ["anchor", "part", "parts", "k1", "k2", "first", "at", "stretch"])
 
     return texts.select("k1", "k2", "text", "shared").mapInArrow(run, schema)
 
@@ -251,9 +314,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     keyed = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = reliable(anchors(keyed.select(F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"), "text"), length), "anchors")
     shared = (
-        found.groupBy("anchor")
-        .agg(F.sum("times").alias("n"), F.min("k1").alias("low"), F.max("k1").alias("high"), F.max("times").alias("most"))
-        .where("low < high OR most > 1")
+        found.where("anchor IS NOT NULL")
+        .groupBy("anchor")
+        .agg(
+            F.sum("times").alias("n"),
+            F.max("times").alias("most"),
+            *[f(c).alias(f"{name}_{c}") for c in ("k1", "segment") for name, f in (("low", F.min), ("high", F.max))],
+        )
+        .where("low_k1 < high_k1 OR low_segment < high_segment OR most > 1")
         .select("anchor", F.ceil(F.col("n") / SORTED_STRETCHES).alias("parts"))
     )
     wanted = found.join(shared, "anchor").groupBy("k1", "k2").agg(F.collect_set(F.struct("anchor", "parts")).alias("shared"))
@@ -267,7 +335,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
         .select(F.inline("strings"))
         .where("begin IS NOT NULL")
     )
-    cuts = ranges.where("w1 IS NULL").select("k1", "k2", "begin", "end").union(between)
+    own = found.where("anchor IS NULL").select("k1", "k2", "begin", "end")
+    cuts = ranges.where("w1 IS NULL").select("k1", "k2", "begin", "end").union(between).union(own)
     cuts = cuts.groupBy("k1", "k2").agg(F.collect_set(F.struct("begin", "end")).alias("cuts"))
     return apply_cuts(texts.join(cuts, ["k1", "k2"], "left"), length)
 

@@ -33,19 +33,19 @@ def regroup(group: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[~alone], np.cumsum(new)[~alone]
 
 
-def common_prefix(chars: np.ndarray, a: np.ndarray, b: np.ndarray, length: int, start: int) -> np.ndarray:
-    """For each pair of positions, how many bytes agree, ``start`` being known to; ``length`` at most."""
+def common_prefix(chars: np.ndarray, a: np.ndarray, b: np.ndarray, length: int, known: np.ndarray) -> np.ndarray:
+    """For each pair of positions, how many bytes agree, ``known`` ones at least; ``length`` at most."""
     agreed = np.full(len(a), length)
-    left = np.arange(len(a))
-    for depth in range(start, length, 8):
+    left = np.flatnonzero(known < length)
+    depth = known[left]
+    while len(left):
         differ = chars[a[left] + depth] ^ chars[b[left] + depth]
         parted = differ != 0
         if parted.any():
             bytes_ = differ[parted].astype(">u8").view(np.uint8).reshape(-1, 8)
-            agreed[left[parted]] = np.minimum(depth + (bytes_ != 0).argmax(1), length)
-            left = left[~parted]
-        if not len(left):
-            break
+            agreed[left[parted]] = np.minimum(depth[parted] + (bytes_ != 0).argmax(1), length)
+        more = ~parted & (depth + 8 < length)
+        left, depth = left[more], depth[more] + 8
     return agreed
 
 
@@ -56,11 +56,12 @@ def repeated_strings(data: np.ndarray, starts: np.ndarray, group: np.ndarray, le
     Every start has ``length`` bytes after it.
     """
     chars, found = characters(data), np.zeros(len(starts), np.int64)
-    known, sets = min(SHALLOW_BYTES, length - length % 8), 0
+    shallow, sets = min(SHALLOW_BYTES, length - length % 8), 0
     index, group = regroup(group, np.zeros(len(starts), np.uint64))
-    for depth in range(0, known, 8):
+    for depth in range(0, shallow, 8):
         kept, group = regroup(group, chars[starts[index] + depth])
         index = index[kept]
+    known = np.full(len(index), shallow)  # bytes that each start shares with all of its group
     while len(index):
         first = np.flatnonzero(np.diff(group, prepend=-1))
         size = np.diff(np.append(first, len(group)))
@@ -72,7 +73,7 @@ def repeated_strings(data: np.ndarray, starts: np.ndarray, group: np.ndarray, le
         found[index] = np.repeat(number, size)
         open_ = np.repeat(parts_at < length, size)
         index, group = index[open_], group[open_]
-        branch = data[starts[index] + np.repeat(parts_at, size)[open_]]
-        kept, group = regroup(group, branch)
-        index = index[kept]
+        known = np.repeat(parts_at, size)[open_]
+        kept, group = regroup(group, data[starts[index] + known])
+        index, known = index[kept], known[kept] + 1
     return found

@@ -113,18 +113,22 @@ class TokenLedger:
         )
 
 
-def corpus_token_totals(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+def corpus_token_totals(
+    spark: SparkSession, tables_dir: str, tokenizers: tuple[str, ...] = ("word_bpe_49k.json", "byte_bpe_50k.json")
+) -> DataFrame:
     """Totals over all documents without runs of marks, less those that were labelled toxic afterwards.
 
-    Counts are taken once and stored. The first batch adds every document, the second
+    Counts are taken once for each tokenizer, a file in the folder TOKENIZER_DIR, and stored. The first batch adds every document, the second
     revises all counts for the shortened texts, and the third takes the toxic documents
     out again by their revised counts. The first is then delivered once more, which
     changes nothing.
     """
     folder = new_output_dir(spark, "tokens")
     docs = table(spark, tables_dir, "documents")
-    with_token_counts(docs, tokenizer_path(tokenizer), without_mark_runs("text")).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts").withColumn("tokenizer", F.lit(tokenizer))
+    for tokenizer in tokenizers:
+        found = with_token_counts(docs, tokenizer_path(tokenizer), without_mark_runs("text"))
+        found.withColumn("tokenizer", F.lit(tokenizer)).write.mode("append").parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     added = counts.withColumns({"change": F.lit("insert"), "old_tokens": F.lit(None).cast("bigint")})
     revised = counts.withColumns({"change": F.lit("revise"), "old_tokens": F.col("tokens"), "tokens": F.col("revised_tokens")})
     toxic = table(spark, tables_dir, "labels").where("toxic = 1").select("doc_id")

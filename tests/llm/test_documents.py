@@ -201,6 +201,29 @@ def test_repeated_passages_like_a_plain_search(docs, monkeypatch, together):
     assert left.columns == docs.columns and "short text" in {r.text for r in left.collect()}
 
 
+def test_uniform_and_periodic_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 700)  # texts of more than 1400 bytes are taken in parts
+    rng = random.Random(2)
+    noise = "".join(rng.choices("abcdefgh ", k=3000))
+    texts = ["x" * 3000, "x" * 40, "y" * 39, "-" + "x" * 40 + "+", "ab" * 900 + noise[:50], noise + noise[500:560], noise[2000:2045], "x" * 900]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame([(t,) for t in texts], "text string"), 40)
+    seen = {}
+    for text in texts:
+        for k in range(len(text) - 39):
+            seen[text[k : k + 40]] = seen.get(text[k : k + 40], 0) + 1
+    expected = []
+    for text in texts:
+        gone = {j for k in range(len(text) - 39) if seen[text[k : k + 40]] > 1 for j in range(k, k + 40)}
+        expected.append((len(text), len(gone), "".join(c for k, c in enumerate(text) if k not in gone)))
+    assert sorted((r.n_bytes, r.n_removed, r.kept.decode()) for r in found.collect()) == sorted(expected)
+
+
+def test_a_long_run_of_one_letter_is_cut_in_bounded_memory(spark):
+    texts = spark.createDataFrame([(1,), (2,)], "id int").selectExpr("IF(id = 1, repeat('x', 20000000), concat('start ', repeat('x', 200))) AS text")
+    found = repeated_passages.remove_repeated_passages(texts).select("n_bytes", "n_removed", "n_spans", F.length("kept")).collect()
+    assert sorted(map(tuple, found)) == [(206, 200, 1, 6), (20000000, 20000000, 1, 0)]
+
+
 def test_benchmark_passages(spark, docs):
     items = [(1, " ".join(PROSE.split()[10:40])), (2, "SHORT, text!"), (3, None), (None, "漢字"), (4, "never found here"), (2, "SHORT, text!")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")

@@ -93,7 +93,9 @@ def test_corpus_totals_count_the_revised_texts(spark, scratch):
     tokenizer, expected = Tokenizer.from_file(tokenizer_path()), Counter()
     for text in (t or "" for k, t in enumerate(texts) if k != 2):
         expected.update(docs=1, tokens=len(tokenizer.encode(re.sub(r"([^\w\s])\1\1+", r"\1", text), add_special_tokens=False).ids))
-    assert [(r.docs, r.tokens) for r in corpus_token_totals(spark, scratch).collect()] == [(expected["docs"], expected["tokens"])]
+    totals = corpus_token_totals(spark, scratch)
+    assert totals.where("tokenizer = 'byte_bpe_50k.json'").count() == 1
+    assert [(r.docs, r.tokens) for r in totals.where("tokenizer = 'word_bpe_49k.json'").collect()] == [(expected["docs"], expected["tokens"])]
 
 
 def test_token_counts_of_odd_texts(spark):
