@@ -33,20 +33,42 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/grovecart-{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders of intermediate tables that this process wrote, for each Spark application.
+_INTERMEDIATE: dict[str, list[str]] = {}
+
+
 def reliable(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table under the shared folder and read it back.
 
     This cuts the lineage for results that several later steps read (baskets,
     itemsets, parsed rows, encoded points): a lost executor re-reads the table
     instead of recomputing a long plan. Unlike an RDD checkpoint, the plan runs
-    once, and later readers get column pruning and filter pushdown.
+    once, and later readers get column pruning and filter pushdown. The table stays
+    until :func:`remove_intermediate_tables` is called.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, label)
+    _INTERMEDIATE.setdefault(spark.sparkContext.applicationId, []).append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def remove_intermediate_tables(spark: SparkSession) -> int:
+    """Delete what :func:`reliable` wrote in this application, and say how many tables that were.
+
+    Call it once results are saved: DataFrames that jobs returned before can't be read
+    any more. Saved models, reports and other outputs stay.
+    """
+    application = spark.sparkContext.applicationId
+    paths = _INTERMEDIATE.pop(application, [])
+    for path in paths:
+        where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+    for key in [k for k in _MEMO if k[0] == application]:
+        del _MEMO[key]
+    return len(paths)
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` to the end."""
     mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
