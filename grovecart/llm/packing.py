@@ -27,6 +27,7 @@ END_ID = 1
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
+#: Bytes of text that are packed together.
 PACK_BYTES = 2 << 20
 
 
@@ -102,12 +103,17 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
             names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
+        waiting, size = [], 0  # texts are tokenized in small blocks, and packed in larger ones
         for batch in batches:
-            for block in blocks(batch["text"], most=PACK_BYTES):
+            for block in blocks(batch["text"]):
                 doc_ids = batch["doc_id"].slice(block.first, block.rows).to_pylist()
-                yield packed([*kept, *pieces(block, doc_ids)], False)
-        if kept:
-            yield packed(kept, True)
+                waiting += pieces(block, doc_ids)
+                size += len(block.data)
+                if size >= PACK_BYTES:
+                    yield packed([*kept, *waiting], False)
+                    waiting, size = [], 0
+        if kept or waiting:
+            yield packed([*kept, *waiting], True)
 
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text").mapInArrow(run, SCHEMA)
 
