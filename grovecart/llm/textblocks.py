@@ -88,7 +88,12 @@ class Block:
 
 
 def blocks(texts: pa.Array, lower: bool = False, most: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a column of texts into blocks; a null counts as an empty text."""
+    """Cut a column of texts into blocks; a null counts as an empty text.
+
+    Memory that Arrow keeps from earlier columns is given back first, as workers live on
+    between tasks and share their executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
     values = texts.cast(pa.large_binary()).fill_null(b"")
     sizes = np.diff(np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1])
     first = 0
