@@ -5,8 +5,8 @@ kept below the count that makes an itemset frequent. A delivery changes some bas
 that isn't known can then pass the new bound only if it is among the itemsets of these changed baskets
 that occur there more often than the bound rises. So the changed baskets alone are mined, and only what
 is new in them is counted in the older baskets. The bound may rise by about half as much as the frequent
-count does. Where many baskets change but few are new, that can use up the distance between the two; then
-all baskets are mined afresh, once for many deliveries.
+count does, or by an eighth of the distance between the two. Where many baskets change but few are new, that
+can use up the distance; then all baskets are mined afresh, once for many deliveries.
 
 Each state lies in a folder of its own and is built from the one before it, which stays as it was. A
 delivery can therefore be run again.
@@ -14,16 +14,16 @@ delivery can therefore be run again.
 
 from __future__ import annotations
 
+import json
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovecart.operators.itemsets import baskets_from_rows
-from grovecart.operators.rule_use import triggered_rules
-
 SETS = "items array<string>, freq bigint, frequent boolean, was_frequent boolean"
 BASKETS = "basket_id bigint, items array<string>, times int"
 
@@ -45,7 +45,7 @@ class ItemsetState:
 
     def sets(self, spark: SparkSession) -> DataFrame:
         """``items, freq, frequent, was_frequent`` of all known itemsets, the latter as of the state before."""
-        return spark.read.parquet(f"{self.path}/sets") if self.path else spark.createDataFrame([], SETS)
+        return spark.read.schema(SETS).parquet(f"{self.path}/sets") if self.path else spark.createDataFrame([], SETS)
 
 
 def frequent_count(baskets: int, min_support: float, min_freq: int) -> int:
@@ -61,12 +61,18 @@ def read_changes(spark: SparkSession, logs: tuple[str, ...]) -> DataFrame:
 def basket_changes(scans: DataFrame, before: DataFrame) -> DataFrame:
     """What a delivery of ``basket_id, item`` changes in the baskets ``before``, as such rows.
 
-    Baskets only ever grow, so the largest version of a basket is its latest.
+    Baskets only ever grow, so the largest version of a basket is its latest. Scans and versions are
+    gathered in one shuffle. A scan without a ``basket_id`` belongs to no earlier basket.
     """
-    arrived = baskets_from_rows(scans, ["basket_id"], "item").withColumnRenamed("items", "arrived")
-    latest = before.where("times > 0").groupBy("basket_id").agg(F.max_by("items", F.size("items")).alias("old"))
-    both = arrived.join(latest, "basket_id", "left")
-    both = both.where(F.col("old").isNull() | (F.size(F.array_except("arrived", "old")) > 0))
+    no_items = F.lit(None).cast("array<string>")
+    versions = before.where("times > 0 AND basket_id IS NOT NULL")
+    rows = scans.select("basket_id", "item", no_items.alias("version"), F.lit(True).alias("scanned")).union(
+        versions.select("basket_id", F.lit(None).cast("string"), "items", F.lit(False))
+    )
+    both = rows.groupBy("basket_id").agg(
+        F.collect_set("item").alias("arrived"), F.max_by("version", F.size("version")).alias("old"), F.bool_or("scanned").alias("scanned")
+    )
+    both = both.where(F.col("scanned") & (F.col("old").isNull() | (F.size(F.array_except("arrived", "old")) > 0)))
     grown = F.array_sort(F.array_union(F.coalesce("old", F.array().cast("array<string>")), "arrived"))
     versions = F.array(
         F.struct(grown.alias("items"), F.lit(1).alias("times")),
@@ -75,10 +81,21 @@ def basket_changes(scans: DataFrame, before: DataFrame) -> DataFrame:
     return both.select("basket_id", F.inline(versions)).where("items IS NOT NULL")
 
 
-def count_in(baskets: DataFrame, sets: DataFrame, item_counts: DataFrame) -> DataFrame:
-    """``items, change``: how the versions in ``baskets`` change the count of each set they hold."""
-    held = triggered_rules(baskets.select(F.col("items"), "times"), sets.select(F.col("items").alias("antecedent")), item_counts)
-    return held.groupBy(F.col("antecedent").alias("items")).agg(F.sum("times").alias("change"))
+def item_list(items: list[str]) -> Column:
+    """The items as one constant."""
+    return F.from_json(F.lit(json.dumps(items)), "array<string>")
+
+
+def count_in(baskets: DataFrame, sets: DataFrame, common: Column) -> DataFrame:
+    """``items, freq``: for each set that a version in ``baskets`` holds, how that changes its count.
+
+    A set is looked up under its rarest item only. ``common`` lists the common items, the rarest first;
+    any other item is rarer than these.
+    """
+    rarest = F.coalesce(F.get(F.array_except("items", common), F.lit(0)), F.get(F.array_intersect(common, "items"), F.lit(0)))
+    held = baskets.select(F.col("items").alias("basket"), "times", F.explode("items").alias("rarest"))
+    held = held.join(sets.select("items", rarest.alias("rarest")), "rarest")
+    return held.where(F.size(F.array_except("items", "basket")) == 0).select("items", F.col("times").cast("bigint").alias("freq"))
 
 
 def mined(baskets: DataFrame, count: int, at_least: int) -> DataFrame:
@@ -88,55 +105,119 @@ def mined(baskets: DataFrame, count: int, at_least: int) -> DataFrame:
     return model.freqItemsets.where(F.size("items") > 1).select(F.array_sort("items").alias("items"))
 
 
-def deliver(
-    spark: SparkSession, previous: ItemsetState | None, scans: DataFrame, path: str, min_support: float, min_freq: int = 1
-) -> ItemsetState:
-    """Take in ``scans`` (``basket_id, item``) and write the next state to ``path``, replacing one there.
+@dataclass(frozen=True)
+class Delivery:
+    """A delivery whose baskets are stored: the state that it leads to, and which itemsets can be new in it.
 
-    An itemset is frequent when at least ``ceil(min_support * n)`` of all ``n`` baskets so far hold it, and
-    no fewer than ``min_freq``. Rows that came before change nothing.
+    These are held by ``rise`` of the ``changed`` baskets or, if all are to be mined ``afresh``, by more than
+    the bound of all baskets.
     """
-    old = previous or ItemsetState("", 0, 0, ())
-    known = old.sets(spark).where((F.col("freq") > old.bound) | (F.size("items") == 1))
+
+    state: ItemsetState
+    need: int
+    changed: int
+    rise: int
+    afresh: bool
+
+
+def take_baskets(
+    spark: SparkSession, old: ItemsetState, scans: DataFrame, path: str, min_support: float, min_freq: int
+) -> Delivery:
+    """Store what ``scans`` change in the baskets. Of the state before, only numbers and baskets are used."""
     log = f"{path}/baskets"
     basket_changes(scans, read_changes(spark, old.logs)).write.mode("overwrite").parquet(log)
-    changes = spark.read.parquet(log)
-    new, changed = changes.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0)).first()
-    baskets, logs = old.baskets + new, (*old.logs, log)
+    numbers = read_changes(spark, (log,)).agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0))
+    new, changed = numbers.first()
+    baskets = old.baskets + new
     need = frequent_count(baskets, min_support, min_freq)
-
-    # Single items are always known.
-    single = F.size("items") == 1
-    counted = changes.select(F.explode("items").alias("item"), "times").groupBy(F.array("item").alias("items")).agg(F.sum("times").alias("freq"))
-    counted = known.where(single).select("items", "freq").union(counted).groupBy("items").agg(F.sum("freq").alias("freq"))
-    item_counts = counted.select(F.get("items", F.lit(0)).alias("item"), F.col("freq").alias("freq_item"))
-
-    rise = max(need // 2 - old.bound + 1, math.ceil(min_support * changed / 2), 2)
+    # A few large baskets with the same items share vast numbers of itemsets, so a small delivery is not
+    # mined down to the two or three baskets that its size suggests: it may use part of the distance left.
+    left = math.ceil((need - old.bound) / 8)
+    rise = max(need // 2 - old.bound + 1, math.ceil(min_support * changed / 2), left, math.ceil(need / 50), 2)
     afresh = changed > 0 and old.bound + rise > need
     bound = need // 2 if afresh else old.bound + rise - 1 if changed >= rise else old.bound + changed
+    return Delivery(ItemsetState(path, baskets, bound, (*old.logs, log)), need, changed, rise, afresh)
+
+
+def find_candidates(spark: SparkSession, delivery: Delivery) -> list[str]:
+    """Store the itemsets that can be new with a delivery; return the items above its bound, the rarest first."""
+    state = delivery.state
+    versions = read_changes(spark, state.logs)
+    item_counts = versions.select(F.explode("items").alias("item"), "times").groupBy("item").agg(F.sum("times").alias("freq"))
     # Items above the bound are few: at most the mean basket size times 2 / min_support.
-    common = [r.item for r in item_counts.where(F.col("freq_item") > bound).select("item").collect()]
-    among = F.array_intersect("items", F.array(*map(F.lit, common)).cast("array<string>")).alias("items")
-    others = known.where(~single)
-    found = others.select("items").limit(0)
-    if afresh:
+    above = sorted(item_counts.where(F.col("freq") > state.bound).collect(), key=lambda r: (r.freq, r.item))
+    common = [r.item for r in above]
+    among = F.array_intersect("items", item_list(common)).alias("items")
+    found = spark.createDataFrame([], "items array<string>")
+    if delivery.afresh:
         # Replaced versions are mined too; they only add candidates, which are counted exactly.
-        everything = read_changes(spark, logs).where("times > 0").select(among)
-        found = mined(everything, everything.count(), bound + 1)
-    elif changed >= rise:
-        found = mined(changes.where("times > 0").select(among), changed, rise)
-    found = found.join(others, "items", "left_anti")
-    found.write.mode("overwrite").parquet(f"{path}/found")
-    found = spark.read.parquet(f"{path}/found")
-    added = count_in(read_changes(spark, logs).select(among, "times").where(F.size("items") > 1), found, item_counts)
-    updates = count_in(changes, others, item_counts)
-    change = F.coalesce("change", F.lit(0))
+        everything = versions.where("times > 0").select(among)
+        found = mined(everything, everything.count(), state.bound + 1)
+    elif delivery.changed >= delivery.rise:
+        changes = read_changes(spark, state.logs[-1:])
+        found = mined(changes.where("times > 0").select(among), delivery.changed, delivery.rise)
+    found.write.mode("overwrite").parquet(f"{state.path}/found")
+    return common
+
+
+def update_counts(spark: SparkSession, old: ItemsetState, delivery: Delivery, common: list[str]) -> ItemsetState:
+    """Write the counts of all itemsets known after a delivery: all old and new ones are added up in one shuffle."""
+    state = delivery.state
+    known = old.sets(spark).where((F.col("freq") > old.bound) | (F.size("items") == 1)).select("items", "freq", "frequent")
+    others = known.where(F.size("items") > 1)
+    found = spark.read.schema("items array<string>").parquet(f"{state.path}/found").join(others, "items", "left_anti")
+    changes = read_changes(spark, state.logs[-1:])
+    items = item_list(common)
+    versions = read_changes(spark, state.logs).select(F.array_intersect("items", items).alias("items"), "times")
+    # Single items are always known.
+    added = changes.select(F.explode(F.transform("items", lambda item: F.array(item))).alias("items"), F.col("times").cast("bigint").alias("freq"))
+    added = added.union(count_in(changes, others, items)).union(count_in(versions.where(F.size("items") > 1), found, items))
     sets = (
-        counted.join(known.where(single).select("items", "frequent"), "items", "left")
-        .unionByName(others.join(updates, "items", "left").select("items", (F.col("freq") + change).alias("freq"), "frequent"))
-        .unionByName(added.select("items", F.col("change").alias("freq"), F.lit(False).alias("frequent")))
-        .select("items", "freq", (F.col("freq") >= need).alias("frequent"), F.coalesce("frequent", F.lit(False)).alias("was_frequent"))
-        .withMetadata("freq", {"baskets": baskets, "bound": bound, "logs": list(logs)})
+        known.union(added.withColumn("frequent", F.lit(False)))
+        .groupBy("items")
+        .agg(F.sum("freq").alias("freq"), F.bool_or("frequent").alias("was_frequent"))
+        .select("items", "freq", (F.col("freq") >= delivery.need).alias("frequent"), "was_frequent")
+        .withMetadata("freq", {"baskets": state.baskets, "bound": state.bound, "logs": list(state.logs)})
     )
-    sets.write.mode("overwrite").parquet(f"{path}/sets")
-    return ItemsetState(path, baskets, bound, logs)
+    sets.write.mode("overwrite").parquet(f"{state.path}/sets")
+    return state
+
+
+def deliver_in_turn(
+    spark: SparkSession,
+    previous: ItemsetState | None,
+    deliveries: list[tuple[DataFrame, str]],
+    min_support: float,
+    min_freq: int = 1,
+) -> list[ItemsetState]:
+    """Take in one delivery after the other, each with the folder for its state, as :func:`deliver` does.
+
+    Small deliveries leave a cluster idle while their Spark jobs start. So while the itemsets of one are
+    counted, the baskets of the next are stored and mined already, which doesn't depend on these counts.
+    """
+    start = previous or ItemsetState("", 0, 0, ())
+    inherited = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(1) as storing, ThreadPoolExecutor(2) as mining:
+        taken: list[Future[Delivery]] = []
+        candidates: list[Future[list[str]]] = []
+        for scans, path in deliveries:
+            def take(before=taken[-1] if taken else None, scans=scans, path=path) -> Delivery:
+                return take_baskets(spark, before.result().state if before else start, scans, path, min_support, min_freq)
+
+            taken.append(storing.submit(inherited(take)))
+            candidates.append(mining.submit(inherited(lambda own=taken[-1]: find_candidates(spark, own.result()))))
+        states = [start]
+        for delivery, common in zip(taken, candidates):
+            states.append(update_counts(spark, states[-1], delivery.result(), common.result()))
+    return states[1:]
+
+
+def deliver(
+    spark: SparkSession, previous: ItemsetState | None, scans: DataFrame, path: str, min_support: float, min_freq: int = 1
+) -> ItemsetState:
+    """Take in ``scans`` (``basket_id, item``) and write the next state to ``path``, replacing one there.
+
+    An itemset is frequent when at least ``ceil(min_support * n)`` of all ``n`` baskets so far hold it, and
+    no fewer than ``min_freq``. Rows that came before change nothing.
+    """
+    return deliver_in_turn(spark, previous, [(scans, path)], min_support, min_freq)[0]

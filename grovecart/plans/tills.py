@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grovecart.operators import itemsets as fim
 from grovecart.operators.grouped_rules import rules_by_group
-from grovecart.operators.itemset_updates import ItemsetState, deliver
+from grovecart.operators.itemset_updates import ItemsetState, deliver_in_turn
 from grovecart.operators.rule_use import top_rules_by_lift, triggered_rules
 from grovecart.operators.significance import with_p_value, with_q_value
 from grovecart.plans.baskets import PURCHASE_ITEM_RULES_SQL, purchase_item_rules, rules_sql, till_baskets
@@ -137,15 +137,22 @@ def customer_item_recommendations(
     )
 
 
-def run_week(
-    spark: SparkSession, purchases: DataFrame, week: date, previous: ItemsetState | None, state_dir: str,
+def run_weeks(
+    spark: SparkSession, purchases: DataFrame, weeks: list[date], previous: ItemsetState | None, state_dir: str,
     min_support: float = 0.01, min_freq: int = 5,
-) -> ItemsetState:
-    """Take in the scans received in the week from Monday ``week`` on; its state goes to a folder of that name."""
-    start, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (week, week + timedelta(days=7)))
+) -> list[ItemsetState]:
+    """Take in the scans received in each week from its Monday on, one week after the other.
+
+    Each week's state goes to a folder of that name. ``previous`` is the state before the first of them.
+    """
     received = F.col("received_at").cast("timestamp_ntz")
-    scans = purchases.where((received >= start) & (received < end)).select("basket_id", F.col("item_code").alias("item"))
-    return deliver(spark, previous, scans, f"{state_dir}/{week.isoformat()}", min_support, min_freq)
+
+    def scans(week: date) -> DataFrame:
+        start, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (week, week + timedelta(days=7)))
+        return purchases.where((received >= start) & (received < end)).select("basket_id", F.col("item_code").alias("item"))
+
+    deliveries = [(scans(week), f"{state_dir}/{week.isoformat()}") for week in weeks]
+    return deliver_in_turn(spark, previous, deliveries, min_support, min_freq)
 
 
 def weekly_itemset_changes(
@@ -159,9 +166,8 @@ def weekly_itemset_changes(
     state_dir = state_dir or new_output_dir(spark, "weekly-itemsets")
     monday = F.date_trunc("week", "received_at").cast("date").alias("week")
     weeks = sorted(r.week for r in purchases.select(monday).distinct().collect())
-    state, turned = None, []
-    for week in weeks:
-        state = run_week(spark, purchases, week, state, state_dir, min_support, min_freq)
+    turned = []
+    for week, state in zip(weeks, run_weeks(spark, purchases, weeks, None, state_dir, min_support, min_freq)):
         sets = state.sets(spark).where("frequent <> was_frequent")
         turned.append(
             sets.select(

@@ -50,6 +50,29 @@ def test_each_state_equals_a_search_of_all_baskets(spark, scratch, support, leas
         before = expected
 
 
+def test_a_delivery_takes_few_spark_jobs(spark, scratch):
+    # Made-up scans: each delivery adds baskets, extends an earlier one and brings new itemsets.
+    state, jobs = None, []
+    for step in range(3):
+        rows = [(step * 40 + b - (b == 0), f"i{(b + k * step) % 9}") for b in range(40) for k in range(4)]
+        scans = spark.createDataFrame(rows, "basket_id bigint, item string")
+        spark.sparkContext.setJobGroup(f"delivery-{scratch}-{step}", "one delivery")
+        state = deliver(spark, state, scans, f"{scratch}/{step}", 0.05, 2)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"delivery-{scratch}-{step}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < max(jobs) <= 20, jobs
+
+
+def test_a_small_delivery_of_equal_large_baskets_brings_no_flood_of_itemsets(spark, scratch):
+    # Made-up scans: 18 items that are bought alone, then three baskets that hold all of them.
+    first = [(b, f"i{b % 18}") for b in range(720)]
+    second = [(1000 + b, f"i{k}") for b in range(3) for k in range(18)] + [(2000 + b, "i0") for b in range(10)]
+    state = None
+    for step, rows in enumerate((first, second)):
+        state = deliver(spark, state, spark.createDataFrame(rows, "basket_id bigint, item string"), f"{scratch}/{step}", 0.1)
+    assert {tuple(r["items"]): r.freq for r in state.sets(spark).collect()} == {(f"i{k}",): 43 + 10 * (k == 0) for k in range(18)}
+
+
 def test_weekly_changes_lead_to_the_itemsets_of_the_whole_table(spark, sf0001):
     rows = tills.weekly_itemset_changes(spark, sf0001).orderBy("week").collect()
     state = {}
