@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovecart.operators.trees import tree_classifier
+from grovecart.session import new_output_dir
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,34 @@ def wrong_rows(model, points: DataFrame) -> tuple[int, int]:
     return tuple(found.first())
 
 
+def wrong_by_depth(model: DecisionTreeClassificationModel, points: DataFrame, depths: tuple[int, ...]) -> dict[int, tuple[int, int]]:
+    """For each depth, the number of points and of those predicted wrongly by ``model`` cut off at that depth.
+
+    A split doesn't depend on how deep the tree may grow. So a tree cut off at a depth predicts the same as
+    one fitted with that depth, and one pass over the points measures all of them. Only counts for each
+    leaf and class reach the driver.
+    """
+    path = f"{new_output_dir(points.sparkSession, 'fold-tree')}/tree"
+    model.write().save(path)
+    nodes = {row.id: row for row in points.sparkSession.read.parquet(f"{path}/data").select("id", "prediction", "leftChild", "rightChild").collect()}
+    leaves: list[list[float]] = []  # the predictions on the way to each leaf
+
+    def walk(node: int, way: list[float]) -> None:
+        way = [*way, nodes[node].prediction]
+        if nodes[node].leftChild < 0:
+            leaves.append(way)
+        else:
+            walk(nodes[node].leftChild, way)
+            walk(nodes[node].rightChild, way)
+
+    walk(0, [])
+    reached = model.transform(points).groupBy(F.col("leaf").cast("int").alias("leaf"), "label").agg(F.count("*").alias("n")).collect()
+    return {
+        depth: (sum(r.n for r in reached), sum(r.n for r in reached if leaves[r.leaf][: depth + 1][-1] != r.label))
+        for depth in depths
+    }
+
+
 def cross_validate(
     points: DataFrame,
     folds: int,
@@ -44,24 +73,25 @@ def cross_validate(
     """Validate each pair of settings: each ``fold`` of the points is predicted by a tree fitted on the others.
 
     Returns the settings, the best one first: that with the fewest wrong rows, of equal ones the
-    smallest tree, then the impurity named first. Trees are fitted ``concurrent_fits`` at a time, since
+    smallest tree, then the impurity named first. One tree for each impurity and fold, grown to the
+    largest depth, holds those of all depths. Trees are fitted ``concurrent_fits`` at a time, since
     a single fit leaves most of a cluster idle between its passes. A fold without points costs nothing,
     and a fold that holds all of them can't be validated.
     """
-    def validate(task: tuple[str, int, int]) -> tuple[int, int]:
-        impurity, depth, fold = task
+    def validate(task: tuple[str, int]) -> dict[int, tuple[int, int]]:
+        impurity, fold = task
         own = points.where(F.col("fold") == fold)
         if own.isEmpty():
-            return 0, 0
-        return wrong_rows(tree_classifier(depth, max_bins, impurity, seed).fit(points.where(F.col("fold") != fold)), own)
+            return dict.fromkeys(depths, (0, 0))
+        model = tree_classifier(max(depths), max_bins, impurity, seed).fit(points.where(F.col("fold") != fold))
+        return wrong_by_depth(model, own, depths)
 
-    # The deepest trees take longest, so they start first.
-    tasks = sorted(product(impurities, depths, range(folds)), key=lambda t: -t[1])
+    tasks = list(product(impurities, range(folds)))
     with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
         outcomes = dict(zip(tasks, pool.map(validate, tasks)))
     found = []
     for impurity, depth in product(impurities, depths):
-        rows, wrong = map(sum, zip(*(outcomes[impurity, depth, fold] for fold in range(folds))))
+        rows, wrong = map(sum, zip(*(outcomes[impurity, fold][depth] for fold in range(folds))))
         found.append(Setting(impurity, depth, rows, wrong))
     return sorted(found, key=lambda s: (s.wrong, s.max_depth, impurities.index(s.impurity)))
 

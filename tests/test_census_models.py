@@ -10,7 +10,9 @@ import pytest
 
 from grovecart.functions.split import is_train_row
 from grovecart.operators.number_tree import NumberTree
+from grovecart.operators import tree_choice
 from grovecart.operators.table_tree import TableTree
+from grovecart.operators.trees import tree_classifier
 from grovecart.plans import census, census_models
 from grovecart.sources import text as src
 from tests.lines import line_table
@@ -121,6 +123,26 @@ def test_tuning_chooses_by_training_rows_alone(spark, sf0001, scratch):
     assert [r.test_error for r in again] != [r.test_error for r in found]
 
 
+def test_one_tree_for_each_fold_measures_all_depths(spark, sf0001, monkeypatch):
+    data = census.census_data(spark, sf0001)
+    points, bins = census_models.class_points(data).where("is_train"), data.profile.max_bins
+    fitted = []
+
+    def counted(*settings):
+        fitted.append(settings)
+        return tree_classifier(*settings)
+
+    monkeypatch.setattr(tree_choice, "tree_classifier", counted)
+    found = tree_choice.cross_validate(points, 3, ("gini", "entropy"), (2, 4, 7), bins)
+    assert len(fitted) == 6
+    for s in found:
+        single = [
+            tree_choice.wrong_rows(tree_classifier(s.max_depth, bins, s.impurity).fit(points.where(f"fold <> {fold}")), points.where(f"fold = {fold}"))
+            for fold in range(3)
+        ]
+        assert (s.rows, s.wrong) == tuple(map(sum, zip(*single)))
+
+
 def test_pruning_never_makes_held_out_rows_worse(spark, sf001, scratch):
     path = os.path.join(scratch, "model")
     full, small = census_models.census_tree_pruning(spark, sf001, path=path).collect()
